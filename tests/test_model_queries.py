@@ -1,0 +1,28 @@
+import pytest
+
+from ordermill.models import queries
+from ordermill.schemas import MARTS
+from tests.compare import assert_matches_definition
+
+QUERIES = [
+    queries.stg_orders,
+    queries.stg_customers,
+    queries.stg_products,
+    queries.dim_customers,
+    queries.dim_products,
+    queries.order_calendar,
+    queries.fact_orders,
+    queries.fact_orders_as_of,
+    queries.customer_history,
+    queries.mart_monthly_revenue,
+    queries.mart_customer_segments,
+    queries.mart_product_performance,
+]
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_definition(spark, any_shop, query):
+    result = query(spark, any_shop)
+    assert_matches_definition(result, query.__name__, any_shop)
+    if query.__name__ in MARTS:
+        assert result.schema.toNullable() == MARTS[query.__name__]
