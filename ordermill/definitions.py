@@ -2,6 +2,9 @@
 
 Each definition is a file in the ``sql`` folder beside the code it describes. ``$name`` stands for
 another definition as a subquery. The source tables are expected under their own names.
+
+The definitions find NaN by its text, because DuckDB can answer ``isnan`` from Parquet statistics,
+which leave NaN out.
 """
 
 import re

@@ -11,7 +11,7 @@ from ordermill.functions.text import row_hash
 from ordermill.models.staging import clean_customers
 from ordermill.operators.dedup import ARRIVAL, last_copies
 from ordermill.operators.history import history_from_timeline, merge_snapshot, start_history
-from ordermill.schemas import MARTS
+from ordermill.schemas import CUSTOMER_RECORD, MARTS
 
 # The days of the calendar, and the day from which first-loaded customers are valid.
 CALENDAR_START = date(2022, 1, 1)
@@ -22,11 +22,9 @@ HISTORY_START = date(2022, 1, 1)
 TRACKED_COLUMNS = ("city", "segment")
 HASHED_COLUMNS = ("customer_name", "city", "segment")
 
-_CUSTOMER_RECORD = ("customer_id", "customer_name", "email", "city", "region", "segment", "signup_date", "is_active")
-
 
 def _customer_records(customers: DataFrame, *carried: str) -> DataFrame:
-    return customers.selectExpr(*_CUSTOMER_RECORD, *carried).withColumn("record_hash", row_hash(*HASHED_COLUMNS))
+    return customers.selectExpr(*CUSTOMER_RECORD.names, *carried).withColumn("record_hash", row_hash(*HASHED_COLUMNS))
 
 
 def _as_customer_dimension(history: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from ordermill.schemas import MARTS
 
 CUSTOMER_ATTRIBUTES = ("city", "region", "segment")
 PRODUCT_ATTRIBUTES = ("category", "brand")
-COST_MEASURES = ("cogs", "gross_profit")
 
 IS_COMPLETED = "status = 'completed'"
 IS_CANCELLED = "status = 'cancelled'"
@@ -36,12 +35,15 @@ def with_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(rows, customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
 
 
+def cost_measures(unit_cost: str) -> dict[str, str]:
+    """SQL for the measures that follow from a product's cost per unit."""
+    return {"cogs": f"{unit_cost} * quantity", "gross_profit": f"net_revenue - {unit_cost} * quantity"}
+
+
 def with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's category and brand, the cost of goods and the profit; null for an unknown product."""
     joined = lookup(orders, products.selectExpr("product_id", *PRODUCT_ATTRIBUTES, "cost"), "product_id")
-    return joined.selectExpr(
-        "* EXCEPT (cost)", "cost * quantity AS cogs", "net_revenue - cost * quantity AS gross_profit"
-    )
+    return joined.withColumns({name: F.expr(sql) for name, sql in cost_measures("cost").items()}).drop("cost")
 
 
 def with_customers_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:

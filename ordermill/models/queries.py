@@ -11,6 +11,10 @@ from ordermill.sources.raw import read_source
 log = logging.getLogger(__name__)
 
 
+def _staged_orders(spark: SparkSession, source_dir: str, raw_orders: DataFrame | None = None) -> DataFrame:
+    return staging.stage_orders(read_source(spark, source_dir, "raw_orders") if raw_orders is None else raw_orders)
+
+
 def enriched_orders(
     spark: SparkSession,
     source_dir: str,
@@ -23,9 +27,7 @@ def enriched_orders(
 
     ``raw_orders`` takes the place of the folder's own orders.
     """
-    if raw_orders is None:
-        raw_orders = read_source(spark, source_dir, "raw_orders")
-    orders = fact.with_revenue(staging.stage_orders(raw_orders))
+    orders = fact.with_revenue(_staged_orders(spark, source_dir, raw_orders))
     if customers:
         orders = fact.with_customers(orders, stg_customers(spark, source_dir))
     if products:
@@ -68,14 +70,17 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension, widened from the standard calendar until every dated order has its day."""
-    first, last = enriched_orders(spark, source_dir).selectExpr("date(min(order_date))", "date(max(order_date))").first()
+    first, last = _staged_orders(spark, source_dir).selectExpr("date(min(order_date))", "date(max(order_date))").first()
     start, end = dimensions.CALENDAR_START, dimensions.CALENDAR_END
     return dimensions.date_dimension(spark, min(first or start, start), max(last or end, end))
 
 
-def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean orders of every status, with customer and product attributes and five money measures."""
-    orders = staging.stage_orders(read_source(spark, source_dir, "raw_orders"))
+def fact_orders(spark: SparkSession, source_dir: str, raw_orders: DataFrame | None = None) -> DataFrame:
+    """Clean orders of every status, with customer and product attributes and five money measures.
+
+    ``raw_orders`` takes the place of the folder's own orders.
+    """
+    orders = _staged_orders(spark, source_dir, raw_orders)
     return fact.order_fact(orders, stg_customers(spark, source_dir), stg_products(spark, source_dir))
 
 

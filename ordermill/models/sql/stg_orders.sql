@@ -4,9 +4,9 @@ WITH first_copies AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(order_date, $iso_pattern) AND order_date NOT LIKE '0000%'
             THEN try_cast(order_date AS TIMESTAMP) END AS order_date,
-        if(isnan(unit_price), NULL, unit_price) AS unit_price,
-        coalesce(if(isnan(discount), NULL, discount), 0) AS discount,
-        coalesce(if(isnan(amount), NULL, amount), 0) AS amount
+        nullif(unit_price::VARCHAR, 'nan')::DOUBLE AS unit_price,
+        coalesce(nullif(discount::VARCHAR, 'nan')::DOUBLE, 0) AS discount,
+        coalesce(nullif(amount::VARCHAR, 'nan')::DOUBLE, 0) AS amount
     )
     FROM first_copies
 )

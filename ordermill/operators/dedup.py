@@ -25,17 +25,21 @@ def keep_one(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
 def followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Two tables as one, in which every row of ``earlier`` arrived before every row of ``later``.
 
-    The result has the columns of ``earlier`` and a ``source_rank`` that :func:`first_copies` consumes.
+    The result has the columns of both and ``source_rank``, 0 or 1, which :func:`first_copies` respects.
     """
-    later = later.select(*earlier.columns)
-    return earlier.withColumn(SOURCE_RANK, F.lit(0)).unionByName(later.withColumn(SOURCE_RANK, F.lit(1)))
+    earlier, later = earlier.withColumn(SOURCE_RANK, F.lit(0)), later.withColumn(SOURCE_RANK, F.lit(1))
+    return earlier.unionByName(later, allowMissingColumns=True)
 
 
 def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """The row of each key that arrived first."""
-    if SOURCE_RANK in rows.columns:
-        return keep_one(rows, keys, [SOURCE_RANK, ARRIVAL]).drop(SOURCE_RANK)
-    return keep_one(rows, keys, [ARRIVAL])
+    return keep_one(rows, keys, [SOURCE_RANK, ARRIVAL] if SOURCE_RANK in rows.columns else [ARRIVAL])
+
+
+def unseen_first_copies(rows: DataFrame, seen: DataFrame, *keys: str) -> DataFrame:
+    """The first copies of the keys that are not in ``seen``. Seen keys compete as earlier rows, which saves a join."""
+    firsts = first_copies(followed_by(seen.select(*keys), rows), *keys)
+    return firsts.where(F.col(SOURCE_RANK) == 1).selectExpr(*rows.columns)
 
 
 def last_copies(rows: DataFrame, *keys: str) -> DataFrame:

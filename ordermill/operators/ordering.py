@@ -8,7 +8,7 @@ The cut is checkpointed, so the summaries and the windows see the same ranges ev
 is lost. These operators therefore compute their input when they are called.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +60,26 @@ def with_mean_rank(rows: DataFrame, value: str, key: str, name: str = "rank") ->
     return lookup(placed.drop("_position"), ranks, value)
 
 
+def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
+    """Score each measure from 1 to ``levels``: ``1 + levels * lower // n``, where ``lower`` rows have a lower value.
+
+    The measures must not be null. Equal values are counted together, and only the lowest value of each
+    score is brought back to score the rows with. ``rows`` is read twice, so it should be a stored table.
+    """
+    values = rows.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"))
+    counted = with_running_total(values.groupBy("measure", "value").count(), ["measure", "value"], F.col("count"))
+    row_count = f"(grand_total DIV {len(measures)})"
+    score = F.expr(f"cast(1 + {levels:d} * (total_before % {row_count}) DIV {row_count} AS INT) AS score")
+    floors = counted.groupBy("measure", score).agg(F.min("value")).collect()
+
+    names = list(measures)
+    scores = dict.fromkeys(names, F.lit(1))
+    for measure, level, lowest in sorted(floors):
+        name = names[measure]
+        scores[name] = F.when(measures[name] >= lowest, level).otherwise(scores[name])
+    return rows.withColumns(scores)
+
+
 def with_previous(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: the row before this one among those with the same ``key``, or null.
 

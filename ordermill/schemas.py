@@ -75,6 +75,17 @@ SOURCES = {
     "city_regions": schema_of(city=STRING, region=STRING),
 }
 
+CUSTOMER_RECORD = schema_of(
+    customer_id=STRING,
+    customer_name=STRING,
+    email=STRING,
+    city=STRING,
+    region=STRING,
+    segment=STRING,
+    signup_date=TIMESTAMP,
+    is_active=BOOLEAN,
+)
+
 MARTS = {
     "fact_orders": schema_of(
         order_id=STRING,
@@ -102,20 +113,7 @@ MARTS = {
         brand=STRING,
         is_weekend=BOOLEAN,
     ),
-    "dim_customers": schema_of(
-        customer_id=STRING,
-        customer_name=STRING,
-        email=STRING,
-        city=STRING,
-        region=STRING,
-        segment=STRING,
-        signup_date=TIMESTAMP,
-        is_active=BOOLEAN,
-        valid_from=DATE,
-        valid_to=DATE,
-        is_current=BOOLEAN,
-        record_hash=STRING,
-    ),
+    "dim_customers": schema_of(CUSTOMER_RECORD, valid_from=DATE, valid_to=DATE, is_current=BOOLEAN, record_hash=STRING),
     "dim_products": schema_of(
         product_id=STRING,
         product_name=STRING,

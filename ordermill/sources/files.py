@@ -65,10 +65,6 @@ class Folder:
         if target.exists(new_name) or not self._system.rename(self._at(name), target._at(new_name)):
             raise OSError(f"cannot rename {self.path_of(name)} to {target.path_of(new_name)}")
 
-    def make(self) -> None:
-        """Create the folder if it does not exist."""
-        self._system.mkdirs(self._at())
-
     def make_temporary_subfolder(self, purpose: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends, and return its path."""
         name = f"{purpose}-{uuid.uuid4().hex}"

@@ -1,12 +1,13 @@
 """The tables that the shop's systems deliver."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.operators.dedup import ARRIVAL
+from ordermill.operators.dedup import ARRIVAL, followed_by
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import with_running_total
 
@@ -51,12 +52,26 @@ class Sources:
     def raw_tables(self) -> ShopTables:
         return ShopTables(*map(self.read, RAW_TABLES))
 
+    def orders_with_feed(self, before: date | None = None) -> DataFrame:
+        """The raw orders, followed by the daily deliveries: all of them, or those made ``before`` a day."""
+        feed = self.read("order_feed")
+        if before is not None:
+            feed = feed.where(F.col("batch_date") < before)
+        return followed_by(self.read("raw_orders"), feed.drop("batch_date"))
+
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet source table with its declared schema."""
     return Sources(spark, folder).read(table)
 
 
+def with_declared_types(stored: DataFrame, table: str) -> DataFrame:
+    """Cast columns to their declared types. Absent columns stay absent, and extra ones are kept."""
+    declared = {field.name: field.dataType for field in schemas.SOURCES[table]}
+    other = [field.name for field in stored.schema if declared.get(field.name, field.dataType) != field.dataType]
+    return stored.withColumns({name: F.col(name).cast(declared[name]) for name in other})
+
+
 def with_arrival_order(scan: DataFrame) -> DataFrame:
     """Give a Parquet scan that has no ``ingest_seq`` one, from the order of its file names and rows."""
     if ARRIVAL in scan.columns:

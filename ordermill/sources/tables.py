@@ -5,7 +5,7 @@ the table as complete, and keeps the column order and types of empty and partiti
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,11 +39,21 @@ def checked_name(name: str) -> str:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet", replace: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    replace: bool = False,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Store ``rows`` at ``path``, which must be free unless ``replace`` is set."""
+    """Store ``rows`` at ``path``, which must be free unless ``replace`` is set.
+
+    ``check`` sees the stored rows before the description is written, and may raise to prevent that.
+    """
     mode = "overwrite" if replace else "errorifexists"
     rows.write.save(path, file_format, mode, list(partition_by), partitionOverwriteMode="static")
+    if check is not None:
+        check(rows.sparkSession.read.load(path, file_format, rows.schema))
     Folder(rows.sparkSession, path).write_json(DESCRIPTION, {"format": file_format, "schema": rows.schema.jsonValue()})
 
 

@@ -5,7 +5,7 @@ overwritten or deleted, so a reader is never disturbed by a writer. A write that
 folder that no reader sees, and its number is not used again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,8 @@ class VersionedTable:
     def _is_complete(self, version: int) -> bool:
         return self.folder.exists(f"{_VERSION}{version}/{DESCRIPTION}")
 
-    def _resolve(self, version: int | None) -> int:
+    def resolve(self, version: int | None) -> int:
+        """The number of the version that a read would get."""
         found = self.latest_version() if version is None else version
         if found is None or not self._is_complete(found):
             raise MissingTableError(f"{self.folder.path} has no version {'yet' if version is None else version}")
@@ -55,19 +56,22 @@ class VersionedTable:
         """The newest complete version, if there is one."""
         return next(filter(self._is_complete, reversed(self.folder.numbers(_VERSION))), None)
 
-    def publish(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's contents and return the new version. They may come from an earlier version."""
+    def publish(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> int:
+        """Make ``rows``, which may come from an earlier version, the table's contents, and return the new version.
+
+        ``check`` sees the stored rows before any reader does. If it raises, there is no new version.
+        """
         version = max(self.folder.numbers(_VERSION), default=-1) + 1
-        write_table(rows, self.folder.path_of(f"{_VERSION}{version}"), self.partition_by, self.file_format)
+        write_table(rows, self.folder.path_of(f"{_VERSION}{version}"), self.partition_by, self.file_format, check=check)
         return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the newest complete one."""
-        return read_table(self.spark, self.folder.path_of(f"{_VERSION}{self._resolve(version)}"))
+        return read_table(self.spark, self.folder.path_of(f"{_VERSION}{self.resolve(version)}"))
 
     def stats(self, version: int | None = None) -> TableStats:
         """Measure the given version, or the newest complete one, as it is stored."""
-        version = self._resolve(version)
+        version = self.resolve(version)
         rows = self.read(version)
         return TableStats(rows.count(), len(rows.columns), version, len(rows.inputFiles()))
 
@@ -84,7 +88,7 @@ class PublishedArea:
         path = self.folder.path_of(checked_name(name))
         return VersionedTable(self.spark, path, PARTITION_COLUMNS.get(name, ()), self.file_format)
 
-    def stats(self, names: Sequence[str]) -> dict[str, TableStats]:
+    def stats(self, names: Iterable[str]) -> dict[str, TableStats]:
         """Measure the newest version of each named table that has one."""
         published = [name for name in names if self.table(name).latest_version() is not None]
         return run_together(self.spark, lambda name: self.table(name).stats(), published)
