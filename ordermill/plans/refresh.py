@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from ordermill.models.dimensions import customer_dimension, merge_customers
 from ordermill.plans.gate import require_fact
 from ordermill.plans.ingest import ingest, read_landed
-from ordermill.plans.lock import Lease
 from ordermill.plans.model import build_models
 from ordermill.plans.publish import publish_marts
 from ordermill.plans.warehouse import Refusal, Warehouse
@@ -123,7 +122,7 @@ def refresh(
         results.append(StageResult(stage, outcome, time.monotonic() - started))
         log.info("refresh: stage %s: %s after %.1f s", *results[-1])
 
-    with Lease(Folder(warehouse.spark, warehouse.folder.path_of("_lease")), run) as lease:
+    with warehouse.lease(run) as lease:
         for stage, work in stages.items():
             started = time.monotonic()
             try:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from ordermill.plans.lock import Lease
 from ordermill.sources.files import Folder
 from ordermill.sources.tables import Layer
 from ordermill.sources.versions import PublishedArea
@@ -32,3 +33,7 @@ class Warehouse:
         self.staging = Layer(spark, self.folder.path_of("staging"))
         self.mart = Layer(spark, self.folder.path_of("mart"))
         self.published = PublishedArea(spark, self.folder.path_of("published"), published_format)
+
+    def lease(self, holder: str) -> Lease:
+        """What a job must hold while it writes to the layers, so that only one does at a time."""
+        return Lease(Folder(self.spark, self.folder.path_of("_lease")), holder)

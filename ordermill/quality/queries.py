@@ -8,10 +8,10 @@ from ordermill.models import queries as model
 from ordermill.models.dimensions import date_dimension
 from ordermill.models.fact import completed
 from ordermill.quality import audits
-from ordermill.quality.rules import check_tables, nan_as_null, summarize
+from ordermill.quality.rules import check_tables, nan_as_null, required_column_report, summarize
 from ordermill.quality.suites import MART_RULES, ORDER_RULES, SOURCE_RULES
 from ordermill.session import run_together, union_all
-from ordermill.sources.raw import Sources, read_source
+from ordermill.sources.raw import RAW_TABLES, Sources, read_source
 from ordermill.sources.scratch import materialize, scratch_folder
 from ordermill.sources.tables import Layer
 
@@ -23,6 +23,12 @@ def validate_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_tables(run_together(spark, Sources(spark, source_dir).read_as_stored, SOURCE_RULES), SOURCE_RULES)
 
 
+def required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each required column of the raw tables: whether the stored files have it, and how often it is null."""
+    tables = run_together(spark, Sources(spark, source_dir).read_as_stored, RAW_TABLES)
+    return required_column_report(check_tables(tables, SOURCE_RULES))
+
+
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every check on the fact, the three dimensions and the monthly mart, without storing them first."""
     fact = model.fact_orders(spark, source_dir)
