@@ -19,7 +19,7 @@ from ordermill.plans.bootstrap import ShopSize, bootstrap
 from ordermill.plans.gate import require_fact
 from ordermill.plans.ingest import ingest, read_landed
 from ordermill.plans.model import build_models
-from ordermill.plans.publish import publish_marts
+from ordermill.plans.publish import publish_marts, read_release
 from ordermill.plans.refresh import FAILED, RefreshError, RefreshOptions, refresh
 from ordermill.plans.warehouse import Refusal, Warehouse
 from ordermill.registry import all_queries
@@ -118,9 +118,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer every widget of the dashboard from the mart layer."""
-    selection = dashboard.Slice(args.year, args.region, args.category)
-    _deliver(dashboard.page(Warehouse(spark, args.warehouse).mart, selection), args)
+    """Answer every widget of the dashboard from the stored marts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = read_release(warehouse.published) if args.published else dashboard.load_tables(warehouse.mart)
+    _deliver(dashboard.page(tables, dashboard.Slice(args.year, args.region, args.category)), args)
 
 
 def _stream_job(warehouse: Warehouse, name: str) -> IncrementalJob:
@@ -201,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     filters.add_argument("--year", type=int)
     filters.add_argument("--region")
     filters.add_argument("--category")
+    filters.add_argument("--published", action="store_true", help="read the last publish instead of the mart layer")
 
     streaming = command(_stream, warehouse, output)
     streaming.add_argument("table", choices=sorted(_ENRICHING_STREAMS | _PLAIN_STREAMS))

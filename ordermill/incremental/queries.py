@@ -3,6 +3,7 @@
 They work in ``work_dir`` or, without one, in a new scratch folder.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from ordermill.incremental.job import IncrementalJob, split_by_arrival
 from ordermill.incremental.monthly_revenue import IncrementalMonthlyRevenue
 from ordermill.incremental.upserts import upsert_orders, upsert_products
 from ordermill.models import queries as model
+from ordermill.models.dimensions import TRACKED_COLUMNS
 from ordermill.models.fact import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from ordermill.models.staging import stage_orders
 from ordermill.session import run_together
@@ -40,13 +42,18 @@ def _load_all_orders(job: IncrementalJob, sources: Sources, loads: int) -> DataF
 
 
 def scd2_merge(
-    spark: SparkSession, source_dir: str, as_of: date = date(2024, 4, 1), work_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = date(2024, 4, 1),
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The stored customer history after merging every customer's newest update on one day."""
     history = VersionedTable(spark, work_dir or scratch_folder(spark, "customer-history"))
     if history.latest_version() is None:
         history.publish(model.dim_customers(spark, source_dir))
-    return history.read(merge_customer_updates(history, read_source(spark, source_dir, "customer_updates"), as_of))
+    updates = read_source(spark, source_dir, "customer_updates")
+    return history.read(merge_customer_updates(history, updates, as_of, tracked))
 
 
 def scd2_backfill(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Which orders get cancelled: a logistic regression on payment method, segment, discount and amount."""
+"""Which orders get cancelled: a logistic regression on payment method, segment, discount and amount.
 
-from dataclasses import dataclass
+The fitted model is a handful of weights. It is stored as JSON and scores with a plain column expression,
+so it can be applied in any batch job or stream.
+"""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from dataclasses import asdict, dataclass, field
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,73 +17,86 @@ from ordermill.models.fact import IS_CANCELLED, IS_COMPLETED
 from ordermill.sources.files import Folder
 from ordermill.sources.scratch import checkpoint
 
-_FEATURES = ("_payment", "_segment", "_discount", "_size")
-_SUMMARY_FILE, _REGRESSION_FOLDER = "model.json", "regression"
+TEXT_FEATURES = ("payment_method", "segment")
+
+# Numbers are clipped and rounded to steps, so that many orders share the same features.
+NUMBER_FEATURES = {
+    "discount": "rint(least(greatest(discount, 0), 0.5) * 20) / 20",
+    "log_amount": "rint(least(log1p(greatest(gross_revenue, 0)), 16) * 4) / 4",
+}
+
+# A text value needs this share of the orders to get a weight. Rarer, unseen and null values weigh 0.
+MIN_SHARE = 0.002
+
+_MODEL_FILE = "cancellations.json"
 
 
 def decided_orders(fact: DataFrame) -> DataFrame:
     """The completed and cancelled orders, with ``was_cancelled`` and the columns that the model needs."""
     return fact.where(f"{IS_COMPLETED} OR {IS_CANCELLED}").selectExpr(
-        "order_id",
-        "order_date",
-        "payment_method",
-        "segment",
-        "discount",
-        "gross_revenue",
-        f"{IS_CANCELLED} AS was_cancelled",
+        "order_id", "order_date", *TEXT_FEATURES, "discount", "gross_revenue", f"{IS_CANCELLED} AS was_cancelled"
     )
 
 
 def _with_features(orders: DataFrame) -> DataFrame:
-    """Numbers are clipped, centred and rounded to steps, so that many orders share the same features."""
-    features = (
-        F.lower(strip_text("payment_method")),
-        F.lower(strip_text("segment")),
-        F.expr("rint(least(greatest(discount, 0), 0.5) * 20) / 4"),
-        F.expr("rint(least(log1p(greatest(gross_revenue, 0)), 16) * 4) / 4 - 8"),
-    )
-    return orders.withColumns(dict(zip(_FEATURES, features)))
+    texts = {f"_{name}": F.lower(strip_text(name)) for name in TEXT_FEATURES}
+    return orders.withColumns(texts | {f"_{name}": F.expr(sql) for name, sql in NUMBER_FEATURES.items()})
 
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    """Hashing needs no list of known values, so null and unseen ones are fine and the model's size is fixed."""
-    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**12).transform(rows)
+def _common_values(cells: DataFrame, order_count: int) -> list[tuple[str, str]]:
+    values = cells.unpivot("count", [F.col(f"_{name}").alias(name) for name in TEXT_FEATURES], "name", "value")
+    counted = values.dropna().groupBy("name", "value").agg(F.sum("count").alias("count"))
+    return sorted(map(tuple, counted.where(F.col("count") >= order_count * MIN_SHARE).drop("count").collect()))
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A fitted model. Without both outcomes to learn from there is no regression, and the share is the answer."""
+    """A fitted model. Without both outcomes to learn from it has no weights, and the share is its answer."""
 
     cancelled_share: float
-    regression: LogisticRegressionModel | None
+    intercept: float | None = None
+    number_weights: dict[str, float] = field(default_factory=dict)
+    value_weights: dict[str, dict[str, float]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, orders: DataFrame) -> "CancellationModel":
         """Learn from :func:`decided_orders`. They are counted by features once; the solver iterates on the counts."""
-        cells = checkpoint(_with_features(orders).groupBy(*_FEATURES, F.expr("double(was_cancelled) AS label")).count())
-        share = cells.selectExpr("coalesce(sum(label * count) / sum(count), 0D)").first()[0]
+        features = [f"_{name}" for name in (*TEXT_FEATURES, *NUMBER_FEATURES)]
+        cells = checkpoint(_with_features(orders).groupBy(*features, F.expr("double(was_cancelled) AS label")).count())
+        order_count, share = cells.selectExpr("sum(count)", "coalesce(sum(label * count) / sum(count), 0D)").first()
         if share in (0, 1):
-            return cls(share, None)
+            return cls(share)
+
+        values = _common_values(cells, order_count)
+        inputs = [F.col(f"_{name}") for name in NUMBER_FEATURES]
+        inputs += [F.col(f"_{name}").eqNullSafe(value).cast("double") for name, value in values]
         solver = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-        return cls(share, solver.fit(_with_vectors(cells)))
+        fitted = solver.fit(cells.withColumn("features", array_to_vector(F.array(*inputs))))
+
+        weights = fitted.coefficients.toArray().tolist()
+        value_weights = {name: {} for name in TEXT_FEATURES}
+        for (name, value), weight in zip(values, weights[len(NUMBER_FEATURES) :], strict=True):
+            value_weights[name][value] = weight
+        return cls(share, fitted.intercept, dict(zip(NUMBER_FEATURES, weights)), value_weights)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``cancel_probability`` to fact rows."""
-        if self.regression is None:
+        if self.intercept is None:
             return orders.withColumn("cancel_probability", F.lit(self.cancelled_share))
-        scored = self.regression.transform(_with_vectors(_with_features(orders)))
-        return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("cancel_probability"))
+        terms = [F.col(f"_{name}") * weight for name, weight in self.number_weights.items()]
+        for name, weights in self.value_weights.items():
+            matches = (F.when(F.col(f"_{name}") == value, weight) for value, weight in weights.items())
+            terms.append(F.coalesce(*matches, F.lit(0.0)))
+        probability = 1 / (1 + F.exp(-sum(terms, start=F.lit(self.intercept))))
+        return _with_features(orders).select(*orders.columns, probability.alias("cancel_probability"))
 
     def save(self, folder: Folder) -> None:
-        """Store the model in a folder that does not hold one yet."""
-        if self.regression is not None:
-            self.regression.save(folder.path_of(_REGRESSION_FOLDER))
-        folder.write_json(_SUMMARY_FILE, {"cancelled_share": self.cancelled_share})
+        """Store the model, in place of an earlier one."""
+        folder.replace_json(_MODEL_FILE, asdict(self))
 
     @classmethod
     def load(cls, folder: Folder) -> "CancellationModel":
-        share = folder.read_json(_SUMMARY_FILE)["cancelled_share"]
-        return cls(share, None if share in (0, 1) else LogisticRegressionModel.load(folder.path_of(_REGRESSION_FOLDER)))
+        return cls(**folder.read_json(_MODEL_FILE))
 
 
 def evaluate(scored: DataFrame) -> dict:
@@ -90,4 +106,5 @@ def evaluate(scored: DataFrame) -> dict:
         "avg(double(was_cancelled)) AS cancelled_share",
         "avg(cancel_probability) AS mean_probability",
     )
-    return calibration.first().asDict() | {"area_under_roc": area_under_roc(scored, "was_cancelled", "cancel_probability")}
+    ranking = area_under_roc(scored, "was_cancelled", "cancel_probability")
+    return calibration.first().asDict() | {"area_under_roc": ranking}

@@ -57,8 +57,8 @@ class ClusterModel:
         return self._as_points(customers).withColumn("cluster", nearest_centre(_AXES, self.centres)).drop(*_AXES)
 
     def save(self, folder: Folder) -> None:
-        """Store the model in a folder that does not hold one yet."""
-        folder.write_json(_MODEL_FILE, asdict(self))
+        """Store the model, in place of an earlier one."""
+        folder.replace_json(_MODEL_FILE, asdict(self))
 
     @classmethod
     def load(cls, folder: Folder) -> "ClusterModel":

@@ -1,6 +1,5 @@
 """Splitting time into a period to learn from and one to be judged on, and the measures to judge by."""
 
-import json
 import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
@@ -61,5 +60,5 @@ def rank_correlation(rows: DataFrame, key: str, one: str, other: str) -> float |
 
 def report_quality(folder: Folder, model: str, measures: Mapping[str, float | None]) -> None:
     """Log how a model did on the held-out period, and keep the figures beside the model."""
-    folder.create(EVALUATION_FILE, json.dumps({"model": model, **measures}, indent=1), overwrite=True)
+    folder.replace_json(EVALUATION_FILE, {"model": model, **measures})
     log.info("%s on the held-out period: %s", model, dict(measures))

@@ -31,8 +31,7 @@ def cancellation_model(
     orders = materialize(cancellations.decided_orders(tables.enriched_orders(spark, source_dir, customers=True)))
     model = CancellationModel.fit(orders.where(split.is_past()))
     model.save(store.folder)
-    scored = model.score(orders.where(split.is_held_out())).select("order_id", "was_cancelled", "cancel_probability")
-    scores = store.store("scores", scored)
+    scores = model.score(orders.where(split.is_held_out())).select("order_id", "was_cancelled", "cancel_probability")
     report_quality(store.folder, "cancellation_model", cancellations.evaluate(scores))
     return scores
 

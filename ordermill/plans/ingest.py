@@ -12,7 +12,7 @@ from ordermill.quality.suites import SOURCE_RULES
 from ordermill.schemas import SOURCES
 from ordermill.session import run_together
 from ordermill.sources.raw import RAW_TABLES, ShopTables, Sources, with_arrival_order, with_declared_types
-from ordermill.sources.tables import Layer
+from ordermill.sources.tables import AlternatingLayer
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +54,11 @@ def validate_sources(tables: Mapping[str, DataFrame]) -> list[SourceReport]:
     return [_report(name, [finding for finding in findings if finding.table_name == name]) for name in tables]
 
 
-def ingest(sources: Sources, landed: Layer, tables: Sequence[str] = RAW_TABLES) -> list[SourceReport]:
+def ingest(sources: Sources, landed: AlternatingLayer, tables: Sequence[str] = RAW_TABLES) -> list[SourceReport]:
     """Replace the landed tables with the sources' orders, customers and products, named in that order.
 
     Rows are landed unchanged, with their order of arrival. If any source is invalid, nothing is written
-    and :class:`InvalidSourceError` is raised.
+    and :class:`InvalidSourceError` is raised. If a write fails, the earlier tables stay in use as well.
     """
     spark = sources.spark
     offered = run_together(
@@ -71,14 +71,14 @@ def ingest(sources: Sources, landed: Layer, tables: Sequence[str] = RAW_TABLES)
         raise refusal
 
     landing = dict(zip(LANDED_TABLES, offered.values(), strict=True))
-    with landed.rewriting():
-        run_together(spark, lambda name: landed.write(name, landing[name]), landing)
+    with landed.rewriting() as fresh:
+        run_together(spark, lambda name: fresh.write(name, landing[name]), landing)
     for report in reports:
         log.info("ingest: landed %d rows of %s", report.row_count, report.table_name)
     return reports
 
 
-def read_landed(landed: Layer) -> ShopTables:
-    """The three landed tables with their declared schemas, provided that they were landed together."""
-    landed.require_complete()
-    return ShopTables(*(landed.read(name, SOURCES[source]) for name, source in zip(LANDED_TABLES, RAW_TABLES)))
+def read_landed(landed: AlternatingLayer) -> ShopTables:
+    """The three landed tables with their declared schemas."""
+    layer = landed.current()
+    return ShopTables(*(layer.read(name, SOURCES[source]) for name, source in zip(LANDED_TABLES, RAW_TABLES)))

@@ -35,7 +35,10 @@ class Lease:
         if last >= 0 and not self._is_free(last):
             raise LockedError(f"{self._folder.path} is held by {self._folder.read_text(f'{_TAKEN}{last}')}")
         self._number = last + 1
-        self._folder.create(f"{_TAKEN}{self._number}", self._holder)
+        try:
+            self._folder.create(f"{_TAKEN}{self._number}", self._holder)
+        except FileExistsError as error:
+            raise LockedError(f"another run has just taken {self._folder.path}") from error
         self._renewer.start()
         return self
 

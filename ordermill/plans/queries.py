@@ -25,7 +25,7 @@ from ordermill.session import run_together, small_table, union_all
 from ordermill.sources.export import export_table
 from ordermill.sources.raw import DELIVERY_TABLES, RAW_TABLES, ShopTables, Sources
 from ordermill.sources.scratch import scratch_folder
-from ordermill.sources.tables import Layer
+from ordermill.sources.tables import AlternatingLayer, Layer
 
 
 class _RehearsedStop(BaseException):
@@ -47,7 +47,7 @@ def _before_and_after_feed(sources: Sources) -> tuple[ShopTables, ShopTables]:
     return raw, raw._replace(orders=sources.orders_with_feed())
 
 
-def _try_ingest(sources: Sources, landed: Layer, tables: Sequence[str]) -> tuple[Sequence[SourceReport], bool]:
+def _try_ingest(sources: Sources, landed: AlternatingLayer, tables: Sequence[str]) -> tuple[Sequence[SourceReport], bool]:
     try:
         return ingest(sources, landed, tables), True
     except InvalidSourceError as refusal:
@@ -64,8 +64,9 @@ def _try_refresh(sources: Sources, warehouse: Warehouse, **arguments) -> str:
     return "published"
 
 
-def _landed_rows(landed: Layer) -> dict[str, int]:
-    return run_together(landed.spark, lambda name: landed.read(name).count(), filter(landed.exists, LANDED_TABLES))
+def _landed_rows(landed: AlternatingLayer) -> dict[str, int]:
+    layer = landed.current()
+    return run_together(layer.spark, lambda name: layer.read(name).count(), filter(layer.exists, LANDED_TABLES))
 
 
 def bootstrap_raw_tables(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -75,7 +76,10 @@ def bootstrap_raw_tables(spark: SparkSession, source_dir: str, work_dir: str | N
     """
     real, invented = Sources(spark, source_dir), Sources(spark, work_dir or scratch_folder(spark, "invented-shop"))
     sizes = run_together(spark, lambda table: real.read(table).count(), RAW_TABLES)
-    created = bootstrap(invented, ShopSize(*sizes.values()), city_regions=real.read("city_regions"))
+    orders, customers, products = sizes.values()
+    cities = real.read("city_regions")
+    size = ShopSize(orders, max(customers, 1), max(products, 1))
+    created = bootstrap(invented, size, city_regions=None if cities.isEmpty() else cities)
     stored = run_together(spark, lambda table: invented.read(table).count(), RAW_TABLES)
     rows = [(table, table in created, sizes[table], stored[table]) for table in RAW_TABLES]
     return small_table(spark, rows, "table_name string, created boolean, source_rows bigint, row_count bigint")
@@ -208,7 +212,7 @@ def dashboard_page(
     spark: SparkSession, source_dir: str, selection: dashboard.Slice = dashboard.WHOLE_SHOP, work_dir: str | None = None
 ) -> DataFrame:
     """Build the mart layer, and answer every widget of the dashboard from it."""
-    return dashboard.page(_modelled_warehouse(spark, source_dir, work_dir).mart, selection)
+    return dashboard.page(dashboard.load_tables(_modelled_warehouse(spark, source_dir, work_dir).mart), selection)
 
 
 def scan_optional(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -115,11 +115,12 @@ def refresh(
         ),
     }
     run = f"run-{quote(run_id or uuid.uuid4().hex, safe='')}"
-    journal = Folder(warehouse.spark, warehouse.folder.path_of(f"_runs/{run}"))
+    journal = warehouse.folder.subfolder(f"_runs/{run}")
     results = []
 
     def note(stage: str, outcome: str, started: float) -> None:
         results.append(StageResult(stage, outcome, time.monotonic() - started))
+        journal.replace_json("stages.json", [result._asdict() for result in results])
         log.info("refresh: stage %s: %s after %.1f s", *results[-1])
 
     with warehouse.lease(run) as lease:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from ordermill.plans.lock import Lease
 from ordermill.sources.files import Folder
-from ordermill.sources.tables import Layer
+from ordermill.sources.tables import AlternatingLayer, Layer
 from ordermill.sources.versions import PublishedArea
 
 # Called with a table's name as soon as a job has stored the table.
@@ -29,11 +29,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, published_format: str = "parquet"):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.landed = Layer(spark, self.folder.path_of("landed"))
+        self.landed = AlternatingLayer(spark, self.folder.path_of("landed"))
         self.staging = Layer(spark, self.folder.path_of("staging"))
         self.mart = Layer(spark, self.folder.path_of("mart"))
         self.published = PublishedArea(spark, self.folder.path_of("published"), published_format)
 
     def lease(self, holder: str) -> Lease:
         """What a job must hold while it writes to the layers, so that only one does at a time."""
-        return Lease(Folder(self.spark, self.folder.path_of("_lease")), holder)
+        return Lease(self.folder.subfolder("_lease"), holder)

@@ -245,15 +245,15 @@ def load_tables(mart: Layer) -> dict[str, DataFrame]:
     return {name: mart.read_or_empty(name, MARTS[name]) for name in DASHBOARD_TABLES}
 
 
-def page(mart: Layer, selection: Slice = WHOLE_SHOP) -> DataFrame:
+def page(tables: Mapping[str, DataFrame], selection: Slice = WHOLE_SHOP) -> DataFrame:
     """Every widget of the dashboard as rows of ``widget``, ``label`` and ``value``; none for an empty fact.
 
-    The stored fact is read twice: once for the KPIs, and once to condense it for all other widgets.
+    ``tables`` are the stored marts by name. The fact is read twice: once for the KPIs, and once to condense
+    it for all other widgets.
     """
-    tables = load_tables(mart)
     cells = checkpoint(condensed(tables["fact_orders"]))
     if cells.isEmpty():
-        return small_table(mart.spark, [], "widget string, label string, value double")
+        return small_table(cells.sparkSession, [], "widget string, label string, value double")
 
     def series(rows: DataFrame, label: str, value: str) -> DataFrame:
         return rows.selectExpr(f"{label} AS label", f"double({value}) AS value")

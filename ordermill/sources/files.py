@@ -1,8 +1,10 @@
 """Small bookkeeping files beside the tables, through the same Hadoop file systems that Spark uses."""
 
 import json
+import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +14,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self.spark, self.path_of(name))
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _at(self, name: str = ""):
         return self._hadoop_path(self.path_of(name))
 
@@ -25,20 +33,27 @@ class Folder:
         """Whether the folder has an entry ``name``; without a name, whether the folder itself exists."""
         return self._system.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder does not exist."""
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers ``n`` of the entries named ``<prefix><n>``, ascending."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at()))
+        # Fetched as one text, "{path,path}", because a call per entry takes seconds for a long history.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._at()))
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
-    def numbers(self, prefix: str) -> list[int]:
-        """The numbers ``n`` of the entries named ``<prefix><n>``, ascending."""
-        endings = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
-        return sorted(int(ending) for ending in endings if ending.isdecimal())
+    def next_number(self, prefix: str) -> int:
+        """One more than the highest of :meth:`numbers`; 0 if there is none."""
+        return max(self.numbers(prefix), default=-1) + 1
 
     def create(self, name: str, text: str = "", overwrite: bool = False) -> None:
-        """Write a small file. Without ``overwrite`` this fails if the name is taken."""
-        stream = self._system.create(self._at(name), overwrite)
+        """Write a small file. Without ``overwrite`` this raises ``FileExistsError`` if the name is taken."""
+        try:
+            stream = self._system.create(self._at(name), overwrite)
+        except Py4JJavaError as error:
+            if not overwrite and self.exists(name):
+                raise FileExistsError(self.path_of(name)) from error
+            raise
         try:
             stream.write(text.encode())
         finally:
@@ -54,9 +69,13 @@ class Folder:
     def write_json(self, name: str, content: object) -> None:
         """Write a new JSON file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        self.create(draft, json.dumps(content, indent=1, ensure_ascii=False))
+        self.replace_json(draft, content)
         self.move(draft, self, name)
 
+    def replace_json(self, name: str, content: object) -> None:
+        """Write a JSON file in place of an earlier one."""
+        self.create(name, json.dumps(content, indent=1, ensure_ascii=False), overwrite=True)
+
     def read_json(self, name: str):
         return json.loads(self.read_text(name))
 

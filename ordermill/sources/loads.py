@@ -93,7 +93,7 @@ class LoadLog:
     def __init__(self, spark: SparkSession, folder: str, specs: Mapping[str, TableSpec]):
         self.folder = Folder(spark, folder)
         self.specs = specs
-        self._records = Folder(spark, self.folder.path_of("_loads"))
+        self._records = self.folder.subfolder("_loads")
 
     def _newest_manifest(self) -> dict:
         finished = self._records.numbers(_MANIFEST)
@@ -106,7 +106,7 @@ class LoadLog:
     @contextmanager
     def new_load(self, batch_id: int | None = None) -> Iterator[Load]:
         """Open a load, which becomes visible if the block ends without an error. It notes a stream's ``batch_id``."""
-        number = max(self._records.numbers(_STARTED), default=-1) + 1
+        number = self._records.next_number(_STARTED)
         self._records.create(f"{_STARTED}{number}")
         basis = self._newest_manifest()
         load = Load(self.folder, self.specs, basis, number)

@@ -19,6 +19,7 @@ from ordermill.sources.files import Folder
 DESCRIPTION = "_table.json"
 
 _SPARK_COMMIT_MARKER = "_SUCCESS"
+_SWITCH = "switch-"
 _LAYER_STATE = "_state"
 _REWRITING, _COMPLETE = "rewriting", "complete"
 
@@ -128,3 +129,30 @@ class Layer:
         """Refuse a layer that may hold a mix of old and new tables."""
         if self.folder.exists(_LAYER_STATE) and self.folder.read_text(_LAYER_STATE) != _COMPLETE:
             raise IncompleteTableError(f"the last rewrite of {self.folder.path} has not finished")
+
+
+class AlternatingLayer:
+    """A layer whose tables are all replaced at once, or not at all.
+
+    It has two copies, in the subfolders ``a`` and ``b``. A rewrite fills the one that is not in use and
+    then switches to it, so one that fails leaves the last good tables in place.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = Folder(spark, folder)
+        self._switches = self.folder.subfolder("_switches")
+
+    def _copy(self, switch: int) -> Layer:
+        return Layer(self.spark, self.folder.path_of("ab"[switch % 2]))
+
+    def current(self) -> Layer:
+        """The copy in use, which has no tables before the first rewrite has finished."""
+        return self._copy(self._switches.next_number(_SWITCH) - 1)
+
+    @contextmanager
+    def rewriting(self) -> Iterator[Layer]:
+        """Give out the idle copy to write all tables to, and switch to it if the block ends without an error."""
+        switch = self._switches.next_number(_SWITCH)
+        yield self._copy(switch)
+        self._switches.create(f"{_SWITCH}{switch}")

@@ -61,7 +61,7 @@ class VersionedTable:
 
         ``check`` sees the stored rows before any reader does. If it raises, there is no new version.
         """
-        version = max(self.folder.numbers(_VERSION), default=-1) + 1
+        version = self.folder.next_number(_VERSION)
         write_table(rows, self.folder.path_of(f"{_VERSION}{version}"), self.partition_by, self.file_format, check=check)
         return version
 

@@ -5,8 +5,9 @@ Each batch takes everything that has arrived, so no delivery is cut in two. Ther
 order may be a year late and must still count, and one wrong date must not close days early.
 """
 
+import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,19 +20,17 @@ from ordermill.sources.scratch import scratch_folder
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in RocksDB, off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+    with _STARTING, ExitStack() as undo:
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+            undo.callback(spark.conf.unset, _STATE_STORE_SETTING)
         yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def follow(job: IncrementalJob, inbox: str, every: str | None = None) -> StreamingQuery:
