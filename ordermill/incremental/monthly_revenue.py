@@ -1,11 +1,11 @@
 """The monthly revenue mart, kept up to date without reading earlier orders again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import join_money, round_money, split_money
-from ordermill.incremental.job import ORDER_LEDGER, IncrementalJob, admit_new_orders
-from ordermill.models.fact import completed, order_fact
+from ordermill.incremental.job import ORDER_LEDGER, FactJob
+from ordermill.models.fact import completed
 from ordermill.models.marts import MONTH_KEYS
 from ordermill.operators.totals import add_up
 from ordermill.schemas import BIGINT, DOUBLE, INT, MARTS, STRING, schema_of
@@ -44,12 +44,11 @@ def _mart_rows(buyers: DataFrame) -> DataFrame:
     )
 
 
-class IncrementalMonthlyRevenue(IncrementalJob):
+class IncrementalMonthlyRevenue(FactJob):
     """A stored monthly mart that equals a full recompute over the deliveries so far, rounding included.
 
     Rounded totals and distinct counts cannot be added up. So each delivery appends exact subtotals per
     month, region and customer, and only the months that gained orders are recomputed from those.
-    ``customers`` and ``products`` are the staged tables that new orders are enriched from.
     """
 
     tables = ORDER_LEDGER | {
@@ -57,16 +56,10 @@ class IncrementalMonthlyRevenue(IncrementalJob):
         "mart_monthly_revenue": TableSpec(MARTS["mart_monthly_revenue"], keys=_MONTH),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame):
-        super().__init__(spark, folder)
-        self.customers = customers
-        self.products = products
-
     def merge(self, load: Load, delivery: DataFrame) -> None:
-        fact = order_fact(admit_new_orders(load, delivery), self.customers, self.products)
-        # Files that each cover a narrow range of months let later loads skip the months they do not touch.
-        by_month = _buyer_subtotals(fact).sort(*_MONTH, F.xxhash64("customer_id"))
-        added = load.add("buyers", by_month)
+        subtotals = _buyer_subtotals(self.new_fact_rows(load, delivery))
+        # In sorted files, Parquet's statistics let later loads skip the months that they do not touch.
+        added = load.add("buyers", subtotals.sortWithinPartitions(*_MONTH))
         years = added.groupBy("order_year").agg(F.collect_set("order_month")).collect()
         if years:
             touched = " OR ".join(

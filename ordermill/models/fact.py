@@ -1,11 +1,17 @@
-"""The order fact, and its three steps for reports that need only some of them."""
+"""The order fact, and its three steps for reports that need only some of them.
+
+Guest accounts and best sellers are hot keys. A ``skew`` tells the lookups where to find them, for when
+the customers or products are too many to broadcast.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import date_key
+from ordermill.operators.dedup import ARRIVAL
 from ordermill.operators.history import lookup_as_of
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import Skew
 from ordermill.schemas import MARTS
 
 CUSTOMER_ATTRIBUTES = ("city", "region", "segment")
@@ -15,6 +21,11 @@ IS_COMPLETED = "status = 'completed'"
 IS_CANCELLED = "status = 'cancelled'"
 
 
+def order_skew(stored_orders: DataFrame) -> Skew:
+    """The skew of staged orders that are read or computed from a stored table."""
+    return Skew(stored_orders, ARRIVAL)
+
+
 def with_revenue(orders: DataFrame) -> DataFrame:
     """Add the date key and the revenue measures to staged orders.
 
@@ -30,9 +41,9 @@ def with_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customers(rows: DataFrame, customers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Add the customer's city, region and segment; null for an unknown customer."""
-    return lookup(rows, customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
+    return lookup(rows, customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", skew=skew)
 
 
 def cost_measures(unit_cost: str) -> dict[str, str]:
@@ -40,20 +51,20 @@ def cost_measures(unit_cost: str) -> dict[str, str]:
     return {"cogs": f"{unit_cost} * quantity", "gross_profit": f"net_revenue - {unit_cost} * quantity"}
 
 
-def with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_products(orders: DataFrame, products: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Add the product's category and brand, the cost of goods and the profit; null for an unknown product."""
-    joined = lookup(orders, products.selectExpr("product_id", *PRODUCT_ATTRIBUTES, "cost"), "product_id")
+    joined = lookup(orders, products.selectExpr("product_id", *PRODUCT_ATTRIBUTES, "cost"), "product_id", skew=skew)
     return joined.withColumns({name: F.expr(sql) for name, sql in cost_measures("cost").items()}).drop("cost")
 
 
-def with_customers_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
+def with_customers_as_of(orders: DataFrame, history: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Add ``valid_from``, city, region and segment of the customer version that was valid on the order's day."""
-    return lookup_as_of(orders, history, "customer_id", "order_date", CUSTOMER_ATTRIBUTES)
+    return lookup_as_of(orders, history, "customer_id", "order_date", CUSTOMER_ATTRIBUTES, skew)
 
 
-def order_fact(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_fact(orders: DataFrame, customers: DataFrame, products: DataFrame, skew: Skew | None = None) -> DataFrame:
     """One row per staged order of any status, with the attributes of its staged customer and product."""
-    enriched = with_products(with_customers(with_revenue(orders), customers), products)
+    enriched = with_products(with_customers(with_revenue(orders), customers, skew), products, skew)
     return enriched.selectExpr(*MARTS["fact_orders"].names)
 
 

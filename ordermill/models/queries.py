@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models import dimensions, fact, marts, staging
 from ordermill.operators.dedup import extra_copies
+from ordermill.operators.skew import Skew
+from ordermill.schemas import MARTS
 from ordermill.sources.raw import read_source
 
 log = logging.getLogger(__name__)
 
 
-def _staged_orders(spark: SparkSession, source_dir: str, raw_orders: DataFrame | None = None) -> DataFrame:
-    return staging.stage_orders(read_source(spark, source_dir, "raw_orders") if raw_orders is None else raw_orders)
-
-
 def enriched_orders(
     spark: SparkSession,
     source_dir: str,
@@ -27,11 +25,13 @@ def enriched_orders(
 
     ``raw_orders`` takes the place of the folder's own orders.
     """
-    orders = fact.with_revenue(_staged_orders(spark, source_dir, raw_orders))
+    if raw_orders is None:
+        raw_orders = read_source(spark, source_dir, "raw_orders")
+    orders, skew = fact.with_revenue(staging.stage_orders(raw_orders)), fact.order_skew(raw_orders)
     if customers:
-        orders = fact.with_customers(orders, stg_customers(spark, source_dir))
+        orders = fact.with_customers(orders, stg_customers(spark, source_dir), skew)
     if products:
-        orders = fact.with_products(orders, stg_products(spark, source_dir))
+        orders = fact.with_products(orders, stg_products(spark, source_dir), skew)
     return orders
 
 
@@ -70,7 +70,8 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension, widened from the standard calendar until every dated order has its day."""
-    first, last = _staged_orders(spark, source_dir).selectExpr("date(min(order_date))", "date(max(order_date))").first()
+    orders = enriched_orders(spark, source_dir)
+    first, last = orders.selectExpr("date(min(order_date))", "date(max(order_date))").first()
     start, end = dimensions.CALENDAR_START, dimensions.CALENDAR_END
     return dimensions.date_dimension(spark, min(first or start, start), max(last or end, end))
 
@@ -80,14 +81,15 @@ def fact_orders(spark: SparkSession, source_dir: str, raw_orders: DataFrame | No
 
     ``raw_orders`` takes the place of the folder's own orders.
     """
-    orders = _staged_orders(spark, source_dir, raw_orders)
-    return fact.order_fact(orders, stg_customers(spark, source_dir), stg_products(spark, source_dir))
+    orders = enriched_orders(spark, source_dir, customers=True, products=True, raw_orders=raw_orders)
+    return orders.selectExpr(*MARTS["fact_orders"].names)
 
 
 def fact_orders_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with the city, region and segment that its customer had on the day of the order."""
     orders = enriched_orders(spark, source_dir).select("order_id", "customer_id", "order_date", "status", "net_revenue")
-    return fact.with_customers_as_of(orders, customer_history(spark, source_dir))
+    skew = Skew(read_source(spark, source_dir, "raw_orders"), "order_id")
+    return fact.with_customers_as_of(orders, customer_history(spark, source_dir), skew)
 
 
 def mart_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

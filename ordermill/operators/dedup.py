@@ -16,9 +16,9 @@ def keep_one(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     """The first row of each key in the given order.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so a hot key sends one row per
-    input partition. The leading hash lets both sorts compare numbers instead of ids that begin alike.
+    input partition.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    window = Window.partitionBy(*keys).orderBy(*order_by)
     return rows.withColumn("_copy", F.row_number().over(window)).where("_copy = 1").drop("_copy")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import Skew, spread_hot_keys
 
 END_OF_TIME = date(9999, 12, 31)
 
@@ -89,7 +90,13 @@ def _period(day: str) -> str:
     return f"floor(unix_date({day}) / {_PERIOD_DAYS})"
 
 
-def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, moment: str, attributes: Sequence[str]) -> DataFrame:
+def _covers_day(version: str) -> str:
+    return f"{version}.valid_from <= _day AND _day < {version}.valid_to"
+
+
+def lookup_as_of(
+    rows: DataFrame, history: DataFrame, key: str, moment: str, attributes: Sequence[str], skew: Skew | None = None
+) -> DataFrame:
     """Add ``valid_from`` and ``attributes`` of the version that was valid on the day of ``moment``.
 
     Rows without such a version get nulls. Joining on the key alone would compare each row of a hot key
@@ -97,21 +104,21 @@ def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, moment: str, att
     32-day period, which leaves at most 32 candidates for a row however long the history grows.
     """
     wanted = ["valid_from", *attributes]
-    version = F.struct(*wanted, "valid_to")
-    current = history.where("is_current").select(key, version.alias("_current"))
-    closed = history.where("NOT is_current AND valid_from < valid_to").select(
-        F.col(key).alias("_closed_key"),
-        version.alias("_closed"),
-        F.expr(f"explode(sequence({_period('valid_from')}, {_period('date_sub(valid_to, 1)')})) AS _period"),
-    )
-    covers_day = (
-        f"`{key}` = _closed_key AND {_period('_day')} = _period"
-        " AND _closed.valid_from <= _day AND _day < _closed.valid_to"
+    version = F.struct(*wanted, "valid_to").alias("_version")
+    versions = history.select(key, "is_current", "valid_from", "valid_to", version)
+    dated, versions, salt = spread_hot_keys(rows.withColumn("_day", F.to_date(moment)), versions, key, skew)
+    keys = [key, *salt]
+
+    current = versions.where("is_current").selectExpr(*keys, "_version AS _current")
+    closed = versions.where("NOT is_current AND valid_from < valid_to").selectExpr(
+        *(f"`{name}` AS `_closed_{name}`" for name in keys),
+        "_version AS _closed",
+        f"explode(sequence({_period('valid_from')}, {_period('date_sub(valid_to, 1)')})) AS _period",
     )
-    chosen = "if(_current.valid_from <= _day AND _day < _current.valid_to, _current, _closed)"
+    same_key = " AND ".join(f"`{name}` = `_closed_{name}`" for name in keys)
     return (
-        lookup(rows.withColumn("_day", F.to_date(moment)), current, key)
-        .join(closed, F.expr(covers_day), "left")
-        .withColumn("_version", F.expr(chosen))
+        lookup(dated, current, *keys)
+        .join(closed, F.expr(f"{same_key} AND {_period('_day')} = _period AND {_covers_day('_closed')}"), "left")
+        .withColumn("_version", F.expr(f"if({_covers_day('_current')}, _current, _closed)"))
         .select(*rows.columns, *(f"_version.{name}" for name in wanted))
     )

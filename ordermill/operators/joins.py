@@ -1,13 +1,13 @@
 """Joins by key that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts the looked-up table if its size is under the
-session's threshold. Otherwise both sides are shuffled, and adaptive execution splits the partitions
-of hot keys over many tasks.
+Nothing here forces a broadcast: Spark broadcasts the looked-up table if its size is under the session's
+threshold. Beyond that, a lookup that is told where to find its hot keys salts them, and adaptive
+execution splits any other partition that turns out too large.
 
 It does so only if both sides come straight from a shuffle and nothing downstream relies on the join's
-partitioning. A plain join misses both conditions when the table was just deduplicated on the key, or
+partitioning. A plain join misses these conditions when the table was just deduplicated on the key, or
 when the result is grouped by it. Null-safe equality is planned on expressions of the key, which share
-no partitioning with their neighbours, so these joins can always be split.
+no partitioning with such neighbours, so these joins stay splittable.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import Skew, spread_hot_keys
+
 
 def _join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
@@ -22,15 +24,18 @@ def _join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_null: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_null: bool = False, skew: Skew | None = None
+) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to ``rows``.
 
     Unmatched rows get nulls, or are left out with ``how="inner"``. A null key matches nothing
-    unless ``match_null`` is set.
+    unless ``match_null`` is set. ``skew`` has the hot values of the first key salted.
     """
     if not match_null:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    return _join_on_keys(rows, table, keys, how)
+    rows, table, salt = spread_hot_keys(rows, table, keys[0], skew)
+    return _join_on_keys(rows, table, [*keys, *salt], how).drop(*salt)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:

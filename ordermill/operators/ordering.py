@@ -13,8 +13,9 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import lookup
+from ordermill.schemas import BIGINT, DOUBLE, INT, schema_of
 from ordermill.session import small_table
 from ordermill.sources.scratch import checkpoint
 
@@ -25,9 +26,9 @@ def _cut_into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataF
     return checkpoint(rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
 
 
-def _with_carry(ranged: DataFrame, carries: Sequence[tuple], summary: DataFrame) -> DataFrame:
+def _with_carry(ranged: DataFrame, carries: Sequence[tuple], schema: StructType) -> DataFrame:
     """Broadcast one row per range, so at most one per shuffle partition, to the rows of that range."""
-    return ranged.join(F.broadcast(small_table(ranged.sparkSession, carries, summary.schema)), _RANGE, "left")
+    return ranged.join(F.broadcast(small_table(ranged.sparkSession, carries, schema)), _RANGE, "left")
 
 
 def with_running_total(rows: DataFrame, order_by: Sequence[Column | str], weight: Column) -> DataFrame:
@@ -40,7 +41,7 @@ def with_running_total(rows: DataFrame, order_by: Sequence[Column | str], weight
     totals = {number: total or 0 for number, total in sorted(summary.collect())}
     offsets = list(zip(totals, accumulate(totals.values(), initial=0)))
     earlier = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    return _with_carry(ranged, offsets, summary).select(
+    return _with_carry(ranged, offsets, summary.schema).select(
         *rows.columns,
         (F.col("_offset") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))).alias("total_before"),
         F.lit(sum(totals.values())).cast(summary.schema["_offset"].dataType).alias("grand_total"),
@@ -54,10 +55,35 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str =
 
 
 def with_mean_rank(rows: DataFrame, value: str, key: str, name: str = "rank") -> DataFrame:
-    """Rank the rows by descending ``value``; ties share their mean position. ``key`` identifies a row."""
-    placed = with_position(rows, [F.desc(value), key], "_position")
-    ranks = placed.groupBy(value).agg(F.expr("(min(_position) + max(_position)) / 2").alias(name))
-    return lookup(placed.drop("_position"), ranks, value)
+    """Rank the rows by descending ``value``; ties share their mean position. ``key`` identifies a row.
+
+    A large tie is spread over several ranges. Only the highest and the lowest value of a range can go on
+    in another, so the ranks of those two are worked out from the summaries.
+    """
+    ranged = _cut_into_ranges(rows, [F.desc(value), key])
+    ties = ranged.groupBy(_RANGE, F.col(value).alias("value")).count()
+    summaries = ties.groupBy(_RANGE).agg(
+        F.sum("count"), F.expr("max(struct(value, count))"), F.expr("min(struct(value, count))")
+    )
+    offset, ranges, first_position, last_position = 0, [], {}, {}
+    for number, size, (highest, at_highest), (lowest, at_lowest) in sorted(summaries.collect()):
+        first_position.setdefault(highest, offset + 1)
+        first_position.setdefault(lowest, offset + size - at_lowest + 1)
+        last_position |= {highest: offset + at_highest, lowest: offset + size}
+        ranges.append((number, offset, size, highest, lowest))
+        offset += size
+    mean = {tied: (first + last_position[tied]) / 2 for tied, first in first_position.items()}
+    carries = [(number, offset, size, mean[highest], mean[lowest]) for number, offset, size, highest, lowest in ranges]
+
+    window = Window.partitionBy(_RANGE).orderBy(F.desc(value))
+    first, last = F.rank().over(window), F.count("*").over(window)
+    rank = (
+        F.when(first == 1, F.col("_top_rank"))
+        .when(last == F.col("_size"), F.col("_bottom_rank"))
+        .otherwise(F.col("_offset") + (first + last) / 2)
+    )
+    carried = schema_of(_range=INT, _offset=BIGINT, _size=BIGINT, _top_rank=DOUBLE, _bottom_rank=DOUBLE)
+    return _with_carry(ranged, carries, carried).select(*rows.columns, rank.alias(name))
 
 
 def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
@@ -90,10 +116,10 @@ def with_previous(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFra
     summary = ranged.groupBy(_RANGE).agg(F.max_by(row, F.struct(key, *order_by)).alias("_carried"))
     last_rows = sorted(summary.toArrow().to_pylist(), key=lambda last: last[_RANGE])
     carries = [(later[_RANGE], earlier["_carried"]) for earlier, later in pairwise(last_rows)]
-    in_range = F.lag(row).over(Window.partitionBy(F.xxhash64(key), key, _RANGE).orderBy(*order_by))
+    in_range = F.lag(row).over(Window.partitionBy(key, _RANGE).orderBy(*order_by))
     from_earlier_range = F.expr(f"if(_carried.`{key}` <=> `{key}`, _carried, NULL)")
     previous = F.coalesce(in_range, from_earlier_range).alias("previous")
-    return _with_carry(ranged, carries, summary).select(*rows.columns, previous)
+    return _with_carry(ranged, carries, summary.schema).select(*rows.columns, previous)
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column | str], count: int, per: Sequence[str] = ()) -> DataFrame:

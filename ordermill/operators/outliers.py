@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.session import union_all
-from ordermill.sources.scratch import checkpoint, materialize
+from ordermill.sources.scratch import materialize
 
 # Keeps a value that lies on a limit, whichever way the arithmetic happens to round.
 _TOLERANCE = 1e-9
@@ -47,19 +47,20 @@ def trim_outliers(rows: DataFrame, group: str, value: str, sigmas: float = 3.0)
 
     What remains of a group is always an interval. So the distinct values are stored once with their
     counts, and each pass aggregates them against the intervals of the groups that are still shrinking.
+    The intervals are stored too, so that Spark knows their size and broadcasts them while they are few.
     """
     if sigmas < 1:
         raise ValueError("limits closer than one deviation could remove every value")
     finite = rows.select(group, F.col(value).alias("value")).where(F.abs("value") < float("inf"))
     counts = materialize(finite.where(F.col(group).isNotNull()).groupBy(group, "value").count())
-    state = (
+    state = materialize(
         counts.groupBy(group)
         .agg(F.expr("sum(count) AS row_count"), F.expr("sum(count * value) / sum(count) AS mean"))
         .selectExpr("*", "bigint(NULL) AS kept", "0 AS passes", "double('-inf') AS low", "double('inf') AS high")
     )
     finished = []
     while True:
-        measured = checkpoint(_next_pass(counts, state, group, sigmas))
+        measured = materialize(_next_pass(counts, state, group, sigmas))
         finished.append(measured.where("settled"))
         state = measured.where("NOT settled")
         if state.isEmpty():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import money_sum
 from ordermill.models import marts
 from ordermill.models.dimensions import customer_dimension, date_dimension, product_dimension
-from ordermill.models.fact import order_fact
+from ordermill.models.fact import order_fact, order_skew
 from ordermill.models.staging import clean_orders, stage_customers, stage_products
 from ordermill.operators.dedup import SOURCE_RANK, first_copies
 from ordermill.plans.warehouse import Progress, no_progress
@@ -83,7 +83,7 @@ def build_marts(
     staging.require_complete()
     staged = ShopTables(*map(staging.read, STAGING_TABLES))
     star = {
-        "fact_orders": lambda: order_fact(*staged),
+        "fact_orders": lambda: order_fact(*staged, order_skew(staged.orders)),
         "dim_customers": lambda: build_customers(staged.customers),
         "dim_products": lambda: product_dimension(staged.products),
         "dim_date": lambda: date_dimension(mart.spark),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ordermill.models import marts
 from ordermill.models import queries as model
 from ordermill.models.dimensions import date_dimension
-from ordermill.models.fact import completed
+from ordermill.models.fact import completed, order_skew
+from ordermill.models.staging import stage_orders
 from ordermill.quality import audits
 from ordermill.quality.rules import check_tables, nan_as_null, required_column_report, summarize
 from ordermill.quality.suites import MART_RULES, ORDER_RULES, SOURCE_RULES
@@ -30,8 +31,13 @@ def required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every check on the fact, the three dimensions and the monthly mart, without storing them first."""
+    """Every check on the fact, the three dimensions and the monthly mart.
+
+    The fact is computed once, with just the columns that its checks and the monthly mart need.
+    """
+    needed = {*(rule.column for rule in ORDER_RULES), *marts.MONTH_KEYS, "net_revenue", "gross_profit"}
     fact = model.fact_orders(spark, source_dir)
+    fact = materialize(fact.select(*(name for name in fact.columns if name in needed)))
     tables = {
         "fact_orders": fact,
         "dim_customers": model.dim_customers(spark, source_dir),
@@ -81,7 +87,8 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders whose unit price or amount does not fit."""
-    return audits.mispriced_orders(model.enriched_orders(spark, source_dir), model.stg_products(spark, source_dir))
+    raw = read_source(spark, source_dir, "raw_orders")
+    return audits.mispriced_orders(stage_orders(raw), model.stg_products(spark, source_dir), order_skew(raw))
 
 
 def customer_region_audit(spark: SparkSession, source_dir: str) -> DataFrame:
