@@ -23,3 +23,8 @@ def sql_definition(name: str) -> str:
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
         return expand_sql(path.read_text(encoding="utf-8"))
     raise KeyError(f"there is no SQL definition of {name}")
+
+
+def defined_names() -> set[str]:
+    """The names of all definitions, including those that only serve others."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}

@@ -106,28 +106,25 @@ def kpis(fact: DataFrame, selection: Slice = WHOLE_SHOP) -> DataFrame:
 def kpis_every_slice(fact: DataFrame) -> DataFrame:
     """The KPIs of every slice that has orders; null stands for a filter that is off.
 
-    Orders are summed up per customer first, so that fewer rows are multiplied into the eight slices.
+    A ``cube`` with a distinct count would shuffle every customer eight times over. Here a customer's
+    subtotals, one per year, region and category, meet in one task and are copied to their slices there.
     """
+    per_customer = [*FILTER_COLUMNS, "customer_id"]
     orders = completed(fact).select(
-        *FILTER_COLUMNS,
-        "customer_id",
-        F.expr("1L AS orders"),
+        *per_customer,
+        F.expr("1L AS total_orders"),
         F.expr("bigint(net_revenue IS NOT NULL) AS priced"),
         *split_money("net_revenue", "revenue"),
     )
-    filters_on_null = " OR ".join(f"(grouping({name}) = 0 AND {name} IS NULL)" for name in FILTER_COLUMNS)
-    slices = (
-        add_up([*FILTER_COLUMNS, "customer_id"], orders)
-        .cube(*FILTER_COLUMNS)
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("orders", "priced", "revenue_units", "revenue_micros")),
-            F.expr("count(DISTINCT customer_id) AS unique_customers"),
-        )
-        .where(f"NOT ({filters_on_null})")
+    subtotals = add_up(per_customer, orders).repartition("customer_id")
+    for name in FILTER_COLUMNS:
+        subtotals = subtotals.withColumn(name, F.expr(f"explode(if({name} IS NULL, array(NULL), array({name}, NULL)))"))
+    buyers = add_up(per_customer, subtotals).selectExpr(
+        "* EXCEPT (customer_id)", "bigint(customer_id IS NOT NULL) AS unique_customers"
     )
-    return slices.select(
+    return add_up(FILTER_COLUMNS, buyers).select(
         *FILTER_COLUMNS,
-        F.col("orders").alias("total_orders"),
+        "total_orders",
         join_money("revenue").alias("total_revenue"),
         F.try_divide(join_money("revenue"), "priced").alias("avg_order_value"),
         "unique_customers",

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -40,7 +41,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    assert rows_of(result) == _in_order(expected)
+    got, wanted = rows_of(result), _in_order(expected)
+    assert got == wanted, (got, wanted)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -61,6 +63,21 @@ def assert_matches_definition(result: DataFrame, name: str, source_dir: str) ->
     assert_same_table(result.toArrow(), run_sql(source_dir, sql_definition(name)))
 
 
+def assert_same_rows(one: DataFrame, other: DataFrame) -> None:
+    assert one.dtypes == other.dtypes, (one.dtypes, other.dtypes)
+    assert_rows(one, rows_of(other))
+
+
+def defined_rows(name: str, source_dir: str) -> list[dict]:
+    """The rows of a SQL definition, for brute-force answers in Python."""
+    return run_sql(source_dir, sql_definition(name)).to_pylist()
+
+
+def data_files(folder) -> dict[str, int]:
+    """The Parquet files under a folder, with the times they were written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     result.collect()
@@ -80,10 +97,3 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-# Makes small inputs behave like large ones: many partitions and no automatic broadcasts.
-LIKE_A_CLUSTER = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}

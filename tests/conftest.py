@@ -5,11 +5,12 @@ import pytest
 
 from ordermill.session import build_session
 from tests import shops
+from tests.compare import settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
@@ -18,7 +19,7 @@ def spark():
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("ordermill-tests", settings)
+    session = build_session("ordermill-tests", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -34,6 +35,11 @@ def sample_shop(data_dir) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_shop(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def messy_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("messy"), **shops.messy_tables(seed=1))
@@ -44,7 +50,14 @@ def empty_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_shop", "messy_shop", "empty_shop"])
-def any_shop(request) -> str:
-    """A folder of source tables: typical ones, ones full of odd rows, and ones without rows."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def tidy_shop(tmp_path) -> str:
+    return shops.write_shop(tmp_path / "sources", **shops.tidy_tables())
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """Make small inputs behave like large ones: many partitions and no automatic broadcasts."""
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, large):
+        yield
