@@ -1 +1 @@
-"""Models learned from the orders. Each is judged on a later period that it has not seen."""
+"""Models learned from the orders. Predictions are measured on a later period that the model has not seen."""

@@ -50,7 +50,8 @@ def forecast_orders(fact: DataFrame, split: Split = FOUR_WEEKS) -> DataFrame:
     history = daily.where(split.is_past("day"))
     horizon = F.sequence(F.lit(split.cutoff + timedelta(days=1)), F.lit(split.end))
     wanted = _region_shares(history, split.cutoff).withColumn("day", F.explode(horizon))
-    planned = lookup(wanted.withColumn("weekday", F.weekday("day")), _usual_orders_by_weekday(history, split), "weekday")
+    usual = _usual_orders_by_weekday(history, split)
+    planned = lookup(wanted.withColumn("weekday", F.weekday("day")), usual, "weekday")
     return lookup(planned, daily.where(split.is_held_out("day")), "region", "day").selectExpr(
         "region",
         "day AS forecast_date",

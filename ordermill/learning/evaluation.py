@@ -1,4 +1,4 @@
-"""Splitting time into a period to learn from and one to be judged on, and the measures to judge by."""
+"""Splitting time into a period to learn from and one to hold out, and measures of quality."""
 
 import logging
 from collections.abc import Mapping

@@ -1,6 +1,7 @@
 -- Cleans every row of product_rows, which the enclosing statement defines.
 WITH priced AS (
-    SELECT * REPLACE (CASE WHEN price < 0 THEN 0 ELSE nullif(price::VARCHAR, 'nan')::DOUBLE END AS price) FROM product_rows
+    SELECT * REPLACE (CASE WHEN price < 0 THEN 0 ELSE nullif(price::VARCHAR, 'nan')::DOUBLE END AS price)
+    FROM product_rows
 ), costed AS (
     SELECT * REPLACE (
         coalesce(nullif(cost::VARCHAR, 'nan')::DOUBLE, price / 2) AS cost,

@@ -47,7 +47,9 @@ def _before_and_after_feed(sources: Sources) -> tuple[ShopTables, ShopTables]:
     return raw, raw._replace(orders=sources.orders_with_feed())
 
 
-def _try_ingest(sources: Sources, landed: AlternatingLayer, tables: Sequence[str]) -> tuple[Sequence[SourceReport], bool]:
+def _try_ingest(
+    sources: Sources, landed: AlternatingLayer, tables: Sequence[str]
+) -> tuple[Sequence[SourceReport], bool]:
     try:
         return ingest(sources, landed, tables), True
     except InvalidSourceError as refusal:

@@ -36,7 +36,11 @@ def test_distinct_buyers_are_close_at_every_level(spark, request, tmp_path, shop
 
 def test_a_summary_stays_small_however_many_buyers_it_holds(spark):
     fact = spark.range(300_000).selectExpr(
-        "string(id) AS customer_id", "2023 AS order_year", "1 AS order_month", "'Coast' AS region", "'completed' AS status"
+        "string(id) AS customer_id",
+        "2023 AS order_year",
+        "1 AS order_month",
+        "'Coast' AS region",
+        "'completed' AS status",
     )
     size, estimate = estimates.buyer_sketches(fact).selectExpr("length(buyers)", "hll_sketch_estimate(buyers)").first()
     assert size < 17_000
@@ -56,7 +60,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, shop)
     for category, count, *quantiles in result:
         ascending = sorted(values[category])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest = max(math.floor((share - 0.005) * count), 1)
+            highest = min(math.ceil((share + 0.005) * count), count)
             assert ascending[lowest - 1] <= estimate <= ascending[highest - 1]
 
 

@@ -70,7 +70,8 @@ def test_building_from_a_timeline_equals_merging_day_by_day(spark):
 def test_each_day_gets_the_version_that_covers_it(spark):
     first_day, changes = date(1969, 11, 1), [0, 1, 2, 31, 32, 61, 62, 190]
     timeline = [("a", str(offset), first_day + timedelta(days=offset)) for offset in changes]
-    history = history_from_timeline(small_table(spark, timeline, "id string, city string, day date"), "id", "day", ["city"])
+    entries = small_table(spark, timeline, "id string, city string, day date")
+    history = history_from_timeline(entries, "id", "day", ["city"])
     evening = datetime(1969, 11, 1, 23, 59, 59)
     expected = [("a", None, None), (None, evening, None), ("b", evening, None)]
     for offset in range(-2, 230):

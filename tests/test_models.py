@@ -54,8 +54,9 @@ def test_prices_are_clipped_before_costs_are_estimated(spark):
         product(3, "negative", price=-5.0, cost=None, is_available=False),
         product(4, "no price", price=None, cost=None),
     ]
+    staged = stage_products(source(spark, "raw_products", raw))
     assert_rows(
-        stage_products(source(spark, "raw_products", raw)).select("product_id", "price", "cost", "margin", "is_available"),
+        staged.select("product_id", "price", "cost", "margin", "is_available"),
         [
             ("plain", 500.0, 300.0, 40.0, True),
             ("no cost", 1500.0, 750.0, 50.0, True),
@@ -84,7 +85,8 @@ def test_unknown_products_earn_no_profit_and_unknown_customers_have_no_region(sp
 
 
 def test_lifetime_value_buckets_include_their_upper_bound(spark):
-    buckets = {0.0: None, 0.01: "Low", 1e4: "Low", 10000.01: "Medium", 5e4: "Medium", 2e5: "High", 200000.01: "Platinum"}
+    on_the_bound = {0.0: None, 10_000.0: "Low", 50_000.0: "Medium", 200_000.0: "High"}
+    buckets = on_the_bound | {0.01: "Low", 10_000.01: "Medium", 50_000.01: "High", 200_000.01: "Platinum"}
     orders = [order(n, f"O{n}", customer_id=f"C{n}", amount=spend) for n, spend in enumerate(buckets)]
     fact = fact_of(spark, orders, customers=[customer(n, f"C{n}") for n in range(len(buckets))])
     assert_rows(marts.customer_segments(fact).select("total_spent", "clv_bucket"), buckets.items())
@@ -106,7 +108,8 @@ def test_calendar_covers_three_years(spark, empty_shop):
     calendar = date_dimension(spark)
     counts = ("count(DISTINCT date_id)", "count_if(is_weekend)", "count_if(is_month_end)", "count_if(is_quarter_end)")
     assert_rows(calendar.selectExpr(*counts), [(1096, 314, 36, 12)])
-    assert calendar.first() == (20220101, date(2022, 1, 1), 2022, 1, 1, "January", 52, 1, "Saturday", True, False, False)
+    new_year = date(2022, 1, 1)
+    assert calendar.first() == (20220101, new_year, 2022, 1, 1, "January", 52, 1, "Saturday", True, False, False)
     assert calendar.schema.toNullable() == MARTS["dim_date"]
     assert_matches_definition(calendar, "dim_date", empty_shop)
 

@@ -46,10 +46,13 @@ def test_an_empty_slice_has_zero_revenue_and_no_mean(tables):
     nowhere = Slice(region="Atlantis")
     assert_rows(dashboard.kpis(tables["fact_orders"], nowhere), [(0, 0.0, None, 0)])
     cards, whole = (dict(rows_of(dashboard.kpi_cards(tables["fact_orders"], part))) for part in (nowhere, Slice()))
-    assert cards == whole | {"total_orders": "0", "total_revenue": "₹0.0M", "avg_order_value": None, "unique_customers": "0"}
+    nothing = {"total_orders": "0", "total_revenue": "₹0.0M", "avg_order_value": None, "unique_customers": "0"}
+    assert cards == whole | nothing
 
 
-@pytest.mark.parametrize("report", ["kpis", "monthly_trend", "revenue_by_region", "revenue_by_payment", "top_categories"])
+@pytest.mark.parametrize(
+    "report", ["kpis", "monthly_trend", "revenue_by_region", "revenue_by_payment", "top_categories"]
+)
 def test_any_slice_can_be_asked_of_the_sources_or_of_the_stored_fact(spark, messy_shop, tables, report):
     for selection in (Slice(), Slice(2022, "Highlands", "Décor")):
         from_fact = getattr(dashboard, report)(tables["fact_orders"], selection)
@@ -72,13 +75,12 @@ def test_shares_are_null_when_revenues_cancel_out_and_ties_go_to_the_smaller_nam
 
 
 def test_a_product_that_starts_on_a_class_boundary_is_in_the_lower_class(spark):
-    classes = {"p": (0.7, "A"), "q": (0.1, "A"), "r": (0.1, "B"), "s": (0.05, "B"), "t": (0.05, "C"), "u": (-9.0, "none")}
-    catalogue = small_table(
-        spark, [(name, "Audio", "Hush") for name in [*classes, "v"]], "product_id string, category string, brand string"
-    )
-    mart = small_table(spark, [(name, row[0]) for name, row in classes.items()], "product_id string, total_revenue double")
-    result = products.abc_classes(catalogue, mart).select("product_id", "total_revenue", "abc_class")
-    assert_rows(result, [*((name, *row) for name, row in classes.items()), ("v", 0.0, "none")])
+    revenues = {"p": 0.7, "q": 0.1, "r": 0.1, "s": 0.05, "t": 0.05, "u": -9.0}
+    listed = [(name, "Audio", "Hush") for name in "pqrstuv"]
+    catalogue = small_table(spark, listed, "product_id string, category string, brand string")
+    mart = small_table(spark, revenues.items(), "product_id string, total_revenue double")
+    result = products.abc_classes(catalogue, mart).select("product_id", "abc_class")
+    assert_rows(result, zip("pqrstuv", ["A", "A", "B", "B", "C", "none", "none"]))
 
 
 def test_versions_are_compared_by_key_with_nulls_equal(spark):
