@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.incremental.customer_history import IncrementalCustomerHistory
 from ordermill.incremental.fact import IncrementalFact, backfill_year
-from ordermill.incremental.job import IncrementalJob
+from ordermill.incremental.job import FactJob, IncrementalJob
 from ordermill.incremental.monthly_revenue import IncrementalMonthlyRevenue
 from ordermill.plans.bootstrap import ShopSize, bootstrap
 from ordermill.plans.gate import require_fact
@@ -39,10 +39,11 @@ log = logging.getLogger(__name__)
 
 EXIT_REFUSED = 3
 
-_ENRICHING_STREAMS = {"fact_orders": IncrementalFact, "monthly_revenue": IncrementalMonthlyRevenue}
-_PLAIN_STREAMS = {
+_STREAMS = {
     "customer_history": IncrementalCustomerHistory,
     "daily_orders": DailyOrders,
+    "fact_orders": IncrementalFact,
+    "monthly_revenue": IncrementalMonthlyRevenue,
     "order_settlement": OrderSettlement,
     "quality_monitor": QualityMonitor,
     "status_distribution": StatusDistribution,
@@ -93,7 +94,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, model, gate and publish; with the id of a run that stopped, finish that run."""
-    options = RefreshOptions(strict=args.strict, history_as_of=args.history_as_of, retry_after=args.retry_after)
+    options = RefreshOptions(
+        invent_sources=args.bootstrap,
+        strict=args.strict,
+        history_as_of=args.history_as_of,
+        retry_after=args.retry_after,
+    )
     refresh(_sources(spark, args), Warehouse(spark, args.warehouse, args.published_format), args.run_id, options)
 
 
@@ -121,17 +127,19 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer every widget of the dashboard from the stored marts."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = read_release(warehouse.published) if args.published else dashboard.load_tables(warehouse.mart)
-    _deliver(dashboard.page(tables, dashboard.Slice(args.year, args.region, args.category)), args)
+    page = dashboard.page(tables, dashboard.Slice(args.year, args.region, args.category))
+    _deliver(page.orderBy("widget", "label"), args)
 
 
 def _stream_job(warehouse: Warehouse, name: str) -> IncrementalJob:
-    folder, staging = warehouse.folder.path_of(f"streams/{name}"), warehouse.staging
-    if name in _ENRICHING_STREAMS:
-        customers, products = staging.read("stg_customers"), staging.read("stg_products")
-        return _ENRICHING_STREAMS[name](warehouse.spark, folder, customers, products)
-    job = _PLAIN_STREAMS[name](warehouse.spark, folder)
+    """Jobs start from the published dimensions, because a refresh never changes their files under a stream."""
+    kind, folder = _STREAMS[name], warehouse.folder.path_of(f"streams/{name}")
+    customers, products = map(warehouse.published.table, ("dim_customers", "dim_products"))
+    if issubclass(kind, FactJob):
+        return kind(warehouse.spark, folder, customers.read().where("is_current"), products.read())
+    job = kind(warehouse.spark, folder)
     if isinstance(job, IncrementalCustomerHistory):
-        job.start(staging.read("stg_customers"))
+        job.start(customers.read().where("is_current"))
     return job
 
 
@@ -182,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     bootstrapping.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     refreshing = command(_refresh, sources, warehouse, publishing)
+    refreshing.add_argument("--bootstrap", action="store_true", help="first invent the raw tables that are absent")
     refreshing.add_argument("--run-id", help="for example the scheduled day")
     refreshing.add_argument("--retry-after", type=float, metavar="SECONDS", help="try a failed stage up to twice more")
     refreshing.add_argument("--history-as-of", type=date.fromisoformat, metavar="DAY", help="keep the customer history")
@@ -205,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     filters.add_argument("--published", action="store_true", help="read the last publish instead of the mart layer")
 
     streaming = command(_stream, warehouse, output)
-    streaming.add_argument("table", choices=sorted(_ENRICHING_STREAMS | _PLAIN_STREAMS))
+    streaming.add_argument("table", choices=_STREAMS)
     streaming.add_argument("--inbox", required=True)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '5 minutes'")
 

@@ -44,8 +44,8 @@ def merge_customers(
 
 
 def opening_entries(customers: DataFrame, start: date = HISTORY_START) -> DataFrame:
-    """Staged customers as the first entries of their timelines, dated ``start``."""
-    return _customer_records(customers.withColumn("batch_date", F.lit(start)), ARRIVAL, "batch_date")
+    """Cleaned customers, one row per id, as the first entries of their timelines, dated ``start``."""
+    return _customer_records(customers).withColumns({ARRIVAL: F.lit(0).cast("long"), "batch_date": F.lit(start)})
 
 
 def update_entries(updates: DataFrame, start: date = HISTORY_START) -> DataFrame:

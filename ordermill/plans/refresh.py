@@ -17,6 +17,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from ordermill.models.dimensions import customer_dimension, merge_customers
+from ordermill.plans.bootstrap import bootstrap
 from ordermill.plans.gate import require_fact
 from ordermill.plans.ingest import ingest, read_landed
 from ordermill.plans.model import build_models
@@ -34,12 +35,16 @@ DONE, DONE_EARLIER, FAILED = "done", "done_earlier", "failed"
 class RefreshOptions:
     """How a refresh behaves.
 
-    ``strict`` publishes only if no check fails. ``history_as_of`` merges the customers into the published
-    customer history on that day, instead of starting a new one. A stage is started at most
-    ``max_attempts`` times in a run, restarts included. With ``retry_after``, the run waits that many seconds
-    after an error and tries again by itself; without it, that is left to whoever schedules the run.
+    ``invent_sources`` first fills in absent raw tables, for a trial installation. ``strict`` publishes only
+    if no check fails. ``history_as_of`` merges the customers into the published customer history on that
+    day, instead of starting a new one.
+
+    A stage is started at most ``max_attempts`` times in a run, restarts included. With ``retry_after``, the
+    run waits that many seconds after an error and tries again by itself; without it, that is left to
+    whoever schedules the run.
     """
 
+    invent_sources: bool = False
     strict: bool = False
     history_as_of: date | None = None
     max_attempts: int = 3
@@ -100,7 +105,8 @@ def refresh(
     It returns only once all seven tables are published, and raises :class:`RefreshError` at the first
     stage that fails or refuses its input. ``on_stored`` hears of every table that a stage has stored.
     """
-    stages = {
+    stages = {"bootstrap": lambda: bootstrap(sources)} if options.invent_sources else {}
+    stages |= {
         "ingest": lambda: ingest(sources, warehouse.landed),
         "model": lambda: build_models(
             read_landed(warehouse.landed),

@@ -9,6 +9,7 @@ from ordermill.models.dimensions import date_dimension
 from ordermill.models.fact import completed, order_skew
 from ordermill.models.staging import stage_orders
 from ordermill.quality import audits
+from ordermill.quality.cleaning import staging_changes
 from ordermill.quality.rules import check_tables, nan_as_null, required_column_report, summarize
 from ordermill.quality.suites import MART_RULES, ORDER_RULES, SOURCE_RULES
 from ordermill.session import run_together, union_all
@@ -67,6 +68,11 @@ def order_rejects(spark: SparkSession, source_dir: str, work_dir: str | None = N
     return nan_as_null(rejects.select("ingest_seq", "order_id", "reason", "first_seq", "status", "amount"))
 
 
+def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many values staging filled in, corrected or could not read, column by column."""
+    return staging_changes(Sources(spark, source_dir).raw_tables())
+
+
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The business keys that the raw tables repeat, and whether their copies agree."""
     return union_all(

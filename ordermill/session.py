@@ -15,9 +15,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
-    # Lookups leave the choice between broadcasting and splitting hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew from the above.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spares the orders a sort in each lookup whose table turns out to have partitions this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates more classes than the default cache holds, and recompiled classes start out slow.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -65,9 +65,13 @@ class VersionedTable:
         write_table(rows, self.folder.path_of(f"{_VERSION}{version}"), self.partition_by, self.file_format, check=check)
         return version
 
+    def path_of(self, version: int | None = None) -> str:
+        """The folder with the data files of the given version, or of the newest complete one."""
+        return self.folder.path_of(f"{_VERSION}{self.resolve(version)}")
+
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the newest complete one."""
-        return read_table(self.spark, self.folder.path_of(f"{_VERSION}{self.resolve(version)}"))
+        return read_table(self.spark, self.path_of(version))
 
     def stats(self, version: int | None = None) -> TableStats:
         """Measure the given version, or the newest complete one, as it is stored."""

@@ -80,6 +80,15 @@ def test_sources_may_lie_elsewhere_have_other_types_and_lack_an_arrival_order(sp
     )
 
 
+def test_a_source_can_be_a_versioned_table(spark, tidy_shop, tmp_path):
+    orders = PublishedArea(spark, tmp_path / "archive").table("raw_orders")
+    for order_id in ("older", "newer"):
+        orders.publish(source(spark, "raw_orders", [order(1, order_id)]))
+    landed = Warehouse(spark, tmp_path / "warehouse").landed
+    ingest(Sources(spark, tidy_shop, paths={"raw_orders": orders.path_of()}), landed)
+    assert_rows(read_landed(landed).orders.select("order_id"), [("newer",)])
+
+
 def test_each_stored_table_holds_the_rows_of_its_definition(messy_warehouse, messy_shop):
     for layer, names in ((messy_warehouse.staging, STAGING_TABLES), (messy_warehouse.mart, MARTS)):
         for name in names:

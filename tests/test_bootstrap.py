@@ -23,7 +23,8 @@ def invented(spark, tmp_path_factory) -> Sources:
 def test_the_default_shop_has_its_size_and_passes_validation(invented):
     stored = {table: invented.read_as_stored(table) for table in RAW_TABLES}
     assert all(stored[table].schema == SOURCES[table] for table in RAW_TABLES)
-    assert validate_sources(stored) == [("raw_orders", 100_000, []), ("raw_customers", 500, []), ("raw_products", 100, [])]
+    reports = validate_sources(stored)
+    assert reports == [("raw_orders", 100_000, []), ("raw_customers", 500, []), ("raw_products", 100, [])]
 
 
 def test_values_follow_their_ranges_and_weights(invented):
