@@ -1,5 +1,7 @@
 """Reading and describing dates. No result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 
 
+def date_literal(day: date) -> Column:
+    """A day found in the data. ``lit`` goes through Java's old calendar, which fails on days such as 0001-01-01."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """Read ISO text as a zone-free timestamp. Anything else, impossible days included, is null.
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import date_key, day_name, is_weekend, month_name
+from ordermill.functions.dates import date_key, date_literal, day_name, is_weekend, month_name
 from ordermill.functions.text import row_hash
 from ordermill.models.staging import clean_customers
 from ordermill.operators.dedup import ARRIVAL, last_copies
@@ -76,7 +76,7 @@ def date_dimension(spark: SparkSession, start: date = CALENDAR_START, end: date
     day = F.col("full_date")
     is_month_end = day == F.last_day(day)
     days = spark.range(max((end - start).days + 1, 0), numPartitions=1)
-    return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("full_date")).select(
+    return days.select(F.date_add(date_literal(start), F.col("id").cast("int")).alias("full_date")).select(
         date_key(day).alias("date_id"),
         day,
         F.year(day).alias("year"),

@@ -70,13 +70,16 @@ def customer_segments(
 
 
 def product_totals(fact: DataFrame) -> DataFrame:
-    """Each product's orders, units, revenue, profit, unweighted mean price and discount, and margin."""
+    """Each product's orders, units, revenue, profit, unweighted mean price and discount, and margin.
+
+    Units that overflow are null, so that one absurd quantity cannot stop a refresh.
+    """
     return (
         completed(fact, *PRODUCT_KEYS)
         .groupBy(*PRODUCT_KEYS)
         .agg(
             F.count("order_id").alias("total_orders"),
-            F.expr("coalesce(sum(quantity), 0)").alias("total_qty"),
+            F.expr("try_sum(coalesce(quantity, 0))").alias("total_qty"),
             round_money(money_sum("net_revenue")).alias("total_revenue"),
             round_money(money_sum("gross_profit")).alias("total_profit"),
             round_money(money_mean("unit_price")).alias("avg_price"),

@@ -251,10 +251,12 @@ def scan_snapshot(spark: SparkSession, source_dir: str, interim: date = date(202
 def snapshot_diff(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the product mart before and after the order feed arrives, and list the products that changed."""
     table = _warehouse(spark, work_dir).published.table("mart_product_performance")
-    versions = []
-    for raw in _before_and_after_feed(Sources(spark, source_dir)):
-        orders = model.enriched_orders(spark, source_dir, products=True, raw_orders=raw.orders)
-        versions.append(table.publish(marts.product_performance(orders)))
+
+    def product_mart(raw: ShopTables) -> DataFrame:
+        return marts.product_performance(model.enriched_orders(spark, source_dir, products=True, raw_orders=raw.orders))
+
+    editions = run_together(spark, product_mart, _before_and_after_feed(Sources(spark, source_dir)))
+    versions = [table.publish(mart) for mart in editions.values()]
     return restatements.product_changes(*map(table.read, versions))
 
 

@@ -18,6 +18,9 @@ from ordermill.session import run_together
 from ordermill.sources.files import Folder
 from ordermill.sources.scratch import scratch_folder
 
+# By default Spark skips files written a week before the newest one, which would lose a delayed delivery.
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
@@ -39,7 +42,7 @@ def follow(job: IncrementalJob, inbox: str, every: str | None = None) -> Streami
     The stream ends once it has caught up, or looks for new files ``every`` interval, such as ``5 minutes``.
     Its checkpoint lies in the job's folder, beside the tables that it must agree with.
     """
-    arrivals = job.spark.readStream.load(inbox, "parquet", SOURCES[job.source], recursiveFileLookup="true")
+    arrivals = job.spark.readStream.load(inbox, "parquet", SOURCES[job.source], **_INBOX_OPTIONS)
     writer = job.prepare(arrivals).writeStream.outputMode("update").foreachBatch(job.apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(job.spark):

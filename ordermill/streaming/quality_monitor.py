@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import date_literal
 from ordermill.incremental.job import IncrementalJob
 from ordermill.models.staging import has_known_status
 from ordermill.quality.rules import nan_as_null
@@ -42,9 +43,11 @@ class QualityMonitor(IncrementalJob):
         )
         added = load.add("order_counts", per_order.sortWithinPartitions("batch_date"))
         days = added.agg(F.collect_set("batch_date")).first()[0]
+        if not days:
+            return
         verdicts = (
             load.read("order_counts")
-            .where(F.col("batch_date").isin(days))
+            .where(F.col("batch_date").isin(*map(date_literal, days)))
             .groupBy("batch_date")
             .agg(
                 *(F.expr(f"sum({name}) AS {name}") for name in _COUNTS.names),

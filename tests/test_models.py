@@ -99,6 +99,12 @@ def test_tied_products_share_their_mean_rank_rounded_down(spark):
     assert_rows(marts.product_performance(fact).select("total_revenue", "revenue_rank"), zip(revenues, ranks))
 
 
+def test_absurd_quantities_do_not_stop_the_product_mart(spark):
+    orders = [order(n, f"O{n}", quantity=2**62) for n in (1, 2)] + [order(3, "O3", product_id="P2", quantity=None)]
+    fact = fact_of(spark, orders, products=[product(1, "P1"), product(2, "P2")])
+    assert_rows(marts.product_totals(fact).select("product_id", "total_qty"), [("P1", None), ("P2", 0)])
+
+
 def test_customers_can_be_joined_before_or_after_summing_up(spark, messy_shop):
     from_fact = marts.customer_segments(queries.fact_orders(spark, messy_shop))
     assert_same_rows(from_fact, queries.mart_customer_segments(spark, messy_shop))

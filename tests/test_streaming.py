@@ -1,5 +1,8 @@
 """Streams survive a stop at any point of a batch."""
 
+import os
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -63,6 +66,16 @@ def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_delivery_counts_however_old_its_file_or_its_date(spark, tmp_path):
+    job, inbox = QualityMonitor(spark, tmp_path / "job"), tmp_path / "inbox"
+    write_rows(inbox / "fresh.parquet", "order_feed", [order(1)])
+    follow(job, str(inbox)).awaitTermination()
+    write_rows(inbox / "delayed.parquet", "order_feed", [order(2, batch_date=date.min)])
+    os.utime(inbox / "delayed.parquet", (1e9, 1e9))
+    follow(job, str(inbox)).awaitTermination()
+    assert_rows(job.read().select("batch_date", "row_count"), [(date(2024, 1, 1), 1), (date.min, 1)])
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_an_error(spark, tmp_path):
     job, delivery = QualityMonitor(spark, tmp_path), source(spark, "order_feed", [order(1)])
     job.apply(delivery, batch_id=5)
