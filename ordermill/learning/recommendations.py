@@ -17,6 +17,7 @@ from ordermill.learning.evaluation import Split
 from ordermill.models.fact import completed
 from ordermill.operators.joins import lookup, with_keys_of
 from ordermill.operators.ordering import top_rows, with_position
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
 # A customer's taste is drawn towards the shop's as if by this many average purchases.
@@ -63,7 +64,8 @@ def _slots_to_try(owned: DataFrame, shelved: DataFrame, count: int) -> DataFrame
     )
     # A guest account may own most of the catalogue, so long stretches are spread over tasks in blocks.
     blocks = stretches.withColumn("first_slot", F.expr(f"explode(sequence(first_slot, last_slot, {_BLOCK}))"))
-    return blocks.repartition("customer_id", "first_slot").selectExpr(
+    # The width is fixed, because adaptive execution would size the tasks by the blocks and not by their slots.
+    return blocks.repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first_slot").selectExpr(
         "customer_id", "weight", f"explode(sequence(first_slot, least(first_slot + {_BLOCK - 1}, last_slot))) AS slot"
     )
 

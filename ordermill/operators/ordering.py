@@ -11,7 +11,7 @@ is lost. These operators therefore compute their input when they are called.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,9 @@ def _cut_into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataF
 
 
 def _with_carry(ranged: DataFrame, carries: Sequence[tuple], schema: StructType) -> DataFrame:
-    """Broadcast one row per range, so at most one per shuffle partition, to the rows of that range."""
-    return ranged.join(F.broadcast(small_table(ranged.sparkSession, carries, schema)), _RANGE, "left")
+    """Give each range a task of its own, and its carry. There is at most one of those per shuffle partition."""
+    one_task_each = ranged.repartitionById(max((carry[0] for carry in carries), default=0) + 1, _RANGE)
+    return one_task_each.join(F.broadcast(small_table(ranged.sparkSession, carries, schema)), _RANGE, "left")
 
 
 def with_running_total(rows: DataFrame, order_by: Sequence[Column | str], weight: Column) -> DataFrame:
@@ -54,6 +55,19 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str =
     return counted.withColumn(name, F.expr("total_before + 1")).drop("total_before", "grand_total")
 
 
+def _rank_carries(summaries: Sequence[Row]) -> list[tuple]:
+    """For each range: its number, the rows before it, its size, and the ranks of its highest and lowest value."""
+    offset, ranges, first_position, last_position = 0, [], {}, {}
+    for number, size, (highest, at_highest), (lowest, at_lowest) in sorted(summaries):
+        first_position.setdefault(highest, offset + 1)
+        first_position.setdefault(lowest, offset + size - at_lowest + 1)
+        last_position |= {highest: offset + at_highest, lowest: offset + size}
+        ranges.append((number, offset, size, highest, lowest))
+        offset += size
+    mean = {tied: (first + last_position[tied]) / 2 for tied, first in first_position.items()}
+    return [(number, offset, size, mean[highest], mean[lowest]) for number, offset, size, highest, lowest in ranges]
+
+
 def with_mean_rank(rows: DataFrame, value: str, key: str, name: str = "rank") -> DataFrame:
     """Rank the rows by descending ``value``; ties share their mean position. ``key`` identifies a row.
 
@@ -65,16 +79,6 @@ def with_mean_rank(rows: DataFrame, value: str, key: str, name: str = "rank") ->
     summaries = ties.groupBy(_RANGE).agg(
         F.sum("count"), F.expr("max(struct(value, count))"), F.expr("min(struct(value, count))")
     )
-    offset, ranges, first_position, last_position = 0, [], {}, {}
-    for number, size, (highest, at_highest), (lowest, at_lowest) in sorted(summaries.collect()):
-        first_position.setdefault(highest, offset + 1)
-        first_position.setdefault(lowest, offset + size - at_lowest + 1)
-        last_position |= {highest: offset + at_highest, lowest: offset + size}
-        ranges.append((number, offset, size, highest, lowest))
-        offset += size
-    mean = {tied: (first + last_position[tied]) / 2 for tied, first in first_position.items()}
-    carries = [(number, offset, size, mean[highest], mean[lowest]) for number, offset, size, highest, lowest in ranges]
-
     window = Window.partitionBy(_RANGE).orderBy(F.desc(value))
     first, last = F.rank().over(window), F.count("*").over(window)
     rank = (
@@ -83,7 +87,7 @@ def with_mean_rank(rows: DataFrame, value: str, key: str, name: str = "rank") ->
         .otherwise(F.col("_offset") + (first + last) / 2)
     )
     carried = schema_of(_range=INT, _offset=BIGINT, _size=BIGINT, _top_rank=DOUBLE, _bottom_rank=DOUBLE)
-    return _with_carry(ranged, carries, carried).select(*rows.columns, rank.alias(name))
+    return _with_carry(ranged, _rank_carries(summaries.collect()), carried).select(*rows.columns, rank.alias(name))
 
 
 def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:

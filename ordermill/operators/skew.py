@@ -3,11 +3,11 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.schemas import BIGINT, schema_of
-from ordermill.session import small_table
+from ordermill.session import shuffle_partitions, small_table
 
 SALT = "_salt"
 
@@ -33,17 +33,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(source: DataFrame, key: str) -> dict[object, int]:
     """The keys, null among them, that are too large for one task, and the number of pieces to cut each into.
 
     There are fewer than four per shuffle partition. A sample decides, which affects balance but never results.
     """
-    pieces = _shuffle_partitions(source.sparkSession) * _PIECES_PER_PARTITION
+    pieces = shuffle_partitions(source.sparkSession) * _PIECES_PER_PARTITION
     row_count = max(source.count(), 1)
     fraction = min(pieces * _SAMPLED_PER_PIECE / row_count, 1.0)
     piece_size = max(row_count * fraction / pieces, 1)

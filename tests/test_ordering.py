@@ -58,7 +58,7 @@ def test_a_single_key_is_spread_over_tasks(spark):
     rows = ordering.with_previous(spark.range(8000).withColumn("key", F.lit("guest")), "key", ["id"])
     per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
     assert sum(count for _, count in per_task) == 7999
-    assert len(per_task) >= 4
+    assert max(count for _, count in per_task) < 1500
 
 
 def test_top_rows_need_no_full_sort(spark):
