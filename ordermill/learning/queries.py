@@ -10,6 +10,9 @@ from ordermill.learning.cancellations import CancellationModel
 from ordermill.learning.clusters import ClusterModel, comparable_customers
 from ordermill.learning.evaluation import Split, report_quality
 from ordermill.models import queries as tables
+from ordermill.models.fact import order_skew
+from ordermill.models.staging import stage_orders
+from ordermill.sources.raw import read_source
 from ordermill.sources.scratch import materialize, scratch_folder
 from ordermill.sources.tables import Layer
 
@@ -63,8 +66,9 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend to each customer available products that they had not bought by the cutoff."""
     store = Layer(spark, work_dir or scratch_folder(spark, "recommendations"))
-    orders, products = tables.enriched_orders(spark, source_dir), tables.dim_products(spark, source_dir)
-    bought = materialize(recommendations.purchases(orders, tables.stg_customers(spark, source_dir), products, split))
+    raw = read_source(spark, source_dir, "raw_orders")
+    customers, products = tables.stg_customers(spark, source_dir), tables.stg_products(spark, source_dir)
+    bought = materialize(recommendations.purchases(stage_orders(raw), customers, products, split, order_skew(raw)))
     stored = store.store("recommendations", recommendations.recommend(bought.where("earlier"), products, count))
     report_quality(store.folder, "product_recommendations", recommendations.evaluate(stored, bought.where("later")))
     return stored

@@ -17,6 +17,7 @@ from ordermill.learning.evaluation import Split
 from ordermill.models.fact import completed
 from ordermill.operators.joins import lookup, with_keys_of
 from ordermill.operators.ordering import top_rows, with_position
+from ordermill.operators.skew import Skew
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
@@ -28,16 +29,19 @@ _SHELVES = f"explode(array('{_WHOLE_SHOP}', concat_ws(':', 'category', category)
 _BLOCK = 1000
 
 
-def purchases(fact: DataFrame, customers: DataFrame, products: DataFrame, split: Split = Split()) -> DataFrame:
-    """Each known customer's known products, with ``category`` and whether they were bought ``earlier`` or ``later``."""
-    pairs = (
-        completed(fact, "customer_id", "product_id")
-        .where(split.covers())
-        .groupBy("customer_id", "product_id")
-        .agg(F.bool_or(split.is_past()).alias("earlier"), F.bool_or(split.is_held_out()).alias("later"))
+def purchases(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, split: Split = Split(), skew: Skew | None = None
+) -> DataFrame:
+    """From the staged tables: who bought which product, of which ``category``, ``earlier`` or ``later``.
+
+    Unknown customers and products are left out.
+    """
+    known = completed(orders).where(split.covers())
+    known = lookup(known, customers.select("customer_id"), "customer_id", how="inner", skew=skew)
+    known = lookup(known, products.select("product_id", "category"), "product_id", how="inner", skew=skew)
+    return known.groupBy("customer_id", "product_id", "category").agg(
+        F.bool_or(split.is_past()).alias("earlier"), F.bool_or(split.is_held_out()).alias("later")
     )
-    known = with_keys_of(pairs, customers, "customer_id")
-    return lookup(known, products.select("product_id", "category"), "product_id", how="inner")
 
 
 def _shelved_products(products: DataFrame, owned: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def _slots_to_try(owned: DataFrame, shelved: DataFrame, count: int) -> DataFrame
     all_buyers = shelved.where(F.col("shelf") == _WHOLE_SHOP).agg(F.sum("buyers")).first()[0] or 1
     tastes = owned.selectExpr("customer_id", _SHELVES).groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owns"))
     leaning = F.expr(f"if(shelf = '{_WHOLE_SHOP}', 0, owns / greatest(shelf_buyers, 1))")
-    stretches = lookup(tastes, shelves, "shelf", how="inner").select(
+    stretches = lookup(tastes, materialize(shelves), "shelf", how="inner").select(
         "customer_id",
         (leaning + PRIOR_PURCHASES / all_buyers).alias("weight"),
         "first_slot",
@@ -76,7 +80,8 @@ def recommend(owned: DataFrame, products: DataFrame, count: int = 10) -> DataFra
     ``owned`` is a stored table with one row per customer and product, and the product's category.
     """
     shelved = _shelved_products(products, owned)
-    candidates = lookup(_slots_to_try(owned, shelved, count), shelved.drop("shelf"), "slot", how="inner").selectExpr(
+    slots = _slots_to_try(owned, shelved, count)
+    candidates = lookup(slots, shelved.drop("shelf"), "slot", how="inner", skew=Skew(slots, "customer_id")).selectExpr(
         "customer_id", "product_id", "weight * buyers AS score", "false AS is_owned"
     )
     fresh = (

@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import checkpoint
+from ordermill.operators.skew import Skew, fits_broadcast
+from ordermill.sources.scratch import materialize
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _skew(stored_edges: DataFrame, other_end: str) -> Skew | None:
+    """The root of a large component is a hot key, which matters once the graph is large."""
+    return None if fits_broadcast(stored_edges) else Skew(stored_edges, other_end)
+
+
+def _large_star(edges: DataFrame, skew: Skew | None) -> DataFrame:
     """Attach the higher neighbours of each node to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, "low").selectExpr("high", "coalesce(lowest, low) AS low")
+    return lookup(edges, lowest, "low", skew=skew).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, skew: Skew | None) -> DataFrame:
     """Attach each node and its lower neighbours to its lowest one."""
-    joined = lookup(edges, _lowest_neighbours(edges), "high")
+    joined = lookup(edges, _lowest_neighbours(edges), "high", skew=skew)
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -40,7 +46,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ``pairs`` has two columns, the ends of an undirected edge.
     """
     ordered = pairs.toDF("one", "other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = checkpoint(ordered.where("high <> low").distinct())
+    edges = materialize(ordered.where("high <> low").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, _skew(edges, "high")), _skew(edges, "low")))
     return edges.toDF("node", "root")

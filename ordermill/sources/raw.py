@@ -10,6 +10,7 @@ from ordermill import schemas
 from ordermill.operators.dedup import ARRIVAL, followed_by
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import with_running_total
+from ordermill.sources.scratch import materialize
 
 RAW_TABLES = ("raw_orders", "raw_customers", "raw_products")
 DELIVERY_TABLES = ("order_feed", "customer_updates", "product_updates")
@@ -78,5 +79,5 @@ def with_arrival_order(scan: DataFrame) -> DataFrame:
         return scan
     located = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
     files = with_running_total(located.groupBy("_file").count(), ["_file"], F.col("count"))
-    numbered = lookup(located, files.selectExpr("_file", "total_before AS _first_row"), "_file")
+    numbered = lookup(located, materialize(files.selectExpr("_file", "total_before AS _first_row")), "_file")
     return numbered.select(F.expr("_first_row + _row").alias(ARRIVAL), *scan.columns)
