@@ -5,6 +5,7 @@ on any other error.
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -152,7 +153,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one named query on a folder of Parquet source tables."""
-    _deliver(all_queries()[args.name](spark, args.sources), args)
+    query = all_queries()[args.name]
+    options = {"work_dir": args.work_dir} if args.work_dir else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no --work-dir")
+    _deliver(query(spark, args.sources, **options), args)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -223,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(_query, output, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     querying.add_argument("name", choices=queries, metavar="name")
     querying.add_argument("--sources", required=True, help="folder of the source tables")
+    querying.add_argument("--work-dir", help="where a job keeps its tables or model from one run to the next")
     return parser
 
 

@@ -36,7 +36,9 @@ def stored_lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 
 
 def _load_all_orders(job: IncrementalJob, sources: Sources, loads: int) -> DataFrame:
-    for delivery in (sources.read("raw_orders"), *split_by_arrival(sources.read("order_feed"), loads)):
+    if not job.log.snapshot().loads:
+        job.apply(sources.read("raw_orders"))
+    for delivery in split_by_arrival(sources.read("order_feed"), loads):
         job.apply(delivery)
     return job.read()
 

@@ -33,7 +33,8 @@ class Lease:
     def __enter__(self) -> "Lease":
         last = max(self._folder.numbers(_TAKEN), default=-1)
         if last >= 0 and not self._is_free(last):
-            raise LockedError(f"{self._folder.path} is held by {self._folder.read_text(f'{_TAKEN}{last}')}")
+            holder = self._folder.read_text(f"{_TAKEN}{last}")
+            raise LockedError(f"{self._folder.path} is held by {holder}; if that was killed, wait {self._seconds} s")
         self._number = last + 1
         try:
             self._folder.create(f"{_TAKEN}{self._number}", self._holder)

@@ -41,6 +41,7 @@ class Snapshot:
         self.folder = folder
         self.specs = specs
         self.loads: dict[str, list[int]] = dict(manifest.get("loads", {}))
+        self.folded_in: dict[str, int] = dict(manifest.get("folded_in", {}))
         self.last_batch: int | None = manifest.get("last_batch")
 
     def _scan(self, name: str, loads: Sequence[int]) -> DataFrame:
@@ -54,6 +55,11 @@ class Snapshot:
         """Whether any load has written to the table."""
         return name in self.loads
 
+    def recent_loads(self, name: str) -> list[int]:
+        """The loads since the table was last folded, or else since its first load, which is usually large."""
+        loads = self.loads[name]
+        return [load for load in loads if load > self.folded_in.get(name, loads[0])]
+
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """A table, which is empty before its first load. ``among`` restricts a keyed table to the keys it holds."""
         spec, loads = self.specs[name], self.loads.get(name, [])
@@ -86,6 +92,16 @@ class Load(Snapshot):
         self.add(name, rows)
         self.loads[name] = [self.number]
 
+    def fold(self, name: str) -> None:
+        """Rewrite a keyed table without its replaced rows, or the recent loads of any other table as one."""
+        if self.specs[name].keys:
+            self.replace(name, self.read(name))
+        else:
+            recent = self.recent_loads(name)
+            self.add(name, self._scan(name, recent))
+            self.loads[name] = [load for load in self.loads[name] if load not in recent]
+        self.folded_in[name] = self.number
+
 
 class LoadLog:
     """A group of tables in one folder, and the record of the loads that changed them."""
@@ -114,13 +130,14 @@ class LoadLog:
         if self._records.exists(f"{_STARTED}{number + 1}") or self._newest_manifest() != basis:
             raise ConcurrentLoadError(f"load {number} of {self.folder.path} overlapped with another one")
         last_batch = load.last_batch if batch_id is None else batch_id
-        self._records.write_json(f"{_MANIFEST}{number}", {"loads": load.loads, "last_batch": last_batch})
+        manifest = {"loads": load.loads, "folded_in": load.folded_in, "last_batch": last_batch}
+        self._records.write_json(f"{_MANIFEST}{number}", manifest)
 
     def compact(self, max_loads: int) -> None:
-        """Fold each keyed table that is spread over more than ``max_loads`` loads into one, without replaced rows."""
-        loads = self.snapshot().loads
-        scattered = [name for name in loads if self.specs[name].keys and len(loads[name]) > max_loads]
+        """Fold the tables that have gained more than ``max_loads`` loads since they were last folded."""
+        stored = self.snapshot()
+        scattered = [name for name in stored.loads if len(stored.recent_loads(name)) > max_loads]
         if scattered:
             with self.new_load() as load:
                 for name in scattered:
-                    load.replace(name, load.read(name))
+                    load.fold(name)

@@ -3,6 +3,7 @@
 import pytest
 
 from ordermill.cli import EXIT_REFUSED, main
+from ordermill.sources.versions import VersionedTable
 from tests.compare import assert_rows
 from tests.shops import order, write_rows
 
@@ -42,6 +43,15 @@ def test_a_refusal_has_its_own_exit_status(messy_shop, tmp_path, caplog):
     assert "stopped at stage ingest" in caplog.text
 
 
+def test_a_job_can_keep_its_tables_between_runs(spark, tidy_shop, tmp_path):
+    folders = ["--sources", tidy_shop, "--work-dir", f"{tmp_path}/products"]
+    for _ in range(2):
+        assert main(["query", "dim_products_upsert", *folders]) == 0
+    assert VersionedTable(spark, tmp_path / "products").versions() == [0, 1, 2]
+    with pytest.raises(SystemExit, match="kpis takes no --work-dir"):
+        main(["query", "kpis", *folders])
+
+
 def test_a_named_query_can_be_written_as_csv(spark, tidy_shop, tmp_path):
     output = ["--output", f"{tmp_path}/statuses", "--output-format", "csv"]
     assert main(["query", "status_distribution", "--sources", tidy_shop, *output]) == 0

@@ -36,6 +36,15 @@ def test_appending_never_rewrites_stored_rows_and_ignores_repeats(spark, messy_s
     assert_matches_definition(fact.read(), "fact_orders_append", messy_shop)
 
 
+def test_folding_small_loads_together_keeps_the_result(spark, messy_shop, tmp_path):
+    fact = IncrementalFact(spark, tmp_path, **queries.stored_lookups(spark, messy_shop))
+    fact.compact_after = 1
+    for delivery in split_by_arrival(Sources(spark, messy_shop).read("order_feed"), 4):
+        fact.apply(delivery)
+    assert fact.log.snapshot().loads == {"seen_orders": [0, 3, 4], "fact_orders": [0, 3, 4]}
+    assert_matches_definition(fact.read(), "stream_fact_orders", messy_shop)
+
+
 def test_a_small_delivery_is_enriched_from_lookups_too_large_to_broadcast(spark, sample_shop, tmp_path):
     lookups = queries.stored_lookups(spark, sample_shop)
     known = lookups["customers"].first()

@@ -157,8 +157,10 @@ def test_later_loads_add_rows_or_replace_their_keys(spark, tmp_path):
     assert_rows(log.snapshot().read("keyed"), newest)
     assert_rows(log.snapshot().read("keyed", among=spark.range(2)), [(1, 12)])
 
-    log.compact(max_loads=2)
-    assert log.snapshot().loads["keyed"] == [3]
+    for _ in range(2):
+        log.compact(max_loads=1)
+    assert log.snapshot().loads == {"appended": [0, 3], "keyed": [3]}
+    assert_rows(log.snapshot().read("appended"), sum(deliveries, []))
     assert_rows(log.snapshot().read("keyed"), newest)
 
 
