@@ -178,6 +178,7 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
 def test_recommendations_beat_the_best_sellers(spark, larger_shop, tmp_path):
     result = rows_of(queries.product_recommendations(spark, larger_shop, work_dir=str(tmp_path)))
     available = {row["product_id"]: row["is_available"] for row in defined_rows("dim_products", larger_shop)}
+    available.pop(None, None)
     bought = {False: defaultdict(set), True: defaultdict(set)}
     for order in known_purchases(larger_shop).itertuples():
         if order.product_id in available:
