@@ -22,7 +22,7 @@ from ordermill.plans.gate import require_fact
 from ordermill.plans.ingest import ingest, read_landed
 from ordermill.plans.model import build_models
 from ordermill.plans.publish import publish_marts
-from ordermill.plans.warehouse import Refusal, Warehouse
+from ordermill.plans.warehouse import Progress, Refusal, Warehouse
 from ordermill.sources.files import Folder
 from ordermill.sources.raw import Sources
 
@@ -75,6 +75,12 @@ def _customer_builder(warehouse: Warehouse, as_of: date | None) -> Callable[[Dat
     return partial(merge_customers, published.read(), as_of=as_of)
 
 
+def _publish(warehouse: Warehouse, strict: bool, on_published: Progress) -> None:
+    # Between a stop and the restart, another run may have replaced the fact that passed the gate.
+    require_fact(warehouse.mart)
+    publish_marts(warehouse.mart, warehouse.published, strict, on_published)
+
+
 def _run_stage(journal: Folder, stage: str, work: Callable[[], object], options: RefreshOptions) -> str:
     if journal.exists(f"{stage}-done"):
         return DONE_EARLIER
@@ -116,9 +122,7 @@ def refresh(
             _customer_builder(warehouse, options.history_as_of),
         ),
         "gate": lambda: require_fact(warehouse.mart),
-        "publish": lambda: publish_marts(
-            warehouse.mart, warehouse.published, options.strict, partial(on_stored, "publish")
-        ),
+        "publish": lambda: _publish(warehouse, options.strict, partial(on_stored, "publish")),
     }
     run = f"run-{quote(run_id or uuid.uuid4().hex, safe='')}"
     journal = warehouse.folder.subfolder(f"_runs/{run}")

@@ -11,6 +11,7 @@ from ordermill.plans.publish import last_release
 from ordermill.plans.refresh import RefreshError, RefreshOptions, refresh
 from ordermill.plans.warehouse import Warehouse
 from ordermill.schemas import MARTS
+from ordermill.session import small_table
 from ordermill.sources.files import Folder
 from ordermill.sources.raw import Sources
 from ordermill.sources.tables import MissingTableError
@@ -79,6 +80,16 @@ def test_an_empty_fact_is_refused_at_once_and_never_published(spark, tmp_path, w
     assert not warehouse.published.folder.exists()
 
 
+def test_a_restart_does_not_publish_a_fact_that_was_emptied_after_its_gate(spark, tidy_shop, warehouse):
+    sources = Sources(spark, tidy_shop)
+    with pytest.raises(RefreshError):
+        refresh(sources, warehouse, "monday", on_stored=outage_after("publish", "fact_orders"))
+    warehouse.mart.write("fact_orders", small_table(spark, [], MARTS["fact_orders"]))
+    with pytest.raises(RefreshError, match="empty_fact"):
+        refresh(sources, warehouse, "monday")
+    assert warehouse.published.table("fact_orders").read().count() == 3
+
+
 def test_a_retried_run_can_carry_the_customer_history_forward(spark, tidy_shop, tmp_path, warehouse):
     refresh(Sources(spark, tidy_shop), warehouse, options=RefreshOptions(history_as_of=date(2024, 1, 1)))
     moved = write_shop(tmp_path / "later", **tidy_tables() | {"raw_customers": [customer(1, "C1", city="Fellgate")]})
