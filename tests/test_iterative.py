@@ -41,6 +41,12 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert_rows(connected_components(small_table(spark, [*pairs, (900, None)], "a int, b int")), expected)
 
 
+def test_hubs_are_joined_up_when_the_graph_is_too_large_to_broadcast(spark, like_a_cluster):
+    pairs = [(hub, leaf) for hub, first in ((5, 100), (999, 399)) for leaf in range(first, first + 300)] + [(5, 1)]
+    expected = [(node, 1) for node in (5, 999, *range(100, 699))]
+    assert_rows(connected_components(small_table(spark, pairs, "a int, b int")), expected)
+
+
 @pytest.mark.parametrize("shop", ["sample_shop", "messy_shop", "empty_shop"])
 def test_identity_groups_match_brute_force(spark, request, shop):
     shop = request.getfixturevalue(shop)

@@ -19,7 +19,7 @@ from ordermill.models import queries as tables
 from ordermill.operators.kmeans import fit_centres
 from ordermill.session import small_table
 from ordermill.sources.files import Folder
-from tests.compare import assert_rows, assert_same_rows, defined_rows, rows_of
+from tests.compare import assert_rows, assert_same_rows, defined_rows, rows_of, settings
 
 HALF_YEAR = (datetime(2022, 1, 1), datetime(2023, 7, 1), datetime(2024, 1, 1))
 
@@ -175,6 +175,12 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     assert_rows(result, expected)
 
 
+def test_recommendations_are_the_same_with_salted_joins(spark, messy_shop):
+    broadcast = queries.product_recommendations(spark, messy_shop)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(queries.product_recommendations(spark, messy_shop), broadcast)
+
+
 def test_recommendations_beat_the_best_sellers(spark, larger_shop, tmp_path):
     result = rows_of(queries.product_recommendations(spark, larger_shop, work_dir=str(tmp_path)))
     available = {row["product_id"]: row["is_available"] for row in defined_rows("dim_products", larger_shop)}
