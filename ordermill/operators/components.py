@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew, fits_broadcast
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, workspace
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ``pairs`` has two columns, the ends of an undirected edge.
     """
     ordered = pairs.toDF("one", "other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = materialize(ordered.where("high <> low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, _skew(edges, "high")), _skew(edges, "low")))
-    return edges.toDF("node", "root")
+    with workspace(pairs.sparkSession) as store:
+        edges = store(ordered.where("high <> low").distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(_large_star(edges, _skew(edges, "high")), _skew(edges, "low")))
+        return materialize(edges.toDF("node", "root"))

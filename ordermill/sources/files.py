@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -91,6 +93,16 @@ class Folder:
         self._system.deleteOnExit(self._at(name))
         return self.path_of(name)
 
+    @contextmanager
+    def borrow_subfolder(self, purpose: str) -> Iterator[str]:
+        """Create a uniquely named subfolder, give its path, and remove it when the block ends."""
+        made = self.make_temporary_subfolder(purpose)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._hadoop_path(made), True)
+            self._system.cancelDeleteOnExit(self._hadoop_path(made))
+
     def modified_at(self, name: str) -> float:
         """When an entry was last written, in seconds since the epoch."""
         return self._system.getFileStatus(self._at(name)).getModificationTime() / 1000

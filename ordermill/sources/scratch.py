@@ -1,23 +1,31 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``, where they outlive any executor."""
 
-import tempfile
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.session import settings
 from ordermill.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a single-machine session may leave it unset."""
+    """The folder for intermediate results. A session that names none gets one inside its SQL warehouse."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="ordermill-")
+        folder = Folder(spark, warehouse).make_temporary_subfolder("_scratch")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,11 +42,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a scratch Parquet table.
+    """Compute ``rows`` now into a scratch Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table can be read by column and tells later joins its true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'intermediate')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(f"{scratch_folder(rows.sparkSession, 'intermediate')}/rows", rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`materialize` for tables that are needed only until the block ends.
+
+    They are removed then, so the block's own result must be materialized. Inside the block, the shuffle files of
+    a query are freed as soon as it ends. A job of many steps thus needs the disk of its largest step, not of all.
+    """
+    numbers = itertools.count()
+    with Folder(spark, shared_folder(spark)).borrow_subfolder("steps") as folder, settings(spark, _FREE_SHUFFLE_FILES):
+        yield lambda rows: _stored_at(f"{folder}/{next(numbers)}", rows)

@@ -1,13 +1,12 @@
 """Comparing results with SQL and with expected rows, and looking at plans."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ordermill.definitions import sql_definition
 from ordermill.schemas import SOURCES
@@ -82,18 +81,3 @@ def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -3,19 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.session import build_session
+from ordermill.session import build_session, settings
+from ordermill.sources.scratch import CHECKPOINT_SETTING
 from tests import shops
-from tests.compare import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -27,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample shop at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

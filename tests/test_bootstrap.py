@@ -7,9 +7,10 @@ from ordermill.plans.bootstrap import ShopSize, bootstrap
 from ordermill.plans.ingest import validate_sources
 from ordermill.plans.queries import bootstrap_raw_tables
 from ordermill.schemas import SOURCES
+from ordermill.session import settings
 from ordermill.sources import synthetic
 from ordermill.sources.raw import RAW_TABLES, Sources
-from tests.compare import assert_rows, assert_same_rows, data_files, rows_of, settings
+from tests.compare import assert_rows, assert_same_rows, data_files, rows_of
 from tests.shops import customer, product, write_rows
 
 

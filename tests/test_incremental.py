@@ -11,9 +11,10 @@ from ordermill.incremental.job import split_by_arrival
 from ordermill.incremental.monthly_revenue import IncrementalMonthlyRevenue
 from ordermill.models.queries import stg_customers
 from ordermill.operators.history import END_OF_TIME
+from ordermill.session import settings
 from ordermill.sources.raw import Sources
 from ordermill.sources.versions import VersionedTable
-from tests.compare import assert_matches_definition, assert_rows, assert_same_rows, data_files, rows_of, settings
+from tests.compare import assert_matches_definition, assert_rows, assert_same_rows, data_files, rows_of
 from tests.shops import customer, order, product, source
 
 

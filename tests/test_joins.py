@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.dedup import extra_copies, first_copies, followed_by, last_copies, unseen_first_copies
 from ordermill.operators.joins import lookup, upsert
 from ordermill.operators.skew import Skew, hot_keys
-from ordermill.session import small_table
-from tests.compare import assert_rows, assert_same_rows, final_plan, rows_of, settings
+from ordermill.session import settings, small_table
+from tests.compare import assert_rows, assert_same_rows, final_plan, rows_of
 
 COPIES = [(5, "a"), (1, "a"), (9, "a"), (2, None), (3, None), (4, "A"), (6, "")]
 

@@ -17,9 +17,9 @@ from ordermill.learning.clusters import ClusterModel
 from ordermill.learning.evaluation import EVALUATION_FILE, Split
 from ordermill.models import queries as tables
 from ordermill.operators.kmeans import fit_centres
-from ordermill.session import small_table
+from ordermill.session import settings, small_table
 from ordermill.sources.files import Folder
-from tests.compare import assert_rows, assert_same_rows, defined_rows, rows_of, settings
+from tests.compare import assert_rows, assert_same_rows, defined_rows, rows_of
 
 HALF_YEAR = (datetime(2022, 1, 1), datetime(2023, 7, 1), datetime(2024, 1, 1))
 

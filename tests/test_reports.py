@@ -6,10 +6,10 @@ from ordermill.plans.model import build_models
 from ordermill.plans.warehouse import Warehouse
 from ordermill.reports import dashboard, products, queries, restatements
 from ordermill.reports.dashboard import Slice
-from ordermill.session import small_table
+from ordermill.session import settings, small_table
 from ordermill.sources.raw import Sources
 from ordermill.sources.tables import Layer
-from tests.compare import assert_rows, assert_same_rows, final_plan, rows_of, settings
+from tests.compare import assert_rows, assert_same_rows, final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
