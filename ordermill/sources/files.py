@@ -22,6 +22,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The path with its scheme, from the root of its file system."""
+        return self._system.makeQualified(self._at()).toString()
+
     def subfolder(self, name: str) -> "Folder":
         return Folder(self.spark, self.path_of(name))
 

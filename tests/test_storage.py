@@ -195,5 +195,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
     chosen = []
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster({}))
+        shared_folder(cluster({"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}))
     assert [shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared"}))] == chosen == ["hdfs:///shared"]
