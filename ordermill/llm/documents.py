@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.dedup import keep_one
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 BLANKS = r"\x20\x09-\x0D"
@@ -24,6 +26,12 @@ def document_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*marked).alias("content"))
 
 
+def distinct_documents(docs: DataFrame, *content: str) -> DataFrame:
+    """One row for each :func:`document_key`, with that as ``key``. A plain join on it needs no further shuffle."""
+    keyed = docs.select(*DOCUMENT_COLUMNS, document_key(*content).alias("key"))
+    return keep_one(keyed, ["key"], ["lang", "source", "n_chars"])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row even if the body uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,9 +1,20 @@
 """Entry points of the form ``query(spark, source_dir)`` that apply each operator to a whole table of a folder."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.llm import recipe, warc
+from ordermill.llm.mixing import select_mixture
+from ordermill.llm.neighbours import nearest_neighbours
 from ordermill.llm.passages import find_repeated_passages
+from ordermill.llm.pieces import tokenize_documents
+from ordermill.llm.quality import judge_quality
 from ordermill.llm.simhash import near_duplicate_groups
+from ordermill.llm.toxicity import fit_tagger, score_documents
+from ordermill.llm.urls import judge_urls, rule_table
+from ordermill.sources.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -11,9 +22,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth embedding by id, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document lies under 200-byte strings that occur twice, where, and a digest of the rest."""
-    return find_repeated_passages(read_table(spark, source_dir, "documents"), min_length=200).selectExpr(
+    return find_repeated_passages(read_table(spark, source_dir, "documents"), recipe.MIN_PASSAGE_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
@@ -25,5 +42,57 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and the lowest id it reaches in steps of at most 3 bits."""
-    groups = near_duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_distance=3)
+    docs = read_table(spark, source_dir, "documents")
+    groups = near_duplicate_groups(docs, recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, make the archives splittable, and describe each record as it is read back by its offset."""
+    folder = scratch_folder(spark, "archives")
+    pages = read_table(spark, source_dir, "pages")
+    streams = warc.write_archives(pages, f"{folder}/streams", captured_at=datetime.now(timezone.utc))
+    warc.normalise_archives(streams, f"{folder}/members")
+    records = warc.read_records(warc.read_index(spark, f"{folder}/members"), with_payload=False)
+    return warc.resolve_revisits(records).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page AS refers_to", "url"
+    )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's counts, whether it breaks a fixed rule, and whether it is usual for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = judge_quality(read_table(spark, source_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "outliers")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the site ``rule`` or else the ``pattern`` that decided it."""
+    rules = rule_table(spark, recipe.SITE_RULES, recipe.URL_PATTERNS)
+    return judge_urls(read_table(spark, source_dir, "pages"), rules).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(kind = 'site', rule, NULL) AS rule",
+        "verdict",
+        "if(kind = 'pattern', rule, NULL) AS pattern",
+    )
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents a training run reads, and in which epochs, to meet the weights of domains and languages."""
+    return select_mixture(read_table(spark, source_dir, "documents"), recipe.training_mixture())
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A fifth of the labels is held out, to measure the tagger on."""
+    docs, held_out = read_table(spark, source_dir, "documents"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    tagger = fit_tagger(docs, read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", "toxic"))
+    scored = score_documents(docs, tagger).withColumn("held_out", held_out)
+    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "toxic_tokens", "spans")
+
+
+def dropout_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids under seeded merge dropout, and whether they decode to its text."""
+    docs = read_table(spark, source_dir, "documents")
+    return tokenize_documents(docs, recipe.training_vocabulary(), recipe.MERGE_DROPOUT, recipe.SEED)

@@ -14,12 +14,12 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import bk_trees
 from ordermill.llm.arrays import flat_lists
-from ordermill.llm.documents import DOCUMENT_COLUMNS, document_key
+from ordermill.llm.documents import distinct_documents, document_key
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup, with_keys_of, without_keys_of
 from ordermill.operators.skew import Skew, fits_broadcast
@@ -155,7 +155,5 @@ def drop_near_duplicates(
     Rows that tie on the id are told apart by their content, so the choice is repeatable.
     """
     _, leaders = _groups(docs, shingle_words, max_distance, tree_size)
-    keyed = docs.select(*DOCUMENT_COLUMNS, document_key("text").alias("leader"))
-    copy = F.row_number().over(Window.partitionBy("leader").orderBy("lang", "source", "n_chars"))
-    single = keyed.withColumn("copy", copy).where("copy = 1")
-    return single.join(leaders.select("leader").distinct(), "leader", "left_semi").select(*DOCUMENT_COLUMNS)
+    kept = leaders.select(F.col("leader").alias("key")).distinct()
+    return distinct_documents(docs, "text").join(kept, "key", "left_semi").drop("key")
