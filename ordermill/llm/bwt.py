@@ -106,7 +106,7 @@ class Shards:
         return string_ending_at.take(target), length
 
     def repeated_windows(self, width: int, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the substrings of ``width`` bytes start that occur twice or more, if string i counts ``copies[i]`` times.
+        """Where the substrings of ``width`` bytes start that occur twice, if string i counts ``copies[i]`` times.
 
         These are the intervals of the merged order that share ``width`` symbols. Returns for each run of such starts
         its string, its first start and its last start.

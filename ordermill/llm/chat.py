@@ -83,7 +83,8 @@ def format_conversations(
 
     written = F.sum(F.octet_length("piece")).over(Window.partitionBy("conv_id", "branch").orderBy("turn"))
     end = (written - len(template.turn_end.encode())).cast("int")
-    span = F.when(F.col("role").isin(*loss_roles), F.struct((end - F.col("text_bytes")).alias("start"), end.alias("end")))
+    edges = F.struct((end - F.col("text_bytes")).alias("start"), end.alias("end"))
+    span = F.when(F.col("role").isin(*loss_roles), edges)
     in_order = F.expr("sort_array(collect_list((turn, message_id, piece, span))) AS turns")
     gathered = turns.withColumn("span", span).groupBy("conv_id", "branch", "score").agg(in_order)
     return gathered.selectExpr(

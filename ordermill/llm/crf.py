@@ -97,13 +97,18 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 
 
 def fit(
-    tokens: np.ndarray, features: np.ndarray, tags: np.ndarray, opens: np.ndarray, penalty: float, steps: int = 60
+    tokens: np.ndarray, features: np.ndarray, tags: np.ndarray, opens: np.ndarray, penalty: float, steps: int = 40
 ) -> Weights:
-    """The weights under which ``tags`` are likeliest, with an L2 ``penalty``. Token ``tokens[i]`` has ``features[i]``."""
+    """The weights under which ``tags`` are likeliest. Token ``tokens[i]`` has the feature ``features[i]``.
+
+    A feature's L2 ``penalty`` is divided by the number of marked tokens that have it. A stem then takes the weight
+    before the single words that share it do, and so carries it over to unseen words.
+    """
     count = features.max(initial=-1) + 1
     marked_pairs = (tags[1:] & tags[:-1] & ~opens[1:]).sum()
     # The bias is drawn towards the share of marked tokens, and all other weights towards zero.
     prior = np.append(np.zeros(count), [np.log((tags.sum() + 1) / ((~tags).sum() + 1000)), 0])
+    penalties = penalty / np.maximum(np.append(np.bincount(features, tags[tokens], count), [tags.sum()] * 2), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         emissions = point[-2] + np.bincount(tokens, point[features], len(tags))
@@ -111,8 +116,25 @@ def fit(
         chain = Chain(emissions, point[-1], opens)
         errors, drift = chain.marginals() - tags, point - prior
         loss = chain.log_partition() - emissions[tags].sum() - point[-1] * marked_pairs
-        gradient = np.append(np.bincount(features, errors[tokens], count), [errors.sum(), chain.expected_pairs() - marked_pairs])
-        return loss + penalty * drift @ drift / 2, gradient + penalty * drift
+        of_features = np.bincount(features, errors[tokens], count)
+        gradient = np.append(of_features, [errors.sum(), chain.expected_pairs() - marked_pairs])
+        return loss + penalties * drift @ drift / 2, gradient + penalties * drift
 
     best = _minimise(objective, prior, steps)
     return Weights(best[:-2], float(best[-2]), float(best[-1]))
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log-odds."""
+    return 1 / (1 + _odds(-log_odds))
+
+
+def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, penalty: float, steps: int = 100) -> np.ndarray:
+    """The weights of a logistic regression, which is a field without neighbours."""
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = inputs @ point
+        loss = np.logaddexp(0, log_odds).sum() - log_odds[outcomes].sum()
+        return loss + penalty * point @ point / 2, (logistic(log_odds) - outcomes) @ inputs + penalty * point
+
+    return _minimise(objective, np.zeros(inputs.shape[1]), steps)

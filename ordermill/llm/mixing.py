@@ -75,7 +75,7 @@ def _share_among_siblings(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
-    """The path, ``tokens`` and ``budget`` of each leaf that gets any. ``leaves`` is a stored table of paths and tokens."""
+    """The path, ``tokens`` and ``budget`` of each leaf that gets any, from a stored table of paths and ``tokens``."""
     path, tiers = mixture.path, []
     nodes = leaves.withColumn("capacity", F.floor(F.col("tokens") * mixture.max_epochs))
     for depth, level in reversed(list(enumerate(mixture.levels, 1))):
@@ -88,7 +88,8 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     funded = _share_among_siblings(tiers[0].withColumn("to_share", F.lit(total or 0)), [])
     for depth, nodes in enumerate(tiers[1:], 1):
         parents = funded.select(*path[:depth], F.col("budget").alias("to_share"))
-        funded = _share_among_siblings(lookup(nodes, parents, *path[:depth], how="inner", match_null=True), path[:depth])
+        children = lookup(nodes, parents, *path[:depth], how="inner", match_null=True)
+        funded = _share_among_siblings(children, path[:depth])
     return funded.where("budget > 0").select(*path, "tokens", "budget")
 
 
@@ -110,7 +111,8 @@ def _tokens_in_last_epoch(funded: DataFrame, seed: int, slice_tokens: int) -> Da
 def _picks(docs: DataFrame, mixture: Mixture, slice_tokens: int) -> DataFrame:
     tokens = F.size(words(F.col("text"))) if mixture.tokens is None else mixture.tokens
     leaf = F.struct(*(level.value.alias(level.name) for level in mixture.levels))
-    counted = docs.select(document_key(*_CONTENT).alias("key"), leaf.alias("leaf"), tokens.cast("bigint").alias("n_tokens"))
+    key = document_key(*_CONTENT)
+    counted = docs.select(key.alias("key"), leaf.alias("leaf"), tokens.cast("bigint").alias("n_tokens"))
     with workspace(docs.sparkSession) as store:
         counted = store(counted.distinct()).where("n_tokens > 0")
         leaves = store(counted.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")).select("leaf.*", "tokens"))
@@ -125,7 +127,7 @@ def _picks(docs: DataFrame, mixture: Mixture, slice_tokens: int) -> DataFrame:
 
 
 def select_mixture(docs: DataFrame, mixture: Mixture, slice_tokens: int = 50_000) -> DataFrame:
-    """One row per reading of a document: ``doc_id``, its path, ``epoch``, ``n_tokens``, ``tokens_taken``, ``leaf_budget``.
+    """One row per reading: ``doc_id``, its path, ``epoch``, ``n_tokens``, ``tokens_taken`` and ``leaf_budget``.
 
     ``tokens_taken`` adds up to each leaf's budget exactly; it is below ``n_tokens`` only for the leaf's last document.
     A corpus that cannot supply the total gives all it can. A null language or source is a node like any other.

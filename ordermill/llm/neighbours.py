@@ -120,9 +120,11 @@ def nearest_neighbours(
         everywhere = placed.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))"))
         return everywhere.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-    cells = in_cells(vectors, "shard", shards, "block", blocks).cogroup(in_cells(queries, "block", blocks, "shard", shards))
+    probing = in_cells(queries, "block", blocks, "shard", shards)
+    cells = in_cells(vectors, "shard", shards, "block", blocks).cogroup(probing)
     found = cells.applyInArrow(
-        lambda shard, block: _search_shard(coder, radius, k, shard, block), "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+        lambda shard, block: _search_shard(coder, radius, k, shard, block),
+        "query_id BIGINT, vec_id BIGINT, score DOUBLE",
     )
     best = top_rows(found, [F.desc("score"), "vec_id"], k, per=["query_id"])
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")

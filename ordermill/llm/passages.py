@@ -205,7 +205,9 @@ def _covered_spans(repeats: Column, width: int) -> Column:
         opening = F.filter(ordered, lambda stretch, at: apart(F.get(ordered, at - 1), stretch))
         closing = F.filter(ordered, lambda stretch, at: apart(stretch, F.get(ordered, at + 1)))
         return F.zip_with(
-            opening, closing, lambda low, high: F.struct(low["first"].alias("start"), (high["last"] + width).alias("end"))
+            opening["first"],
+            closing["last"],
+            lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")),
         )
 
     return let(F.sort_array(repeats), merged)

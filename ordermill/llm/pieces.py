@@ -94,7 +94,8 @@ def _encode(vocabulary: Vocabulary, merger: Merger, texts: Sequence[str | None],
     opens_run[1:-1] = ~vocabulary.joins.take(classes[:-1] * len(vocabulary.joins) + classes[1:])
     opens_run[offsets] = True
     edges = np.flatnonzero(opens_run)
-    place_keys = np.repeat(keys - (offsets[:-1] << PIECE_BITS), np.diff(offsets)) + (np.arange(offsets[-1]) << PIECE_BITS)
+    sizes = np.diff(offsets)
+    place_keys = np.repeat(keys, sizes) + (ranges(np.zeros_like(sizes), sizes) << PIECE_BITS)
     merger.merge(symbols, place_keys, edges[:-1], np.diff(edges))
 
     # A character without a piece is spelled by its bytes. So is the space mark, which would come back as a space.
@@ -124,7 +125,8 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, dropout: float = 0
         merger = Merger(vocabulary.pairs, vocabulary.entries, dropout)
         for texts, keys in batches:
             parts = text_slices(texts)
-            yield pa.concat_arrays([_encode(vocabulary, merger, texts[at].to_pylist(), keys[at].to_numpy()) for at in parts])
+            encoded = [_encode(vocabulary, merger, texts[rows].to_pylist(), keys[rows].to_numpy()) for rows in parts]
+            yield pa.concat_arrays(encoded)
 
     return F.arrow_udf(encode_batches, "array<int>")(text, F.xxhash64(F.lit(seed), key))
 

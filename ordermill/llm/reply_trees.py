@@ -51,7 +51,8 @@ def _climb(links: DataFrame, store: Store) -> list[DataFrame]:
         below, arrived = tables[-1].where("up IS NOT NULL"), tables[-1].where("up IS NULL")
         above = tables[-1].selectExpr("node AS up", "(up, total, length) AS above")
         joined = lookup(below, above, "up", skew=Skew(below, "node"))
-        longer = joined.selectExpr("node", "above.up", "total + above.total AS total", "length + above.length AS length")
+        sums = ("total + above.total AS total", "length + above.length AS length")
+        longer = joined.selectExpr("node", "above.up", *sums)
         tables.append(store(arrived.unionByName(longer)))
         climbing_before = climbing
     return tables

@@ -3,7 +3,8 @@
 A token is a run of letters, marks and digits, in lower case. Its features are the word and its first four to eight
 characters, so unseen forms of a known stem are caught too. The field learns from labelled tokens: from annotated
 spans where the labels have them, and otherwise from the few words and stems that explain which documents are toxic.
-A document's score is the highest marginal among its tokens, so it does not grow with length alone.
+A document's score weighs the highest marginal of its tokens and the sum of their squares. These weights are learned
+too, and settle whether one doubtful word is enough.
 """
 
 import unicodedata
@@ -27,7 +28,8 @@ _FILTER_BITS = 18
 
 # Each character of the basic plane in lower case, or 0 if it separates tokens, as all higher ones do.
 _FOLDED = np.array(
-    [ord(chr(code).lower()[0]) if unicodedata.category(chr(code))[0] in "LMN" else 0 for code in range(1 << 16)], np.uint16
+    [ord(chr(code).lower()[0]) if unicodedata.category(chr(code))[0] in "LMN" else 0 for code in range(1 << 16)],
+    np.uint16,
 )
 
 
@@ -35,23 +37,26 @@ _FOLDED = np.array(
 class Training:
     """How the field is fitted.
 
-    The sample has at most ``max_docs`` whole documents of each label, drawn by ``seed``, with at most ``max_toxic_chars``
-    and ``max_clean_chars`` characters in all. At least the share ``cue_precision`` of a cue's uses are in toxic documents.
+    The sample has at most ``max_docs`` whole documents of each label, drawn by ``seed``, with at most
+    ``max_toxic_chars`` and ``max_clean_chars`` characters in all. At least the share ``cue_precision`` of a cue's
+    uses are in toxic documents.
     """
 
     max_docs: int = 4000
     max_toxic_chars: int = 3_000_000
     max_clean_chars: int = 5_000_000
     cue_precision: float = 0.9
-    penalty: float = 0.1
+    field_penalty: float = 1.0
+    score_penalty: float = 0.1
     seed: int = 0
 
 
 class Tagger(NamedTuple):
-    """The ascending hashes of the features that toxic tokens had, and the field's weights."""
+    """The ascending hashes of the features that toxic tokens had, the field's weights, and those of the score."""
 
     features: np.ndarray
     weights: crf.Weights
+    score_weights: np.ndarray
 
 
 class _Tokens:
@@ -78,6 +83,22 @@ class _Tokens:
         is_known = known[places] == self.features.take(hits)
         return hits[is_known] % max(len(self.row), 1), places[is_known]
 
+    def marginals(self, known: np.ndarray, weights: crf.Weights) -> np.ndarray:
+        """The probability that each token is toxic."""
+        token, feature = self.having(known)
+        emissions = weights.bias + np.bincount(token, weights.features[feature], len(self.row))
+        return crf.Chain(emissions, weights.coupling, changes(self.row)).marginals()
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the tokens' values for each text."""
+        return np.bincount(self.row, values, len(self.offsets) - 1).astype(float)
+
+    def evidence(self, marginals: np.ndarray) -> np.ndarray:
+        """A row per text with the inputs of its score. Squared, a long text's many faint marginals do not add up."""
+        highest = np.zeros(len(self.offsets) - 1)
+        np.maximum.at(highest, self.row, marginals)
+        return np.column_stack([np.ones(len(highest)), highest, np.log1p(self.totals(marginals**2))])
+
 
 def _precise_cues(tokens: _Tokens, is_toxic: np.ndarray, precision: float) -> np.ndarray:
     """The features, ascending, of whose occurrences at least the share ``precision`` are in toxic documents."""
@@ -127,16 +148,22 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
 
 
 def _fit_sample(sample: pa.Table, training: Training) -> Tagger:
-    tokens = _Tokens(sample["text"].to_pylist(), SubstringHasher())
-    tags = _explaining_tags(tokens, sample["toxic"].to_numpy(), training.cue_precision)
+    tokens, is_toxic = _Tokens(sample["text"].to_pylist(), SubstringHasher()), sample["toxic"].to_numpy()
+    tags = _explaining_tags(tokens, is_toxic, training.cue_precision)
     for row, spans in enumerate(sample["spans"].to_pylist()):
         if spans is not None:
             own = slice(*tokens.offsets[row : row + 2])
             tags[own] = False
             for span in spans:
                 tags[own] |= (tokens.start[own] < span["end"]) & (tokens.end[own] > span["start"])
-    features = np.unique(tokens.features[:, tags])
-    return Tagger(features, crf.fit(*tokens.having(features), tags, changes(tokens.row), training.penalty))
+    # A feature that was seen once would only memorise its token, which its stem should account for instead.
+    features, uses = np.unique(tokens.features[:, tags], return_counts=True)
+    features = features[uses > 1]
+    weights = crf.fit(*tokens.having(features), tags, changes(tokens.row), training.field_penalty)
+    evidence = tokens.evidence(tokens.marginals(features, weights))
+    # An empty text joins the examples as a clean one, so that a sample without any still gives low scores.
+    examples = np.vstack([evidence, np.eye(1, evidence.shape[1])])
+    return Tagger(features, weights, crf.fit_logistic(examples, np.append(is_toxic, False), training.score_penalty))
 
 
 def fit_tagger(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Tagger:
@@ -150,18 +177,15 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, training: Training = Training
 
 
 def _tag(tagger: Tagger, threshold: float, texts: Sequence[str | None], hasher: SubstringHasher) -> pa.Array:
-    tokens, weights = _Tokens(texts, hasher), tagger.weights
-    token, feature = tokens.having(tagger.features)
-    emissions = weights.bias + np.bincount(token, weights.features[feature], len(tokens.row))
-    marginals = crf.Chain(emissions, weights.coupling, changes(tokens.row)).marginals()
-
-    scores = np.zeros(len(texts))
-    np.maximum.at(scores, tokens.row, marginals)
+    tokens = _Tokens(texts, hasher)
+    marginals = tokens.marginals(tagger.features, tagger.weights)
+    log_odds = (tokens.evidence(marginals) * tagger.score_weights).sum(axis=1)
+    scores = np.where(np.diff(tokens.offsets) > 0, crf.logistic(log_odds), 0)
     first, past_last = true_runs(marginals >= threshold, tokens.offsets)
     edges = [tokens.start[first].astype(np.int32), tokens.end[past_last - 1].astype(np.int32)]
-    spans = pa.ListArray.from_arrays(np.searchsorted(first, tokens.offsets), pa.StructArray.from_arrays(edges, ["start", "end"]))
-    expected = np.bincount(tokens.row, marginals, len(texts)).astype(float)
-    return pa.StructArray.from_arrays([scores, expected, spans], ["score", "toxic_tokens", "spans"])
+    all_spans = pa.StructArray.from_arrays(edges, ["start", "end"])
+    spans = pa.ListArray.from_arrays(np.searchsorted(first, tokens.offsets), all_spans)
+    return pa.StructArray.from_arrays([scores, tokens.totals(marginals), spans], ["score", "toxic_tokens", "spans"])
 
 
 def toxicity(text: Column, tagger: Tagger, threshold: float = 0.5) -> Column:
@@ -174,7 +198,8 @@ def toxicity(text: Column, tagger: Tagger, threshold: float = 0.5) -> Column:
     def tag_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = SubstringHasher()
         for texts in batches:
-            yield pa.concat_arrays([_tag(tagger, threshold, texts[at].to_pylist(), hasher) for at in text_slices(texts)])
+            parts = (texts[rows].to_pylist() for rows in text_slices(texts))
+            yield pa.concat_arrays([_tag(tagger, threshold, part, hasher) for part in parts])
 
     return F.arrow_udf(tag_batches, f"score DOUBLE, toxic_tokens DOUBLE, spans {SPANS}")(text)
 

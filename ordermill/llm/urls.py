@@ -71,9 +71,11 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     Rules that are empty, of an unknown kind, or with a verdict other than allow and block are left out.
     """
     columns = ["kind", "rule", "verdict"]
-    usable = rules.select(*columns).where("kind IN ('site', 'pattern') AND rule <> '' AND verdict IN ('allow', 'block')")
+    is_usable = "kind IN ('site', 'pattern') AND rule <> '' AND verdict IN ('allow', 'block')"
+    usable = rules.select(*columns).where(is_usable)
     rule, is_site = F.col("rule"), F.col("kind") == "site"
-    tokens = F.when(is_site, _whole_tokens(rule)).otherwise(_whole_tokens(rule, wildcard="*"))
+    open_ended = F.when(is_site & rule.contains("/"), F.concat(rule, F.lit("*"))).otherwise(rule)
+    tokens = _whole_tokens(open_ended, wildcard="*")
     counted = lookup(usable.withColumn("token", F.explode_outer(tokens)), url_tokens.groupBy("token").count(), "token")
     rarest = F.expr("coalesce(min_by(token, (coalesce(count, 0), token)), '') AS token")
     regex = F.when(is_site, _site_regex(rule)).otherwise(_pattern_regex(rule))
@@ -87,7 +89,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host and path. Repeated rows and null ids stay, other columns are ignored, and equal URLs are judged only once.
     """
     host, path, query = url_parts(F.col("url"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), F.concat(host, path, query).alias("target"))
+    target = F.concat(host, path, query)
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), target.alias("target"))
     with workspace(pages.sparkSession) as store:
         targets = store(parsed.select("target").distinct().withColumn("tokens", _whole_tokens(F.col("target"))))
         url_tokens = targets.select("target", F.explode(F.array_append("tokens", "")).alias("token"))

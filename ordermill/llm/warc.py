@@ -78,7 +78,9 @@ def _page_record(page: dict, date: str) -> bytes:
     return warc_files.record_bytes(fields, http_head.encode() + (b"" if page["refers_to"] else page["payload"]))
 
 
-def _write_streams(folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_streams(
+    folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for rows in text_slices(batch["payload"]) for page in batch[rows].to_pylist())
     records = (_page_record(page, date) for page in pages)
     for number, first in enumerate(records):
@@ -115,7 +117,8 @@ def write_archives(
     with workspace(pages.sparkSession) as store:
         digests = store(rows.select("digest", "size", "page_id", "record_id"))
         payloads = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-        firsts = payloads.agg(F.expr("min((page_id IS NULL, page_id, record_id)).record_id AS first"), F.count("*").alias("n"))
+        first = F.expr("min((page_id IS NULL, page_id, record_id)).record_id AS first")
+        firsts = payloads.agg(first, F.count("*").alias("n"))
         shared = store(firsts.where("n > 1").drop("n"))
         marked = lookup(rows, shared, "digest", skew=Skew(digests, "record_id"))
         marked = marked.withColumn("refers_to", F.expr("nullif(first, record_id)")).drop("first")
@@ -146,11 +149,12 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
     """
     spark = archives.sparkSession
     paths = archives.select("path").dropna().distinct().repartition(shuffle_partitions(spark))
-    return materialize(paths.mapInArrow(partial(_normalise, _claim(spark, folder), level), from_arrow_schema(_NORMALISED)))
+    rewrite = partial(_normalise, _claim(spark, folder), level)
+    return materialize(paths.mapInArrow(rewrite, from_arrow_schema(_NORMALISED)))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecars of a folder: each record's ``archive``, ``offset``, ``length``, ``record_id``, ``record_type``, ``url``."""
+    """A folder's sidecars: ``archive``, ``offset``, ``length``, ``record_id``, ``record_type`` and ``url``."""
     entries = spark.read.schema(_INDEX).json(folder, pathGlobFilter=f"*{warc_files.INDEX_SUFFIX}", mode="FAILFAST")
     return entries.withColumn("archive", F.concat(F.lit(f"{Folder(spark, folder).full_path()}/"), "archive"))
 
@@ -175,8 +179,10 @@ def read_records(index: DataFrame, with_payload: bool = True, split_bytes: int =
     SHA-256 ``payload_digest`` and ``payload`` that the record itself holds. The payload is null unless asked for.
     """
     split = F.expr(f"offset DIV {split_bytes:d}")
-    entries = index.select("archive", "offset", "length").repartition(shuffle_partitions(index.sparkSession), "archive", split)
-    records = entries.sortWithinPartitions("archive", "offset").mapInArrow(partial(_fetch, with_payload), from_arrow_schema(_RECORDS))
+    tasks = shuffle_partitions(index.sparkSession)
+    entries = index.select("archive", "offset", "length").repartition(tasks, "archive", split)
+    in_order = entries.sortWithinPartitions("archive", "offset")
+    records = in_order.mapInArrow(partial(_fetch, with_payload), from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
@@ -190,5 +196,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = responses.agg(F.expr("min((page_id, payload_bytes, payload_digest)) AS original"))
     resolved = lookup(records, originals, "refers_to", skew=Skew(records, "record_id"))
     is_revisit = F.col("record_type") == "revisit"
-    measures = {name: F.when(is_revisit, F.col(f"original.{name}")).otherwise(F.col(name)) for name in ("payload_bytes", "payload_digest")}
+    measures = {
+        name: F.when(is_revisit, F.col(f"original.{name}")).otherwise(F.col(name))
+        for name in ("payload_bytes", "payload_digest")
+    }
     return resolved.withColumns({**measures, "refers_to_page": F.col("original.page_id")}).drop("original")
