@@ -22,6 +22,12 @@ def keep_one(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     return rows.withColumn("_copy", F.row_number().over(window)).where("_copy = 1").drop("_copy")
 
 
+def newest_per_key(rows: DataFrame, keys: Sequence[str], edition: str) -> DataFrame:
+    """All rows that a key has in the highest ``edition`` that has any."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(edition))
+    return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+
 def followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Two tables as one, in which every row of ``earlier`` arrived before every row of ``later``.
 

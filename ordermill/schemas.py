@@ -75,6 +75,17 @@ SOURCES = {
     "city_regions": schema_of(city=STRING, region=STRING),
 }
 
+STAGED_ORDERS = schema_of(
+    **{field.name: field.dataType for field in SOURCES["raw_orders"]} | {"order_date": TIMESTAMP},
+    order_year=INT,
+    order_month=INT,
+    order_quarter=INT,
+    order_dow=STRING,
+    is_weekend=BOOLEAN,
+    revenue=DOUBLE,
+    profit=DOUBLE,
+)
+
 CUSTOMER_RECORD = schema_of(
     customer_id=STRING,
     customer_name=STRING,
@@ -176,3 +187,6 @@ MARTS = {
 
 # Tables that are stored in one folder per value of these columns.
 PARTITION_COLUMNS = {"fact_orders": ("order_year",)}
+
+# Tables in which deliveries look up single keys. Deduplication leaves each of their files sorted by key.
+READ_BY_KEY = {"stg_orders"}

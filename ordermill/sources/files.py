@@ -39,14 +39,19 @@ class Folder:
         """Whether the folder has an entry ``name``; without a name, whether the folder itself exists."""
         return self._system.exists(self._at(name))
 
-    def numbers(self, prefix: str) -> list[int]:
-        """The numbers ``n`` of the entries named ``<prefix><n>``, ascending."""
+    def names(self) -> list[str]:
+        """The names of the entries, ascending."""
         if not self.exists():
             return []
         # Fetched as one text, "{path,path}", because a call per entry takes seconds for a long history.
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._at()))
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
+        return sorted(f",{listing[1:-1]}".split(f",{self.full_path()}/")[1:])
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers ``n`` of the entries named ``<prefix><n>``, ascending."""
+        found = (re.fullmatch(rf"{re.escape(prefix)}(\d+)", name) for name in self.names())
+        return sorted(int(match[1]) for match in found if match)
 
     def next_number(self, prefix: str) -> int:
         """One more than the highest of :meth:`numbers`; 0 if there is none."""

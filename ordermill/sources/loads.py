@@ -10,11 +10,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import with_keys_of
+from ordermill.operators.dedup import newest_per_key
+from ordermill.operators.pruning import SMALL_PAGES, clustered, fetch_keys
 from ordermill.schemas import INT, schema_of
 from ordermill.session import small_table
 from ordermill.sources.files import Folder
@@ -23,11 +23,15 @@ _STARTED, _MANIFEST = "started-", "manifest-"
 
 
 class TableSpec(NamedTuple):
-    """How a table is kept. With ``keys``, the rows that a load adds for a key replace that key's earlier rows."""
+    """How a table is kept. With ``keys``, the rows that a load adds for a key replace that key's earlier rows.
+
+    A table that is ``sorted_by`` a text column can be read for some of its values without reading the rest.
+    """
 
     schema: StructType
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sorted_by: str | None = None
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -61,14 +65,13 @@ class Snapshot:
         return [load for load in loads if load > self.folded_in.get(name, loads[0])]
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """A table, which is empty before its first load. ``among`` restricts a keyed table to the keys it holds."""
+        """A table, which is empty before its first load. ``among`` restricts a sorted table to the values it holds."""
         spec, loads = self.specs[name], self.loads.get(name, [])
         rows = self._scan(name, loads)
-        if among is not None:
-            rows = with_keys_of(rows, among.select(*spec.keys).distinct(), *spec.keys)
+        if among is not None and loads:
+            rows = fetch_keys(rows, among, spec.sorted_by)
         if spec.keys and len(loads) > 1:
-            newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc("load"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+            rows = newest_per_key(rows, spec.keys, "load")
         return rows.selectExpr(*spec.schema.names)
 
 
@@ -83,7 +86,9 @@ class Load(Snapshot):
         """Add rows to a table, at most once per load, and return them as stored."""
         spec = self.specs[name]
         path = self.folder.path_of(f"{name}/load={self.number}")
-        rows.to(spec.schema).write.parquet(path, partitionBy=list(spec.partition_by))
+        rows = rows.to(spec.schema)
+        writer = clustered(rows, spec.sorted_by).write.options(**SMALL_PAGES) if spec.sorted_by else rows.write
+        writer.parquet(path, partitionBy=list(spec.partition_by))
         self.loads[name] = [*self.loads.get(name, []), self.number]
         return self._scan(name, [self.number]).to(spec.schema)
 
@@ -141,3 +146,13 @@ class LoadLog:
             with self.new_load() as load:
                 for name in scattered:
                     load.fold(name)
+
+    def replaced_folders(self) -> list[str]:
+        """The full paths of the folders, older than the newest manifest, that it does not name."""
+        live, newest = self.snapshot().loads, self._records.next_number(_MANIFEST) - 1
+        return [
+            f"{self.folder.full_path()}/{name}/load={load}"
+            for name in live
+            for load in self.folder.subfolder(name).numbers("load=")
+            if load < newest and load not in live[name]
+        ]

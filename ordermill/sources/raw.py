@@ -3,7 +3,7 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -14,6 +14,7 @@ from ordermill.sources.scratch import materialize
 
 RAW_TABLES = ("raw_orders", "raw_customers", "raw_products")
 DELIVERY_TABLES = ("order_feed", "customer_updates", "product_updates")
+BUSINESS_KEYS = {"raw_orders": "order_id", "raw_customers": "customer_id", "raw_products": "product_id"}
 
 
 class ShopTables(NamedTuple):
@@ -43,8 +44,27 @@ class Sources:
         return self._paths.get(table, f"{self.folder}/{table}.{self.file_format}")
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema. A column that the files lack reads as null."""
-        return self.spark.read.load(self.path_of(table), self.file_format, schemas.SOURCES[table])
+        """A table with its declared schema.
+
+        A column that the files lack reads as null, except ``ingest_seq``, which then follows the order of the files.
+        """
+        scan = self.spark.read.load(self.path_of(table), self.file_format, schemas.SOURCES[table])
+        if ARRIVAL not in schemas.SOURCES[table].names or self._stores_arrival(table, scan):
+            return scan
+        return with_arrival_order(scan.drop(ARRIVAL))
+
+    def _stores_arrival(self, table: str, scan: DataFrame) -> bool:
+        files = scan._jdf.inputFiles()
+        if not len(files):
+            return True
+        if self.file_format != "parquet":
+            return ARRIVAL in self.read_as_stored(table).columns
+        # Reading one footer here spares every query the Spark job that would infer the schema.
+        jvm = self.spark._jvm
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")(files[0])
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), path)
+        return footer.getFileMetaData().getSchema().containsField(ARRIVAL)
 
     def read_as_stored(self, table: str) -> DataFrame:
         """A table with the columns that its files really have, which is what validation must see."""
@@ -66,17 +86,30 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return Sources(spark, folder).read(table)
 
 
-def with_declared_types(stored: DataFrame, table: str) -> DataFrame:
-    """Cast columns to their declared types. Absent columns stay absent, and extra ones are kept."""
+def _retyped_columns(stored: DataFrame, table: str) -> dict[str, Column]:
     declared = {field.name: field.dataType for field in schemas.SOURCES[table]}
     other = [field.name for field in stored.schema if declared.get(field.name, field.dataType) != field.dataType]
-    return stored.withColumns({name: F.col(name).cast(declared[name]) for name in other})
+    return {name: F.col(name).try_cast(declared[name]) for name in other}
+
+
+def with_declared_types(stored: DataFrame, table: str) -> DataFrame:
+    """Cast columns to their declared types, or to null. Absent columns stay absent, and extra ones are kept."""
+    return stored.withColumns(_retyped_columns(stored, table))
+
+
+def unreadable_values(stored: DataFrame, table: str) -> dict[str, int]:
+    """How many values :func:`with_declared_types` would lose, for the columns that would lose any."""
+    retyped = _retyped_columns(stored, table)
+    lost = [F.count_if(F.isnotnull(name) & cast.isNull()).alias(name) for name, cast in retyped.items()]
+    return {name: count for name, count in stored.agg(*lost).first().asDict().items() if count} if lost else {}
 
 
 def with_arrival_order(scan: DataFrame) -> DataFrame:
     """Give a Parquet scan that has no ``ingest_seq`` one, from the order of its file names and rows."""
     if ARRIVAL in scan.columns:
         return scan
+    if "row_index" not in scan.select("_metadata.*").columns:
+        raise ValueError(f"only Parquet sources may come without {ARRIVAL}")
     located = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
     files = with_running_total(located.groupBy("_file").count(), ["_file"], F.col("count"))
     numbered = lookup(located, materialize(files.selectExpr("_file", "total_before AS _first_row")), "_file")

@@ -2,17 +2,24 @@
 
 A table is an ordinary folder of data files. A description with its schema is written last. It marks
 the table as complete, and keeps the column order and types of empty and partitioned tables.
+
+A description may also name other folders that hold the table's rows, which spares copying them: ``folders``
+with rows, and ``changes`` whose rows replace those with the same ``key``. Both are relative to ``base``, and
+that to the table's own folder.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.schemas import PARTITION_COLUMNS
+from ordermill.operators.dedup import newest_per_key
+from ordermill.operators.joins import upsert
+from ordermill.operators.pruning import SMALL_PAGES
+from ordermill.schemas import PARTITION_COLUMNS, READ_BY_KEY
 from ordermill.session import small_table
 from ordermill.sources.files import Folder
 
@@ -46,16 +53,34 @@ def write_table(
     file_format: str = "parquet",
     replace: bool = False,
     check: Callable[[DataFrame], None] | None = None,
+    composition: Callable[[], Mapping] = dict,
+    **options: str,
 ) -> None:
     """Store ``rows`` at ``path``, which must be free unless ``replace`` is set.
 
     ``check`` sees the stored rows before the description is written, and may raise to prevent that.
+    ``composition`` then says which other folders belong to the table.
     """
     mode = "overwrite" if replace else "errorifexists"
-    rows.write.save(path, file_format, mode, list(partition_by), partitionOverwriteMode="static")
+    rows.write.save(path, file_format, mode, list(partition_by), partitionOverwriteMode="static", **options)
     if check is not None:
         check(rows.sparkSession.read.load(path, file_format, rows.schema))
-    Folder(rows.sparkSession, path).write_json(DESCRIPTION, {"format": file_format, "schema": rows.schema.jsonValue()})
+    description = {"format": file_format, "schema": rows.schema.jsonValue(), **composition()}
+    Folder(rows.sparkSession, path).write_json(DESCRIPTION, description)
+
+
+def _read_composed(folder: Folder, description: Mapping, schema: StructType) -> DataFrame:
+    base = folder.subfolder(description["base"]).full_path()
+
+    def scan(folders: Sequence[str]) -> DataFrame:
+        paths = [f"{base}/{name}" for name in folders]
+        return folder.spark.read.load(paths, description["format"], schema, basePath=base)
+
+    rows = scan(description["folders"]).to(schema.toNullable())
+    if changes := description["changes"]:
+        key = description["key"]
+        rows = upsert(rows, newest_per_key(scan(changes), [key], "version") if changes[1:] else scan(changes), key)
+    return rows
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -66,6 +91,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         description = folder.read_json(DESCRIPTION)
         file_format = description["format"]
         schema = schema or StructType.fromJson(description["schema"])
+        if "base" in description:
+            return _read_composed(folder, description, schema)
     elif not folder.exists():
         raise MissingTableError(f"there is no table at {path}")
     elif not folder.exists(_SPARK_COMMIT_MARKER):
@@ -88,7 +115,8 @@ class Layer:
         return self.folder.exists(checked_name(name))
 
     def write(self, name: str, rows: DataFrame) -> None:
-        write_table(rows, self.path_of(name), PARTITION_COLUMNS.get(name, ()), replace=True)
+        options = SMALL_PAGES if name in READ_BY_KEY else {}
+        write_table(rows, self.path_of(name), PARTITION_COLUMNS.get(name, ()), replace=True, **options)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return read_table(self.spark, self.path_of(name), schema)
@@ -119,15 +147,27 @@ class Layer:
             emptied.write.parquet(f"{self.path_of(name)}/{column}={value:d}", mode="overwrite")
 
     @contextmanager
-    def rewriting(self) -> Iterator[None]:
-        """Wrap writes that belong together. If they stop midway, :meth:`require_complete` fails until a rerun."""
-        self.folder.create(_LAYER_STATE, _REWRITING, overwrite=True)
+    def rewriting(self, part: str | None = None) -> Iterator[None]:
+        """Wrap writes that belong together. If they stop midway, :meth:`require_complete` fails until a rerun.
+
+        Writes that renew only a named ``part`` cannot mend what others left unfinished, so they refuse such a layer.
+        """
+        state = _REWRITING if part is None else f"{_REWRITING} {part}"
+        if part is not None and self._state() != state:
+            self.require_complete()
+        self.folder.create(_LAYER_STATE, state, overwrite=True)
         yield
         self.folder.create(_LAYER_STATE, _COMPLETE, overwrite=True)
 
+    def _state(self) -> str:
+        return self.folder.read_text(_LAYER_STATE) if self.folder.exists(_LAYER_STATE) else _COMPLETE
+
+    def is_complete(self) -> bool:
+        return self._state() == _COMPLETE
+
     def require_complete(self) -> None:
         """Refuse a layer that may hold a mix of old and new tables."""
-        if self.folder.exists(_LAYER_STATE) and self.folder.read_text(_LAYER_STATE) != _COMPLETE:
+        if not self.is_complete():
             raise IncompleteTableError(f"the last rewrite of {self.folder.path} has not finished")
 
 

@@ -2,20 +2,26 @@
 
 Each version is a table of its own in a folder ``version=<n>``, counted from 0. Nothing is ever
 overwritten or deleted, so a reader is never disturbed by a writer. A write that stops midway leaves a
-folder that no reader sees, and its number is not used again.
+folder that no reader sees, and its number is not used again. Since folders never change, a
+version may name older ones instead of copying their rows.
 """
 
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.operators.joins import upsert
 from ordermill.schemas import PARTITION_COLUMNS
 from ordermill.session import run_together
 from ordermill.sources.files import Folder
-from ordermill.sources.tables import DESCRIPTION, MissingTableError, checked_name, read_table, write_table
+from ordermill.sources.tables import DESCRIPTION, Layer, MissingTableError, checked_name, read_table, write_table
 
 _VERSION = "version="
+_MAX_AMENDMENTS = 16
 
 
 class TableStats(NamedTuple):
@@ -65,8 +71,68 @@ class VersionedTable:
         write_table(rows, self.folder.path_of(f"{_VERSION}{version}"), self.partition_by, self.file_format, check=check)
         return version
 
+    def _description(self, version: int | None = None) -> dict:
+        own = f"{_VERSION}{self.resolve(version)}"
+        return {"base": "..", "folders": [own], "changes": []} | self.folder.read_json(f"{own}/{DESCRIPTION}")
+
+    def _next_folder(self) -> str:
+        return f"{_VERSION}{self.folder.next_number(_VERSION)}"
+
+    def publish_as_is(self, source: "VersionedTable") -> int:
+        """Make the newest version of ``source`` a version of this table, without a copy where both can share files."""
+        described, version = source._description(), self.folder.next_number(_VERSION)
+        own = self.folder.subfolder(f"{_VERSION}{version}")
+        here, base = own.full_path(), Folder(self.spark, f"{source.path_of()}/{described['base']}").full_path()
+        if described["format"] != self.file_format or urlsplit(here)[:2] != urlsplit(base)[:2]:
+            return self.publish(source.read())
+        own.write_json(DESCRIPTION, described | {"base": posixpath.relpath(base, here)})
+        return version
+
+    def amend(self, changes: DataFrame, key: str) -> None:
+        """Make a version in which ``changes`` take the place of all rows with their keys; new keys are added.
+
+        Only the changes are written, until readers would have to lay too many over each other.
+        """
+        described, own, earlier = self._description(), self._next_folder(), self.read()
+        if described["base"] != ".." or described.get("key", key) != key or described["changes"][_MAX_AMENDMENTS:]:
+            self.publish(upsert(earlier, changes, key))
+            return
+        described |= {"changes": [*described["changes"], own], "key": key}
+        rows, path = changes.to(earlier.schema.toNullable()), self.folder.path_of(own)
+        write_table(rows, path, self.partition_by, described["format"], composition=lambda: described)
+
+    def replace_partition(self, value: int, rows: DataFrame) -> None:
+        """Make a version with those ``rows`` that belong in one partition, and the files of all other partitions."""
+        (column,), described, own, earlier = self.partition_by, self._description(), self._next_folder(), self.read()
+        chosen = rows.select(*earlier.columns).where(F.col(column) == value)
+        if described["base"] != ".." or described["changes"]:
+            self.publish(earlier.where(~F.col(column).eqNullSafe(value)).unionByName(chosen))
+            return
+
+        def partitions(name: str) -> list[str]:
+            inside = [f"{name}/{entry}" for entry in self.folder.subfolder(name).names() if entry.startswith(column)]
+            return [name] if "/" in name else inside
+
+        def composition() -> dict:
+            others = [part for name in described["folders"] for part in partitions(name)]
+            folders = [part for part in others if not part.endswith(f"/{column}={value:d}")] + partitions(own)
+            return described | {"folders": folders or [own]}
+
+        write_table(chosen, self.folder.path_of(own), self.partition_by, described["format"], composition=composition)
+
+    def all_folders(self) -> list[str]:
+        """The full path of every version's folder, complete or not."""
+        return [f"{self.folder.full_path()}/{_VERSION}{version}" for version in self.folder.numbers(_VERSION)]
+
+    def needed_folders(self, version: int) -> set[str]:
+        """The full paths of the version folders, of this table or another, that reading a version touches."""
+        described, own = self._description(version), Folder(self.spark, self.path_of(version))
+        base = own.subfolder(described["base"]).full_path()
+        named = described["folders"] + described["changes"]
+        return {own.full_path(), *(f"{base}/{name.partition('/')[0]}" for name in named)}
+
     def path_of(self, version: int | None = None) -> str:
-        """The folder with the data files of the given version, or of the newest complete one."""
+        """The folder of the given version, or of the newest complete one."""
         return self.folder.path_of(f"{_VERSION}{self.resolve(version)}")
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -80,6 +146,30 @@ class VersionedTable:
         return TableStats(rows.count(), len(rows.columns), version, len(rows.inputFiles()))
 
 
+class VersionedLayer(Layer):
+    """A layer in which each write is a new version, so that published versions can share its files."""
+
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, super().path_of(name), PARTITION_COLUMNS.get(name, ()))
+
+    def is_versioned(self, name: str) -> bool:
+        """False for a table that is missing, or that another job stored as a plain folder."""
+        return self.table(name).latest_version() is not None
+
+    def path_of(self, name: str) -> str:
+        version = self.table(name).latest_version()
+        return super().path_of(name) + ("" if version is None else f"/{_VERSION}{version}")
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        self.table(name).publish(rows)
+
+    def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
+        if self.is_versioned(name):
+            self.table(name).replace_partition(value, rows)
+        else:
+            super().replace_partition(name, value, rows)
+
+
 class PublishedArea:
     """Versioned tables kept by name in one folder."""
 
@@ -92,6 +182,12 @@ class PublishedArea:
         path = self.folder.path_of(checked_name(name))
         return VersionedTable(self.spark, path, PARTITION_COLUMNS.get(name, ()), self.file_format)
 
+    def publish_from(self, layer: Layer, name: str) -> int:
+        """Make a layer's table a new version here. It is copied only if the layer may overwrite its files later."""
+        if isinstance(layer, VersionedLayer) and layer.is_versioned(name):
+            return self.table(name).publish_as_is(layer.table(name))
+        return self.table(name).publish(layer.read(name))
+
     def stats(self, names: Iterable[str]) -> dict[str, TableStats]:
         """Measure the newest version of each named table that has one."""
         published = [name for name in names if self.table(name).latest_version() is not None]
