@@ -48,6 +48,12 @@ def opening_entries(customers: DataFrame, start: date = HISTORY_START) -> DataFr
     return _customer_records(customers).withColumns({ARRIVAL: F.lit(0).cast("long"), "batch_date": F.lit(start)})
 
 
+def version_entries(history: DataFrame) -> DataFrame:
+    """Each version of a history as a timeline entry on its first day. Any update of that day comes after it."""
+    dated = history.withColumns({ARRIVAL: F.lit(None).cast("long"), "batch_date": F.col("valid_from")})
+    return _customer_records(dated, ARRIVAL, "batch_date")
+
+
 def update_entries(updates: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Raw updates as timeline entries: each customer's last record of every day after ``start``, cleaned."""
     usable = updates.where(F.col("customer_id").isNotNull() & (F.col("batch_date") > start))

@@ -1,6 +1,7 @@
 """The aggregate marts. They count completed orders, and leave out those that lack one of the mart's keys."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +90,26 @@ def product_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_performance(fact: DataFrame) -> DataFrame:
-    """The product totals with the rank by revenue. Ties share their mean position, rounded down."""
-    ranked = with_mean_rank(product_totals(fact), "total_revenue", "product_id", "revenue_rank")
+def with_revenue_rank(totals: DataFrame) -> DataFrame:
+    """Rank product totals by revenue. Ties share their mean position, rounded down."""
+    ranked = with_mean_rank(totals, "total_revenue", "product_id", "revenue_rank")
     return ranked.withColumn("revenue_rank", F.floor("revenue_rank"))
+
+
+def product_performance(fact: DataFrame) -> DataFrame:
+    """The product totals with the rank by revenue."""
+    return with_revenue_rank(product_totals(fact))
+
+
+class Aggregate(NamedTuple):
+    """How a mart follows from the fact, and the columns that name one of its rows."""
+
+    build: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+
+
+AGGREGATES = {
+    "mart_monthly_revenue": Aggregate(monthly_revenue, MONTH_KEYS),
+    "mart_customer_segments": Aggregate(customer_segments, ("customer_id",)),
+    "mart_product_performance": Aggregate(product_performance, ("product_id",)),
+}

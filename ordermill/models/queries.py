@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models import dimensions, fact, marts, staging
-from ordermill.operators.dedup import extra_copies
 from ordermill.operators.skew import Skew
 from ordermill.schemas import MARTS
 from ordermill.sources.raw import read_source
+from ordermill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,10 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first copy of each order, if it is valid, cleaned. Logs how many later copies are removed."""
-    raw = read_source(spark, source_dir, "raw_orders")
-    log.info("stg_orders: %d duplicate rows removed", raw.agg(extra_copies("order_id")).first()[0])
-    return staging.stage_orders(raw)
+    staged, duplicates = staging.stage_and_count_orders(read_source(spark, source_dir, "raw_orders"))
+    stored = materialize(staged)
+    log.info("stg_orders: %d duplicate rows removed", duplicates())
+    return stored
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:

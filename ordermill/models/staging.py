@@ -4,13 +4,15 @@ The ``clean_*`` functions work row by row, so they also serve updates and stream
 functions first keep the copy of each id that arrived first.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import day_name, is_weekend, parse_timestamp
 from ordermill.functions.money import percent, round_money
 from ordermill.functions.text import normal_email, strip_text, title_case
-from ordermill.operators.dedup import first_copies
+from ordermill.operators.dedup import SOURCE_RANK, first_copies
 
 # The statuses an order may have, and the shop's rules of thumb for profit and for an unknown cost.
 ORDER_STATUSES = ("completed", "pending", "cancelled", "refunded")
@@ -86,6 +88,21 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
     return clean_orders(first_copies(raw_orders, "order_id"))
 
 
+def stage_and_count_orders(raw_orders: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The staged orders, and a function that tells how many later copies were removed, once the orders are written.
+
+    The count is taken while they are staged, and from the files' footers, so it costs no pass of its own.
+    """
+    distinct = Observation()
+    first_orders = first_copies(raw_orders, "order_id").drop(SOURCE_RANK)
+
+    def duplicates() -> int:
+        received = raw_orders.count()
+        return received - distinct.get["orders"] if received else 0
+
+    return clean_orders(first_orders.observe(distinct, F.expr("count(*) AS orders"))), duplicates
+
+
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
     """The first copy of each customer, cleaned."""
     return clean_customers(first_copies(raw_customers, "customer_id"))

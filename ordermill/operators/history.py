@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew, spread_hot_keys
+from ordermill.sources.scratch import materialize
 
 END_OF_TIME = date(9999, 12, 31)
 
 _PERIOD_DAYS = 32
+_BUSY_KEYS = 10_000
 
 
 def _validity(valid_from: Column, valid_to: Column | None = None) -> list[Column]:
@@ -87,11 +88,8 @@ def history_from_timeline(entries: DataFrame, key: str, day: str, tracked: Seque
 
 
 def _period(day: str) -> str:
-    return f"floor(unix_date({day}) / {_PERIOD_DAYS})"
-
-
-def _covers_day(version: str) -> str:
-    return f"{version}.valid_from <= _day AND _day < {version}.valid_to"
+    """SQL for a day's period. A busy key's last period begins with its last change, and any other key has just one."""
+    return f"if(_last_change IS NULL, 0, floor(unix_date(least({day}, _last_change)) / {_PERIOD_DAYS}))"
 
 
 def lookup_as_of(
@@ -99,26 +97,24 @@ def lookup_as_of(
 ) -> DataFrame:
     """Add ``valid_from`` and ``attributes`` of the version that was valid on the day of ``moment``.
 
-    Rows without such a version get nulls. Joining on the key alone would compare each row of a hot key
-    with all of its versions. So current versions are looked up by key, and closed ones by key and
-    32-day period, which leaves at most 32 candidates for a row however long the history grows.
+    Rows without such a version get nulls. There is one join. On the key alone it would compare each row
+    with all versions of its key, so the keys with the most versions are joined on 32-day periods as well,
+    which leaves at most 32 candidates for a row however long the history grows.
     """
     wanted = ["valid_from", *attributes]
-    version = F.struct(*wanted, "valid_to").alias("_version")
-    versions = history.select(key, "is_current", "valid_from", "valid_to", version)
+    versions = materialize(history.where("valid_from < valid_to").select(key, *wanted, "valid_to"))
+    changes = versions.groupBy(key).agg(F.expr("count(*) AS count"), F.expr("max(valid_from) AS _last_change"))
+    busiest = changes.where(f"count > {_PERIOD_DAYS}").orderBy(F.desc("count"), key).limit(_BUSY_KEYS)
+    busy = F.broadcast(busiest.drop("count"))
+
     dated, versions, salt = spread_hot_keys(rows.withColumn("_day", F.to_date(moment)), versions, key, skew)
     keys = [key, *salt]
-
-    current = versions.where("is_current").selectExpr(*keys, "_version AS _current")
-    closed = versions.where("NOT is_current AND valid_from < valid_to").selectExpr(
-        *(f"`{name}` AS `_closed_{name}`" for name in keys),
-        "_version AS _closed",
-        f"explode(sequence({_period('valid_from')}, {_period('date_sub(valid_to, 1)')})) AS _period",
-    )
-    same_key = " AND ".join(f"`{name}` = `_closed_{name}`" for name in keys)
-    return (
-        lookup(dated, current, *keys)
-        .join(closed, F.expr(f"{same_key} AND {_period('_day')} = _period AND {_covers_day('_closed')}"), "left")
-        .withColumn("_version", F.expr(f"if({_covers_day('_current')}, _current, _closed)"))
-        .select(*rows.columns, *(f"_version.{name}" for name in wanted))
+    candidates = versions.join(busy, key, "left").select(
+        *(F.col(name).alias(f"_other_{name}") for name in keys),
+        F.struct(*wanted, "valid_to").alias("_version"),
+        F.expr(f"explode(sequence({_period('valid_from')}, {_period('date_sub(valid_to, 1)')})) AS _period"),
     )
+    same_key = " AND ".join(f"`{name}` = `_other_{name}`" for name in keys)
+    covers_day = f"{_period('_day')} = _period AND _version.valid_from <= _day AND _day < _version.valid_to"
+    joined = dated.join(busy, key, "left").join(candidates, F.expr(f"{same_key} AND {covers_day}"), "left")
+    return joined.select(*rows.columns, *(f"_version.{name}" for name in wanted))

@@ -1,4 +1,4 @@
-"""Quality rules, and running any number of them over a table in a single aggregation.
+"""Quality rules, and running any number of them over a table in one shared aggregation.
 
 Findings have one row per rule: ``table_name``, ``rule``, ``column_name``, ``violations``, ``row_count``
 and ``status``. The status is ``passed``, ``failed`` or ``warning``, or ``skipped`` if the table lacks
@@ -20,17 +20,22 @@ from ordermill.session import union_all
 PASSED, FAILED, WARNING, SKIPPED = "passed", "failed", "warning", "skipped"
 WHOLE_TABLE = "*"
 ALL_TABLES = "ALL"
+FINDINGS = "table_name string, rule string, column_name string, violations bigint, row_count bigint, status string"
 
 
 @dataclass(frozen=True)
 class Rule(ABC):
-    """A rule about one column. A new kind of rule needs a ``name`` and :meth:`violations`."""
+    """A rule about one column. A new kind of rule needs a ``name`` and :meth:`violations`.
+
+    A rule that ``shuffles`` its column runs on its own, or every value would take the other rules' counters along.
+    """
 
     column: str
 
     name: ClassVar[str]
     severity: ClassVar[str] = FAILED
     violations_if_absent: ClassVar[int | None] = None
+    shuffles: ClassVar[bool] = False
 
     @abstractmethod
     def violations(self) -> Column:
@@ -73,6 +78,7 @@ class Unique(Rule):
 
     where: str = "true"
     name = "unique"
+    shuffles = True
 
     def violations(self) -> Column:
         return extra_copies(self.column, self.where)
@@ -113,6 +119,11 @@ def nan_as_null(table: DataFrame) -> DataFrame:
 
 def check_table(table: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
     """The findings of ``rules`` on one table. One violation never hides another."""
+    passes = [[rule for rule in rules if not rule.shuffles], *([rule] for rule in rules if rule.shuffles)]
+    return union_all(_check_together(table, table_name, some) for some in passes if some)
+
+
+def _check_together(table: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
     present = {WHOLE_TABLE, *table.columns}
     counts = [rule.violations() if rule.column in present else F.lit(rule.violations_if_absent) for rule in rules]
     measured = nan_as_null(table).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.labels import count_label, millions_label, money_label, percent_label, period_label
 from ordermill.functions.money import join_money, money_mean, money_sum, percent, split_money
 from ordermill.models.fact import IS_CANCELLED, IS_COMPLETED, completed, if_completed
-from ordermill.operators.ordering import top_rows
+from ordermill.operators.ordering import top_rows, with_position
 from ordermill.operators.totals import add_up, with_share
 from ordermill.schemas import MARTS
 from ordermill.session import small_table, union_all
@@ -23,6 +23,9 @@ from ordermill.sources.tables import Layer
 
 FILTER_COLUMNS = ("order_year", "region", "category")
 
+_FILTER_NAMES = ("year", "region", "category")
+_PRODUCT_FIELDS = ("product_id", "category", "brand", "total_orders", "revenue_label", "margin_label")
+
 DASHBOARD_TABLES = (
     "fact_orders",
     "dim_customers",
@@ -232,8 +235,11 @@ def filter_options(fact: DataFrame) -> DataFrame:
         .distinct()
     )
     newest_first = F.expr("if(dimension = 'year', try_cast(value AS INT), NULL)").desc()
-    display_order = Window.partitionBy("dimension").orderBy(newest_first, "value")
-    return choices.withColumn("position", F.row_number().over(display_order))
+    numbered = with_position(choices, ["dimension", newest_first, "value"])
+    one_per_filter = F.broadcast(numbered.groupBy("dimension").agg(F.min("position").alias("first")))
+    return numbered.join(one_per_filter, "dimension").selectExpr(
+        "dimension", "value", "int(position - first + 1) AS position"
+    )
 
 
 def load_tables(mart: Layer) -> dict[str, DataFrame]:
@@ -271,3 +277,39 @@ def page(tables: Mapping[str, DataFrame], selection: Slice = WHOLE_SHOP) -> Data
         "segment_customers": series(segments, "segment", "customers"),
     }
     return union_all(rows.selectExpr(f"'{name}' AS widget", "*") for name, rows in widgets.items())
+
+
+def texts(tables: Mapping[str, DataFrame], selection: Slice = WHOLE_SHOP) -> DataFrame:
+    """What the dashboard shows as text, as rows of ``widget``, ``position``, ``field`` and ``label``.
+
+    These are the choices of the three filters, the headline cards, the top-ten table and the segment cards.
+    ``tables`` are the stored marts by name. There are no rows for an empty fact.
+    """
+    fact = tables["fact_orders"]
+    if fact.isEmpty():
+        return small_table(fact.sparkSession, [], "widget string, position int, field string, label string")
+
+    def widget(name: Column, rows: DataFrame, **labels: Column) -> DataFrame:
+        fields = (label.cast("string").alias(field) for field, label in labels.items())
+        shown = rows.select(name.alias("widget"), F.col("position").cast("int"), *fields)
+        return shown.unpivot(["widget", "position"], None, "field", "label")
+
+    options = filter_options(fact).withColumn("position", F.col("position") + 1)
+    no_filter = small_table(fact.sparkSession, [(name, "All", 1) for name in _FILTER_NAMES], options.schema)
+    cards = kpi_cards(fact, selection).selectExpr("'kpi_cards' AS widget", "1 AS position", "card AS field", "label")
+    products = top_products(tables["mart_product_performance"])
+    segments = with_position(segment_summary(tables["mart_customer_segments"]), ["segment"])
+    return union_all(
+        [
+            widget(F.col("dimension"), no_filter.unionByName(options), choice=F.col("value")),
+            cards,
+            widget(F.lit("top_products"), products, **{name: F.col(name) for name in _PRODUCT_FIELDS}),
+            widget(
+                F.lit("segments"),
+                segments,
+                title=F.concat("segment", F.lit(" Customers")),
+                customers=count_label("customers"),
+                avg_spent=F.concat(F.lit("Avg "), money_label("avg_spent")),
+            ),
+        ]
+    )

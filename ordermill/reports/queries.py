@@ -13,10 +13,11 @@ from ordermill.models import marts
 from ordermill.models import queries as model
 from ordermill.models.dimensions import date_dimension
 from ordermill.operators.dedup import SOURCE_RANK
+from ordermill.operators.joins import with_keys_of
 from ordermill.reports import customers, dashboard, estimates, products, trends
 from ordermill.reports.dashboard import WHOLE_SHOP, Slice
 from ordermill.sources.raw import Sources, read_source
-from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.scratch import materialize, scratch_folder
 from ordermill.sources.tables import Layer
 
 
@@ -100,8 +101,20 @@ def segment_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ordered choices for the year, region and category filters."""
-    return dashboard.filter_options(model.fact_orders(spark, source_dir))
+    """The ordered choices for the year, region and category filters.
+
+    Only the distinct customers and products of the orders are looked up, not the orders themselves.
+    """
+    orders = model.enriched_orders(spark, source_dir).selectExpr("string(order_year)", "customer_id", "product_id")
+    used = materialize(orders.unpivot([], None, "name", "value").dropna().distinct())
+
+    def values_of(name: str) -> DataFrame:
+        return used.where(F.col("name") == name).select(F.col("value").alias(name))
+
+    regions = with_keys_of(model.stg_customers(spark, source_dir), values_of("customer_id"), "customer_id")
+    categories = with_keys_of(model.stg_products(spark, source_dir), values_of("product_id"), "product_id")
+    offered = values_of("order_year").unionByName(regions.select("region"), allowMissingColumns=True)
+    return dashboard.filter_options(offered.unionByName(categories.select("category"), allowMissingColumns=True))
 
 
 def kpis_every_slice(spark: SparkSession, source_dir: str) -> DataFrame:
