@@ -14,7 +14,7 @@ from ordermill.incremental.customer_history import merge_customer_updates, rebui
 from ordermill.incremental.fact import IncrementalFact, backfill_year
 from ordermill.incremental.job import IncrementalJob, split_by_arrival
 from ordermill.incremental.monthly_revenue import IncrementalMonthlyRevenue
-from ordermill.incremental.upserts import upsert_orders, upsert_products
+from ordermill.incremental.upserts import OrderUpserts, upsert_products
 from ordermill.models import queries as model
 from ordermill.models.dimensions import TRACKED_COLUMNS
 from ordermill.models.fact import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
@@ -75,10 +75,15 @@ def dim_products_upsert(spark: SparkSession, source_dir: str, work_dir: str | No
 
 def order_status_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stored staged orders after the feed's new and restated orders, with each order's earlier status."""
-    staged = VersionedTable(spark, work_dir or scratch_folder(spark, "staged-orders"))
-    if staged.latest_version() is None:
-        staged.publish(stage_orders(read_source(spark, source_dir, "raw_orders")))
-    return upsert_orders(staged, read_source(spark, source_dir, "order_feed")).select(
+    staging = Layer(spark, work_dir or scratch_folder(spark, "staged-orders"))
+    if not (staging.exists("stg_orders") and staging.is_complete()):
+        with staging.rewriting():
+            # Ranges of the id serve the deduplication too, and leave the files sorted for later deliveries.
+            raw = read_source(spark, source_dir, "raw_orders").repartitionByRange("order_id")
+            staging.write("stg_orders", stage_orders(raw))
+    orders = OrderUpserts(spark, staging.path_of("deliveries"), staging.read("stg_orders"))
+    orders.apply(read_source(spark, source_dir, "order_feed"))
+    return orders.read().select(
         "order_id", "customer_id", "product_id", "order_date", "amount", "status", "previous_status", "action"
     )
 

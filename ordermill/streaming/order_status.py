@@ -29,6 +29,7 @@ class StatusDistribution(IncrementalJob):
                 order_id=STRING, ingest_seq=BIGINT, status=STRING, amount=DOUBLE, old_status=STRING, old_amount=DOUBLE
             ),
             keys=["order_id"],
+            sorted_by="order_id",
         ),
         "status_totals": TableSpec(_STATUS_TOTALS),
     }

@@ -62,5 +62,5 @@ def stream_order_settlement(spark: SparkSession, source_dir: str, deliveries: in
 def stream_customer_history(spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Maintain the customer history from a stream of customer updates."""
     history = IncrementalCustomerHistory(spark, scratch_folder(spark, "customer-history"))
-    history.start(model.stg_customers(spark, source_dir))
+    history.start(model.dim_customers(spark, source_dir))
     return _replay_source(history, source_dir, deliveries)

@@ -9,7 +9,7 @@ from ordermill.incremental.customer_history import IncrementalCustomerHistory
 from ordermill.incremental.fact import IncrementalFact
 from ordermill.incremental.job import split_by_arrival
 from ordermill.incremental.monthly_revenue import IncrementalMonthlyRevenue
-from ordermill.models.queries import stg_customers
+from ordermill.models.queries import dim_customers
 from ordermill.operators.history import END_OF_TIME
 from ordermill.session import settings
 from ordermill.sources.raw import Sources
@@ -86,13 +86,13 @@ def test_orders_are_repaired_step_by_step_and_known_records_stay(spark, tidy_sho
 def test_an_update_can_undo_another_of_the_same_day_from_an_earlier_load(spark, tidy_shop, tmp_path):
     history = IncrementalCustomerHistory(spark, tmp_path / "history")
     for update in (customer(10, "C1", city="Fellgate"), customer(11, "C1", customer_name="ana berg")):
-        history.start(stg_customers(spark, tidy_shop))
+        history.start(dim_customers(spark, tidy_shop))
         history.apply(source(spark, "customer_updates", [update]))
     versions = history.read().where("customer_id = 'C1'").select("customer_name", "city", "valid_from", "valid_to")
     assert_rows(versions, [("Ana Berg", "Portsea", date(2022, 1, 1), END_OF_TIME)])
 
 
-@pytest.mark.parametrize("merge", [queries.scd2_merge, queries.dim_products_upsert, queries.order_status_upsert])
+@pytest.mark.parametrize("merge", [queries.scd2_merge, queries.dim_products_upsert])
 def test_merging_again_changes_nothing(spark, messy_shop, tmp_path, merge):
     for _ in range(2):
         merge(spark, messy_shop, work_dir=str(tmp_path))
@@ -101,6 +101,13 @@ def test_merging_again_changes_nothing(spark, messy_shop, tmp_path, merge):
     assert_same_rows(table.read(2), table.read(1))
 
 
+def test_upserting_the_feed_again_changes_and_writes_no_order(spark, messy_shop, tmp_path):
+    for _ in range(2):
+        merged = queries.order_status_upsert(spark, messy_shop, work_dir=str(tmp_path))
+        assert_matches_definition(merged, "order_status_upsert", messy_shop)
+    assert_rows(spark.read.parquet(str(tmp_path / "deliveries" / "changes")).select("load").distinct(), [(0,)])
+
+
 def test_a_second_backfill_changes_nothing_and_other_years_keep_their_files(spark, messy_shop, tmp_path):
     queries.fact_year_backfill(spark, messy_shop, work_dir=str(tmp_path))
     before = data_files(tmp_path)
