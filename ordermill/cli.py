@@ -8,27 +8,32 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.incremental.customer_history import IncrementalCustomerHistory
-from ordermill.incremental.fact import IncrementalFact, backfill_year
+from ordermill.incremental.fact import IncrementalFact
 from ordermill.incremental.job import FactJob, IncrementalJob
 from ordermill.incremental.monthly_revenue import IncrementalMonthlyRevenue
+from ordermill.plans.accounting import row_outcomes, stage_with_rejects
 from ordermill.plans.bootstrap import ShopSize, bootstrap
+from ordermill.plans.deliveries import IncrementalRefresh
 from ordermill.plans.gate import require_fact
 from ordermill.plans.ingest import ingest, read_landed
-from ordermill.plans.model import build_models
+from ordermill.plans.model import ModelOptions, build_models, rebuild_year
 from ordermill.plans.publish import publish_marts, read_release
 from ordermill.plans.refresh import FAILED, RefreshError, RefreshOptions, refresh
+from ordermill.plans.retention import expired_folders
 from ordermill.plans.warehouse import Refusal, Warehouse
+from ordermill.quality.mart_audit import audit_mart_layer
 from ordermill.registry import all_queries
 from ordermill.reports import dashboard
 from ordermill.schemas import MARTS
 from ordermill.session import build_session
 from ordermill.sources.export import export_table
-from ordermill.sources.raw import Sources
+from ordermill.sources.raw import DELIVERY_TABLES, ShopTables, Sources
 from ordermill.sources.synthetic import DEFAULT_SEED
 from ordermill.sources.tables import Layer
 from ordermill.streaming.daily_orders import DailyOrders
@@ -55,6 +60,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return Sources(spark, args.sources, args.source_format, dict(args.source_path))
 
 
+def _model_options(args: argparse.Namespace) -> dict:
+    return {option.name: getattr(args, option.name) for option in fields(ModelOptions)}
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.output_format, header="true")
@@ -74,11 +83,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         ingest(_sources(spark, args), warehouse.landed)
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the staging layer straight from the sources, keep the dropped rows, and list each row's outcome."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.lease("stage"):
+        stage_with_rejects(_sources(spark, args), warehouse.staging, warehouse.quarantine)
+        _deliver(row_outcomes(warehouse.staging, warehouse.quarantine), args)
+
+
 def _model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the staging and mart layers from the landed tables."""
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.lease("model"):
-        build_models(read_landed(warehouse.landed), warehouse.staging, warehouse.mart)
+        build_models(read_landed(warehouse.landed), warehouse, ModelOptions(**_model_options(args)))
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,19 +113,36 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, model, gate and publish; with the id of a run that stopped, finish that run."""
     options = RefreshOptions(
-        invent_sources=args.bootstrap,
-        strict=args.strict,
-        history_as_of=args.history_as_of,
-        retry_after=args.retry_after,
+        invent_sources=args.bootstrap, strict=args.strict, retry_after=args.retry_after, **_model_options(args)
     )
     refresh(_sources(spark, args), Warehouse(spark, args.warehouse, args.published_format), args.run_id, options)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild one year of the mart layer's fact from the landed tables."""
+    """Rebuild one year of the mart layer's fact from the landed tables, and the aggregate marts with it."""
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.lease("backfill"):
-        backfill_year(warehouse.mart, args.year, read_landed(warehouse.landed))
+        rebuild_year(read_landed(warehouse.landed), warehouse.mart, args.year)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry one delivery of orders, customers and products into the mart layer, and publish it."""
+    warehouse = Warehouse(spark, args.warehouse, args.published_format)
+    with warehouse.lease("update"):
+        IncrementalRefresh(warehouse).apply(ShopTables(*map(_sources(spark, args).read, DELIVERY_TABLES)), args.strict)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that the aggregate marts agree with the stored fact, and that the calendar has all its days."""
+    _deliver(audit_mart_layer(Warehouse(spark, args.warehouse).mart), args)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no kept release, mart table or stream reads any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.lease("expired"):
+        for folder in expired_folders(warehouse, args.keep):
+            print(folder)
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,8 +162,11 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer every widget of the dashboard from the stored marts."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = read_release(warehouse.published) if args.published else dashboard.load_tables(warehouse.mart)
-    page = dashboard.page(tables, dashboard.Slice(args.year, args.region, args.category))
-    _deliver(page.orderBy("widget", "label"), args)
+    selection = dashboard.Slice(args.year, args.region, args.category)
+    if args.texts:
+        _deliver(dashboard.texts(tables, selection).orderBy("widget", "position", "field"), args)
+    else:
+        _deliver(dashboard.page(tables, selection).orderBy("widget", "label"), args)
 
 
 def _stream_job(warehouse: Warehouse, name: str) -> IncrementalJob:
@@ -140,7 +177,7 @@ def _stream_job(warehouse: Warehouse, name: str) -> IncrementalJob:
         return kind(warehouse.spark, folder, customers.read().where("is_current"), products.read())
     job = kind(warehouse.spark, folder)
     if isinstance(job, IncrementalCustomerHistory):
-        job.start(customers.read().where("is_current"))
+        job.start(customers.read())
     return job
 
 
@@ -168,11 +205,17 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sources, warehouse, publishing, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    sources, warehouse, modelling, publishing, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     sources.add_argument("--sources", required=True, help="folder of the source tables")
     sources.add_argument("--source-format", default="parquet")
     sources.add_argument("--source-path", type=_assignment, action="append", default=[], metavar="TABLE=PATH")
     warehouse.add_argument("--warehouse", required=True, help="folder of all layers")
+    day = {"type": date.fromisoformat, "metavar": "DAY"}
+    history = modelling.add_mutually_exclusive_group()
+    history.add_argument("--history-as-of", **day, help="merge the customers into the published history on this day")
+    history.add_argument("--reset-history", action="store_true", help="start a new customer history")
+    modelling.add_argument("--calendar-start", **day, default=ModelOptions.calendar_start)
+    modelling.add_argument("--calendar-end", **day, default=ModelOptions.calendar_end)
     publishing.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
     publishing.add_argument("--published-format", default="parquet")
     output.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
@@ -194,17 +237,20 @@ def _parser() -> argparse.ArgumentParser:
         bootstrapping.add_argument(f"--{table}", type=int, default=rows)
     bootstrapping.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    refreshing = command(_refresh, sources, warehouse, publishing)
+    refreshing = command(_refresh, sources, warehouse, modelling, publishing)
     refreshing.add_argument("--bootstrap", action="store_true", help="first invent the raw tables that are absent")
     refreshing.add_argument("--run-id", help="for example the scheduled day")
     refreshing.add_argument("--retry-after", type=float, metavar="SECONDS", help="try a failed stage up to twice more")
-    refreshing.add_argument("--history-as-of", type=date.fromisoformat, metavar="DAY", help="keep the customer history")
 
     command(_ingest, sources, warehouse)
-    command(_model, warehouse)
+    command(_stage, sources, warehouse, output)
+    command(_model, warehouse, modelling)
     command(_gate, warehouse)
     command(_publish, warehouse, publishing)
     command(_backfill, warehouse).add_argument("year", type=int)
+    command(_update, sources, warehouse, publishing)
+    command(_audit, warehouse, output)
+    command(_expired, warehouse).add_argument("--keep", type=int, required=True, metavar="RELEASES")
     command(_describe, warehouse)
 
     exporting = command(_export, warehouse)
@@ -216,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     filters.add_argument("--year", type=int)
     filters.add_argument("--region")
     filters.add_argument("--category")
+    filters.add_argument("--texts", action="store_true", help="give the choices, cards and top-ten table instead")
     filters.add_argument("--published", action="store_true", help="read the last publish instead of the mart layer")
 
     streaming = command(_stream, warehouse, output)

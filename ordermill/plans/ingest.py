@@ -11,7 +11,14 @@ from ordermill.quality.rules import FAILED, HasColumn, NonEmpty, NotNull, check_
 from ordermill.quality.suites import SOURCE_RULES
 from ordermill.schemas import SOURCES
 from ordermill.session import run_together
-from ordermill.sources.raw import RAW_TABLES, ShopTables, Sources, with_arrival_order, with_declared_types
+from ordermill.sources.raw import (
+    RAW_TABLES,
+    ShopTables,
+    Sources,
+    unreadable_values,
+    with_arrival_order,
+    with_declared_types,
+)
 from ordermill.sources.tables import AlternatingLayer
 
 log = logging.getLogger(__name__)
@@ -37,7 +44,7 @@ class InvalidSourceError(Refusal):
         self.reports = reports
 
 
-def _report(table_name: str, findings: Sequence[Row]) -> SourceReport:
+def _report(table_name: str, findings: Sequence[Row], unreadable: Mapping[str, int]) -> SourceReport:
     def failed(rule: str) -> list[Row]:
         return [finding for finding in findings if finding.rule == rule and finding.status == FAILED]
 
@@ -45,13 +52,18 @@ def _report(table_name: str, findings: Sequence[Row]) -> SourceReport:
     if absent := failed(HasColumn.name):
         errors.append(f"lacks the columns {', '.join(finding.column_name for finding in absent)}")
     errors += [f"has {finding.violations} rows without {finding.column_name}" for finding in failed(NotNull.name)]
+    errors += [f"has {count} unreadable values in {column}" for column, count in unreadable.items()]
     return SourceReport(table_name, findings[0].row_count, errors)
 
 
 def validate_sources(tables: Mapping[str, DataFrame]) -> list[SourceReport]:
-    """Check each source in one pass, and report every error."""
-    findings = check_tables(tables, SOURCE_RULES).collect()
-    return [_report(name, [finding for finding in findings if finding.table_name == name]) for name in tables]
+    """Check each source as it is stored, and report every error."""
+    typed = {name: with_declared_types(stored, name) for name, stored in tables.items()}
+    findings = check_tables(typed, SOURCE_RULES).collect()
+    return [
+        _report(name, [finding for finding in findings if finding.table_name == name], unreadable_values(stored, name))
+        for name, stored in tables.items()
+    ]
 
 
 def ingest(sources: Sources, landed: AlternatingLayer, tables: Sequence[str] = RAW_TABLES) -> list[SourceReport]:
@@ -61,16 +73,14 @@ def ingest(sources: Sources, landed: AlternatingLayer, tables: Sequence[str] = R
     and :class:`InvalidSourceError` is raised. If a write fails, the earlier tables stay in use as well.
     """
     spark = sources.spark
-    offered = run_together(
-        spark, lambda table: with_declared_types(with_arrival_order(sources.read_as_stored(table)), table), tables
-    )
+    offered = run_together(spark, lambda table: with_arrival_order(sources.read_as_stored(table)), tables)
     reports = validate_sources(offered)
     if any(report.errors for report in reports):
         refusal = InvalidSourceError(reports)
         log.warning("ingest: nothing landed: %s", refusal)
         raise refusal
 
-    landing = dict(zip(LANDED_TABLES, offered.values(), strict=True))
+    landing = dict(zip(LANDED_TABLES, map(with_declared_types, offered.values(), offered), strict=True))
     with landed.rewriting() as fresh:
         run_together(spark, lambda name: fresh.write(name, landing[name]), landing)
     for report in reports:

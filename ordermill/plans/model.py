@@ -2,18 +2,21 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum
-from ordermill.models import marts
-from ordermill.models.dimensions import customer_dimension, date_dimension, product_dimension
+from ordermill.incremental.fact import backfill_year
+from ordermill.models import dimensions
 from ordermill.models.fact import order_fact, order_skew
-from ordermill.models.staging import clean_orders, stage_customers, stage_products
-from ordermill.operators.dedup import SOURCE_RANK, first_copies
-from ordermill.plans.warehouse import Progress, no_progress
+from ordermill.models.marts import AGGREGATES
+from ordermill.models.staging import stage_and_count_orders, stage_customers, stage_products
+from ordermill.plans.warehouse import Progress, Refusal, Warehouse, no_progress
 from ordermill.session import run_together, union_all
 from ordermill.sources.raw import ShopTables
 from ordermill.sources.tables import Layer
@@ -34,6 +37,29 @@ CONTROL_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class ModelOptions:
+    """What a model does about the customer history, and which days its calendar has.
+
+    ``history_as_of`` merges the staged customers into the published history on that day. Without it a new history
+    starts, which is refused if the published one has closed versions, unless ``reset_history`` is set.
+    """
+
+    history_as_of: date | None = None
+    reset_history: bool = False
+    calendar_start: date = dimensions.CALENDAR_START
+    calendar_end: date = dimensions.CALENDAR_END
+
+
+class HistoryLossError(Refusal):
+    """Modelling would have dropped closed versions of the published customer history."""
+
+    outcome = "history_loss"
+
+    def __init__(self):
+        super().__init__("the published customer history has closed versions; give a day to merge on, or reset it")
+
+
 class ModelReport(NamedTuple):
     """The rows stored in each table, and the later copies of orders that were removed."""
 
@@ -54,61 +80,58 @@ def _store_together(
 
 def build_staging(raw: ShopTables, staging: Layer, on_stored: Progress = no_progress) -> ModelReport:
     """Replace the staging layer."""
-    distinct = Observation()
-    first_orders = first_copies(raw.orders, "order_id").drop(SOURCE_RANK)
+    orders, count_duplicates = stage_and_count_orders(raw.orders)
     builders = {
-        "stg_orders": lambda: clean_orders(first_orders.observe(distinct, F.expr("count(*) AS orders"))),
+        "stg_orders": lambda: orders,
         "stg_customers": lambda: stage_customers(raw.customers),
         "stg_products": lambda: stage_products(raw.products),
     }
     with staging.rewriting():
         counts = _store_together(staging, builders, on_stored)
-    received = raw.orders.count()
-    duplicates = received - distinct.get["orders"] if received else 0
+    duplicates = count_duplicates()
     log.info("model: removed %d duplicate orders", duplicates)
     return ModelReport(counts, duplicates)
 
 
-def build_marts(
-    staging: Layer,
-    mart: Layer,
-    on_stored: Progress = no_progress,
-    build_customers: Callable[[DataFrame], DataFrame] = customer_dimension,
-) -> dict[str, int]:
-    """Replace the mart layer from the stored staging tables, and return its row counts.
+def build_aggregates(mart: Layer, on_stored: Progress = no_progress) -> dict[str, int]:
+    """Replace the three aggregate marts from the stored fact, so that its joins run only once."""
+    fact = mart.read("fact_orders")
+    return _store_together(mart, {name: partial(kind.build, fact) for name, kind in AGGREGATES.items()}, on_stored)
 
-    The aggregate marts read the stored fact, so the joins run once. ``build_customers`` turns the staged
-    customers into their dimension; the default starts a new history.
-    """
-    staging.require_complete()
-    staged = ShopTables(*map(staging.read, STAGING_TABLES))
+
+def _customer_builder(warehouse: Warehouse, options: ModelOptions) -> Callable[[DataFrame], DataFrame]:
+    published = warehouse.published.table("dim_customers")
+    if not options.reset_history and published.latest_version() is not None:
+        if options.history_as_of is not None:
+            return partial(dimensions.merge_customers, published.read(), as_of=options.history_as_of)
+        if not published.read().where("NOT is_current").isEmpty():
+            raise HistoryLossError
+    return dimensions.customer_dimension
+
+
+def build_models(
+    raw: ShopTables, warehouse: Warehouse, options: ModelOptions = ModelOptions(), on_stored: Progress = no_progress
+) -> ModelReport:
+    """Replace the staging layer, and then the mart layer from the stored staging tables. A refusal writes nothing."""
+    build_customers = _customer_builder(warehouse, options)
+    report = build_staging(raw, warehouse.staging, on_stored)
+    staged = ShopTables(*map(warehouse.staging.read, STAGING_TABLES))
     star = {
         "fact_orders": lambda: order_fact(*staged, order_skew(staged.orders)),
         "dim_customers": lambda: build_customers(staged.customers),
-        "dim_products": lambda: product_dimension(staged.products),
-        "dim_date": lambda: date_dimension(mart.spark),
+        "dim_products": lambda: dimensions.product_dimension(staged.products),
+        "dim_date": lambda: dimensions.date_dimension(warehouse.spark, options.calendar_start, options.calendar_end),
     }
-    with mart.rewriting():
-        counts = _store_together(mart, star, on_stored)
-        fact = mart.read("fact_orders")
-        aggregates = {
-            "mart_monthly_revenue": lambda: marts.monthly_revenue(fact),
-            "mart_customer_segments": lambda: marts.customer_segments(fact),
-            "mart_product_performance": lambda: marts.product_performance(fact),
-        }
-        return counts | _store_together(mart, aggregates, on_stored)
+    with warehouse.mart.rewriting():
+        counts = _store_together(warehouse.mart, star, on_stored) | build_aggregates(warehouse.mart, on_stored)
+    return report._replace(row_counts=report.row_counts | counts)
 
 
-def build_models(
-    raw: ShopTables,
-    staging: Layer,
-    mart: Layer,
-    on_stored: Progress = no_progress,
-    build_customers: Callable[[DataFrame], DataFrame] = customer_dimension,
-) -> ModelReport:
-    """Replace the staging layer and then the mart layer."""
-    staged = build_staging(raw, staging, on_stored)
-    return staged._replace(row_counts=staged.row_counts | build_marts(staging, mart, on_stored, build_customers))
+def rebuild_year(raw: ShopTables, mart: Layer, year: int) -> None:
+    """Rebuild one year of the fact and then the aggregate marts. The layer cannot be published in between."""
+    with mart.rewriting(f"the year {year}"):
+        backfill_year(mart, year, raw)
+        build_aggregates(mart)
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

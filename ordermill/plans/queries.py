@@ -4,19 +4,24 @@ They work in ``work_dir`` or, without one, in a new scratch folder.
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.functions.money import money_sum
+from ordermill.incremental.job import split_by_arrival
 from ordermill.models import marts
 from ordermill.models import queries as model
+from ordermill.models.dimensions import TRACKED_COLUMNS
+from ordermill.operators.dedup import last_copies
+from ordermill.operators.joins import lookup, upsert
 from ordermill.plans.bootstrap import ShopSize, bootstrap
+from ordermill.plans.deliveries import IncrementalRefresh
 from ordermill.plans.ingest import LANDED_TABLES, InvalidSourceError, SourceReport, ingest
-from ordermill.plans.model import STAGING_TABLES, build_models, control_totals
-from ordermill.plans.publish import FailedChecksError, publish_marts
+from ordermill.plans.model import STAGING_TABLES, ModelOptions, build_models, control_totals
+from ordermill.plans.publish import FailedChecksError, publish_marts, releases
 from ordermill.plans.refresh import FAILED, RefreshError, refresh
 from ordermill.plans.warehouse import Warehouse
 from ordermill.reports import dashboard, restatements
@@ -27,9 +32,11 @@ from ordermill.sources.raw import DELIVERY_TABLES, RAW_TABLES, ShopTables, Sourc
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.tables import AlternatingLayer, Layer
 
-
-class _RehearsedStop(BaseException):
-    """Ends a run the way a killed process would, past every handler for ordinary errors."""
+_MART_ROWS = (
+    "mart_name string, key_value string, order_year int, order_month int, segment string, category string,"
+    " total_orders bigint, revenue double, total_profit double, total_customers bigint, last_order timestamp_ntz,"
+    " clv_bucket string, revenue_rank bigint"
+)
 
 
 def _warehouse(spark: SparkSession, work_dir: str | None) -> Warehouse:
@@ -38,7 +45,7 @@ def _warehouse(spark: SparkSession, work_dir: str | None) -> Warehouse:
 
 def _modelled_warehouse(spark: SparkSession, source_dir: str, work_dir: str | None) -> Warehouse:
     warehouse = _warehouse(spark, work_dir)
-    build_models(Sources(spark, source_dir).raw_tables(), warehouse.staging, warehouse.mart)
+    build_models(Sources(spark, source_dir).raw_tables(), warehouse)
     return warehouse
 
 
@@ -56,7 +63,8 @@ def _try_ingest(
         return refusal.reports, False
 
 
-def _try_refresh(sources: Sources, warehouse: Warehouse, **arguments) -> str:
+def try_refresh(sources: Sources, warehouse: Warehouse, **arguments) -> str:
+    """Run a refresh and return ``published`` or the outcome of its refusal. Other errors are raised."""
     try:
         refresh(sources, warehouse, **arguments)
     except RefreshError as stop:
@@ -144,7 +152,7 @@ def publish_job(spark: SparkSession, source_dir: str, work_dir: str | None = Non
 def full_refresh(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run all stages from the raw sources, and describe the seven published tables or say why there are none."""
     warehouse = _warehouse(spark, work_dir)
-    outcome = _try_refresh(Sources(spark, source_dir), warehouse)
+    outcome = try_refresh(Sources(spark, source_dir), warehouse)
     if outcome == "published":
         published = warehouse.published.stats(MARTS).items()
         rows = [(name, outcome, stats.row_count, stats.column_count, stats.version) for name, stats in published]
@@ -155,26 +163,54 @@ def full_refresh(spark: SparkSession, source_dir: str, work_dir: str | None = No
     )
 
 
-def daily_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rehearse recovery: stop a refresh in modelling and again in publishing, restart it, and measure the result.
+def refresh_with_history(
+    spark: SparkSession, source_dir: str, as_of: date = date(2024, 4, 1), work_dir: str | None = None
+) -> DataFrame:
+    """Model and publish before and after the customer updates, carrying the customer history forward.
 
-    The totals must equal those of an unbroken run. There are no rows if the run refuses its input.
+    Each version of the history comes with the orders that had its city and segment in the two published facts.
     """
-    sources, warehouse = Sources(spark, source_dir), _warehouse(spark, None)
-    stops = {("model", "stg_products"), ("publish", "fact_orders")}
-
-    def stop_once(stage: str, table: str) -> None:
-        if (stage, table) in stops:
-            stops.remove((stage, table))
-            raise _RehearsedStop
+    sources, warehouse = Sources(spark, source_dir), _warehouse(spark, work_dir)
+    raw = sources.raw_tables()
+    newest = last_copies(sources.read("customer_updates").where("customer_id IS NOT NULL"), "customer_id")
+    runs = {"orders_before": raw, "orders_after": raw._replace(customers=upsert(raw.customers, newest, "customer_id"))}
+    if releases(warehouse.published, 1):
+        raise ValueError("the work folder must not have a published history yet; use the refresh to carry one on")
+
+    keys, counts = ("customer_id", *TRACKED_COLUMNS), []
+    for name, tables in runs.items():
+        build_models(tables, warehouse, ModelOptions(history_as_of=as_of))
+        publish_marts(warehouse.mart, warehouse.published)
+        orders = warehouse.published.table("fact_orders").read().where("customer_id IS NOT NULL")
+        counts.append(orders.groupBy(*keys).agg(F.count("*").alias(name)))
+    history = warehouse.published.table("dim_customers").read()
+    for counted in counts:
+        history = lookup(history, counted, *keys, match_null=True)
+    return history.fillna(0, list(runs))
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, loads: int = 2, work_dir: str | None = None) -> DataFrame:
+    """Carry the deliveries of orders, customers and products into the marts, and list the three published marts."""
+    sources, warehouse = Sources(spark, source_dir), _warehouse(spark, work_dir)
+    if not warehouse.folder.exists("deliveries"):
+        build_models(sources.raw_tables(), warehouse)
+    job = IncrementalRefresh(warehouse)
+    cut = run_together(spark, lambda table: split_by_arrival(sources.read(table), loads), DELIVERY_TABLES).values()
+    for number in range(max(map(len, cut))):
+        job.apply(ShopTables(*(parts[min(number, len(parts) - 1)] for parts in cut)))
+
+    def listed(name: str, key: str, revenue: str) -> DataFrame:
+        mart = warehouse.published.table(name).read()
+        shown = mart.selectExpr("*", f"'{name}' AS mart_name", f"{key} AS key_value", f"{revenue} AS revenue")
+        return shown.to(StructType.fromDDL(_MART_ROWS))
 
-    outcome = None
-    while outcome is None:
-        with suppress(_RehearsedStop):
-            outcome = _try_refresh(sources, warehouse, run_id="rehearsal", on_stored=stop_once)
-    if outcome != "published":
-        return small_table(spark, [], "table_name string, row_count bigint, control_total double")
-    return control_totals(run_together(spark, lambda name: warehouse.published.table(name).read(), MARTS))
+    return union_all(
+        [
+            listed("mart_monthly_revenue", "region", "total_revenue"),
+            listed("mart_customer_segments", "customer_id", "total_spent"),
+            listed("mart_product_performance", "product_id", "total_revenue"),
+        ]
+    )
 
 
 def refresh_with_late_rows(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -182,7 +218,7 @@ def refresh_with_late_rows(spark: SparkSession, source_dir: str, work_dir: str |
     warehouse = _warehouse(spark, work_dir)
     versions = []
     for raw in _before_and_after_feed(Sources(spark, source_dir)):
-        build_models(raw, warehouse.staging, warehouse.mart)
+        build_models(raw, warehouse)
         versions.append(publish_marts(warehouse.mart, warehouse.published).versions["mart_monthly_revenue"])
     return restatements.monthly_restatement(*map(warehouse.published.table("mart_monthly_revenue").read, versions))
 
@@ -192,7 +228,7 @@ def publish_strict(spark: SparkSession, source_dir: str, work_dir: str | None =
     warehouse = _warehouse(spark, work_dir)
     rows = []
     for attempt, raw in enumerate(_before_and_after_feed(Sources(spark, source_dir)), start=1):
-        offered = build_models(raw, warehouse.staging, warehouse.mart).row_counts
+        offered = build_models(raw, warehouse).row_counts
         try:
             report = publish_marts(warehouse.mart, warehouse.published, strict=True)
         except FailedChecksError as refusal:
@@ -217,6 +253,16 @@ def dashboard_page(
     return dashboard.page(dashboard.load_tables(_modelled_warehouse(spark, source_dir, work_dir).mart), selection)
 
 
+def dashboard_texts(
+    spark: SparkSession,
+    source_dir: str,
+    selection: dashboard.Slice = dashboard.Slice(2023, "Coast"),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Build the mart layer, and give the dashboard's filter choices, cards and top-ten table from it."""
+    return dashboard.texts(dashboard.load_tables(_modelled_warehouse(spark, source_dir, work_dir).mart), selection)
+
+
 def scan_optional(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the star schema and the monthly mart only, and describe what a dashboard can load from that layer."""
     mart = _warehouse(spark, work_dir).mart

@@ -2,6 +2,7 @@
 
 Stages hand over only through stored tables, and each run notes its progress in the warehouse. Starting
 a run again under the same id, from any process, therefore continues at the stage that stopped.
+A run that refused its input begins again with the sources instead, which may have been mended since.
 """
 
 import logging
@@ -9,18 +10,14 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
-
-from ordermill.models.dimensions import customer_dimension, merge_customers
 from ordermill.plans.bootstrap import bootstrap
 from ordermill.plans.gate import require_fact
 from ordermill.plans.ingest import ingest, read_landed
-from ordermill.plans.model import build_models
+from ordermill.plans.model import ModelOptions, build_models
 from ordermill.plans.publish import publish_marts
 from ordermill.plans.warehouse import Progress, Refusal, Warehouse
 from ordermill.sources.files import Folder
@@ -32,12 +29,11 @@ DONE, DONE_EARLIER, FAILED = "done", "done_earlier", "failed"
 
 
 @dataclass(frozen=True)
-class RefreshOptions:
-    """How a refresh behaves.
+class RefreshOptions(ModelOptions):
+    """How a refresh behaves, beyond the options of its model stage.
 
     ``invent_sources`` first fills in absent raw tables, for a trial installation. ``strict`` publishes only
-    if no check fails. ``history_as_of`` merges the customers into the published customer history on that
-    day, instead of starting a new one.
+    if no check fails.
 
     A stage is started at most ``max_attempts`` times in a run, restarts included. With ``retry_after``, the
     run waits that many seconds after an error and tries again by itself; without it, that is left to
@@ -46,7 +42,6 @@ class RefreshOptions:
 
     invent_sources: bool = False
     strict: bool = False
-    history_as_of: date | None = None
     max_attempts: int = 3
     retry_after: float | None = None
 
@@ -68,13 +63,6 @@ class RefreshError(RuntimeError):
         super().__init__(f"the refresh stopped at stage {self.stage} ({self.outcome}): {cause}")
 
 
-def _customer_builder(warehouse: Warehouse, as_of: date | None) -> Callable[[DataFrame], DataFrame]:
-    published = warehouse.published.table("dim_customers")
-    if as_of is None or published.latest_version() is None:
-        return customer_dimension
-    return partial(merge_customers, published.read(), as_of=as_of)
-
-
 def _publish(warehouse: Warehouse, strict: bool, on_published: Progress) -> None:
     # Between a stop and the restart, another run may have replaced the fact that passed the gate.
     require_fact(warehouse.mart)
@@ -115,11 +103,7 @@ def refresh(
     stages |= {
         "ingest": lambda: ingest(sources, warehouse.landed),
         "model": lambda: build_models(
-            read_landed(warehouse.landed),
-            warehouse.staging,
-            warehouse.mart,
-            partial(on_stored, "model"),
-            _customer_builder(warehouse, options.history_as_of),
+            read_landed(warehouse.landed), warehouse, options, partial(on_stored, "model")
         ),
         "gate": lambda: require_fact(warehouse.mart),
         "publish": lambda: _publish(warehouse, options.strict, partial(on_stored, "publish")),
@@ -134,12 +118,16 @@ def refresh(
         log.info("refresh: stage %s: %s after %.1f s", *results[-1])
 
     with warehouse.lease(run) as lease:
+        refusals = len(journal.numbers("refused-"))
+        progress = journal.subfolder(f"after-refusal-{refusals}") if refusals else journal
         for stage, work in stages.items():
             started = time.monotonic()
             try:
                 lease.require_held()
-                note(stage, _run_stage(journal, stage, work, options), started)
+                note(stage, _run_stage(progress, stage, work, options), started)
             except Exception as error:
+                if isinstance(error, Refusal):
+                    journal.create(f"refused-{refusals + 1}")
                 note(stage, error.outcome if isinstance(error, Refusal) else FAILED, started)
                 raise RefreshError(results, error) from error
     log.info("refresh: %s published all tables", run)

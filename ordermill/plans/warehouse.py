@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from ordermill.plans.lock import Lease
 from ordermill.sources.files import Folder
 from ordermill.sources.tables import AlternatingLayer, Layer
-from ordermill.sources.versions import PublishedArea
+from ordermill.sources.versions import PublishedArea, VersionedLayer
 
 # Called with a table's name as soon as a job has stored the table.
 Progress = Callable[[str], None]
@@ -31,7 +31,8 @@ class Warehouse:
         self.folder = Folder(spark, folder)
         self.landed = AlternatingLayer(spark, self.folder.path_of("landed"))
         self.staging = Layer(spark, self.folder.path_of("staging"))
-        self.mart = Layer(spark, self.folder.path_of("mart"))
+        self.quarantine = Layer(spark, self.folder.path_of("quarantine"))
+        self.mart = VersionedLayer(spark, self.folder.path_of("mart"))
         self.published = PublishedArea(spark, self.folder.path_of("published"), published_format)
 
     def lease(self, holder: str) -> Lease:

@@ -13,12 +13,10 @@ from ordermill.quality.cleaning import staging_changes
 from ordermill.quality.rules import check_tables, nan_as_null, required_column_report, summarize
 from ordermill.quality.suites import MART_RULES, ORDER_RULES, SOURCE_RULES
 from ordermill.session import run_together, union_all
-from ordermill.sources.raw import RAW_TABLES, Sources, read_source
+from ordermill.sources.raw import BUSINESS_KEYS, RAW_TABLES, Sources, read_source
 from ordermill.sources.scratch import materialize, scratch_folder
 from ordermill.sources.tables import Layer
 
-_BUSINESS_KEYS = {"raw_orders": "order_id", "raw_customers": "customer_id", "raw_products": "product_id"}
-
 
 def validate_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the raw tables and the later deliveries have rows and all their required columns, filled."""
@@ -77,7 +75,7 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The business keys that the raw tables repeat, and whether their copies agree."""
     return union_all(
         audits.repeated_keys(read_source(spark, source_dir, table), key).select(F.lit(table).alias("table_name"), "*")
-        for table, key in _BUSINESS_KEYS.items()
+        for table, key in BUSINESS_KEYS.items()
     )
 
 

@@ -56,3 +56,9 @@ MART_RULES = {
     "dim_date": (NonEmpty(), NotNull("date_id"), NotNull("full_date"), Unique("date_id")),
     "mart_monthly_revenue": (NonEmpty(), NotNull("order_year"), NotNull("order_month"), NotNull("total_revenue")),
 }
+
+# The audit of a mart layer holds the two remaining marts to these.
+AUDIT_RULES = {
+    "mart_customer_segments": (NonEmpty(), NotNull("customer_id"), NotNull("total_spent")),
+    "mart_product_performance": (NonEmpty(), NotNull("product_id"), NotNull("total_revenue")),
+}

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordermill.definitions import sql_definition
-from ordermill.schemas import SOURCES
 
 # Figures that are rounded to cents must agree to the last bit.
 ROUNDED_COLUMNS = {"margin", "total_spent", "total_profit", "avg_price", "avg_discount", "profit_margin_pct"}
@@ -17,8 +16,8 @@ ROUNDED_COLUMNS = {"margin", "total_spent", "total_profit", "avg_price", "avg_di
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SOURCES:
-            database.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
+        for path in Path(source_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -2,15 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.cli import main
+from ordermill.models.queries import stg_orders
 from ordermill.plans import queries
 from ordermill.plans.gate import EmptyFactError, inspect_fact, require_fact
 from ordermill.plans.ingest import InvalidSourceError, ingest, read_landed
 from ordermill.plans.model import STAGING_TABLES, build_models, build_staging
 from ordermill.plans.publish import FailedChecksError, last_release, publish_marts, read_release
 from ordermill.plans.warehouse import Warehouse
+from ordermill.quality.queries import order_rejects
 from ordermill.schemas import MARTS
 from ordermill.sources.raw import Sources
 from ordermill.sources.tables import Layer, MissingTableError
@@ -21,7 +25,7 @@ from tests.shops import customer, order, product, source, tidy_tables, write_sho
 
 def modelled(spark, shop, folder) -> Warehouse:
     warehouse = Warehouse(spark, folder)
-    build_models(Sources(spark, shop).raw_tables(), warehouse.staging, warehouse.mart)
+    build_models(Sources(spark, shop).raw_tables(), warehouse)
     return warehouse
 
 
@@ -80,6 +84,39 @@ def test_sources_may_lie_elsewhere_have_other_types_and_lack_an_arrival_order(sp
     )
 
 
+def test_every_row_of_a_source_without_arrival_order_is_accounted_for(spark, tidy_shop, tmp_path):
+    shop, tidy = Sources(spark, tmp_path / "plain"), Sources(spark, tidy_shop)
+    files = {
+        "b": [order(0, "O1"), order(0, "O3", amount=-1.0)],
+        "a": [order(0, "O2"), order(0, "O1", status="pending")],
+    }
+    Path(shop.path_of("raw_orders")).mkdir(parents=True)
+    for name, rows in files.items():
+        plain = source(spark, "raw_orders", rows).drop("ingest_seq")
+        pq.write_table(plain.toArrow(), f"{shop.path_of('raw_orders')}/{name}")
+    for table in ("raw_customers", "raw_products"):
+        tidy.read(table).drop("ingest_seq").write.parquet(shop.path_of(table))
+
+    assert_rows(stg_orders(spark, shop.folder).select("order_id", "status"), [("O1", "pending"), ("O2", "completed")])
+    rejects = order_rejects(spark, shop.folder).select("order_id", "reason")
+    assert_rows(rejects, [("O1", "duplicate"), ("O3", "negative_amount")])
+
+    folders = ["--sources", shop.folder, "--warehouse", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/outcomes"]
+    assert main(["stage", *folders]) == 0
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/outcomes").where("table_name = 'raw_orders'").drop("table_name"),
+        [(1, "O2", 1, "kept"), (2, "O1", 2, "kept"), (3, "O1", 2, "duplicate"), (4, "O3", 4, "negative_amount")],
+    )
+
+
+def test_a_malformed_number_is_refused_with_a_report(spark, tidy_shop, tmp_path):
+    as_text = {"quantity": F.expr("if(order_id = 'O3', 'n/a', string(quantity))"), "amount": F.expr("string(amount)")}
+    Sources(spark, tidy_shop).read("raw_orders").withColumns(as_text).write.parquet(str(tmp_path / "orders"))
+    with pytest.raises(InvalidSourceError) as refusal:
+        ingest(Sources(spark, tidy_shop, paths={"raw_orders": f"{tmp_path}/orders"}), Warehouse(spark, tmp_path).landed)
+    assert [report.errors for report in refusal.value.reports] == [["has 1 unreadable values in quantity"], [], []]
+
+
 def test_a_source_can_be_a_versioned_table(spark, tidy_shop, tmp_path):
     orders = PublishedArea(spark, tmp_path / "archive").table("raw_orders")
     for order_id in ("older", "newer"):

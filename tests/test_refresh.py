@@ -71,7 +71,7 @@ def test_a_stage_is_started_three_times_at_most_even_across_restarts(spark, tmp_
         refresh(sources, warehouse, "monday")
 
 
-def test_an_empty_fact_is_refused_at_once_and_never_published(spark, tmp_path, warehouse):
+def test_an_empty_fact_is_refused_at_once_and_a_mended_source_publishes_under_the_same_id(spark, tmp_path, warehouse):
     shop = write_shop(tmp_path / "sources", **tidy_tables() | {"raw_orders": [order(1, status="shipped")]})
     with pytest.raises(RefreshError) as stop:
         refresh(Sources(spark, shop), warehouse, "monday", RefreshOptions(retry_after=0))
@@ -79,6 +79,10 @@ def test_an_empty_fact_is_refused_at_once_and_never_published(spark, tmp_path, w
     assert warehouse.folder.subfolder("_runs/run-monday").numbers("gate-attempt-") == [1]
     assert not warehouse.published.folder.exists()
 
+    mended = write_shop(tmp_path / "mended", **tidy_tables())
+    assert outcomes(refresh(Sources(spark, mended), warehouse, "monday")) == ["done"] * 4
+    assert warehouse.published.table("fact_orders").read().count() == 3
+
 
 def test_a_restart_does_not_publish_a_fact_that_was_emptied_after_its_gate(spark, tidy_shop, warehouse):
     sources = Sources(spark, tidy_shop)
