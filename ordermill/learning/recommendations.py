@@ -80,7 +80,7 @@ def recommend(owned: DataFrame, products: DataFrame, count: int = 10) -> DataFra
     ``owned`` is a stored table with one row per customer and product, and the product's category.
     """
     shelved = _shelved_products(products, owned)
-    slots = _slots_to_try(owned, shelved, count)
+    slots = materialize(_slots_to_try(owned, shelved, count))
     candidates = lookup(slots, shelved.drop("shelf"), "slot", how="inner", skew=Skew(slots, "customer_id")).selectExpr(
         "customer_id", "product_id", "weight * buyers AS score", "false AS is_owned"
     )

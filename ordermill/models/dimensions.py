@@ -81,7 +81,8 @@ def date_dimension(spark: SparkSession, start: date = CALENDAR_START, end: date
     """One row per day from ``start`` to ``end``. ``week`` is the ISO week, while ``year`` is the calendar year."""
     day = F.col("full_date")
     is_month_end = day == F.last_day(day)
-    days = spark.range(max((end - start).days + 1, 0), numPartitions=1)
+    count = max((end - start).days + 1, 0)
+    days = spark.range(count, numPartitions=count // 10_000 + 1)
     return days.select(F.date_add(date_literal(start), F.col("id").cast("int")).alias("full_date")).select(
         date_key(day).alias("date_id"),
         day,

@@ -4,16 +4,20 @@ Reports that follow the dashboard's filters open on the slice named in their sig
 ``selection`` for any other. With a stored mart layer, call the functions of the sibling modules instead.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import money_sum, round_money
 from ordermill.models import marts
 from ordermill.models import queries as model
 from ordermill.models.dimensions import date_dimension
+from ordermill.models.fact import CUSTOMER_ATTRIBUTES, completed, with_customers
 from ordermill.operators.dedup import SOURCE_RANK
 from ordermill.operators.joins import with_keys_of
+from ordermill.operators.skew import fits_broadcast
 from ordermill.reports import customers, dashboard, estimates, products, trends
 from ordermill.reports.dashboard import WHOLE_SHOP, Slice
 from ordermill.sources.raw import Sources, read_source
@@ -31,6 +35,20 @@ def _orders_for(spark: SparkSession, source_dir: str, selection: Slice, grouped_
     )
 
 
+def _regional_revenue(spark: SparkSession, source_dir: str, selection: Slice, *kept: str) -> DataFrame:
+    """Rows whose ``net_revenue`` adds up like that of the slice's orders, by region and the ``kept`` columns.
+
+    If the customers are too many to broadcast, the orders are summed by customer first, so the join moves less.
+    """
+    staged = model.stg_customers(spark, source_dir)
+    if fits_broadcast(staged.select("customer_id", *CUSTOMER_ATTRIBUTES)):
+        return _orders_for(spark, source_dir, selection, "region")
+    anywhere = replace(selection, region=None)
+    orders = anywhere.of(_orders_for(spark, source_dir, anywhere))
+    keys = [name for name in ("customer_id", "status", "order_year", "category", *kept) if name in orders.columns]
+    return with_customers(orders.groupBy(*keys).agg(money_sum("net_revenue").alias("net_revenue")), staged)
+
+
 def order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The business totals that go with the quality report: orders, revenue, customers and products."""
     return dashboard.order_metrics(model.enriched_orders(spark, source_dir))
@@ -65,7 +83,7 @@ def monthly_trend(spark: SparkSession, source_dir: str, selection: Slice = Slice
 
 def revenue_by_region(spark: SparkSession, source_dir: str, selection: Slice = Slice(2023)) -> DataFrame:
     """A slice's revenue by region, with shares."""
-    return dashboard.revenue_by_region(_orders_for(spark, source_dir, selection, "region"), selection)
+    return dashboard.revenue_by_region(_regional_revenue(spark, source_dir, selection), selection)
 
 
 def revenue_by_payment(spark: SparkSession, source_dir: str, selection: Slice = Slice(region="Highlands")) -> DataFrame:
@@ -145,8 +163,9 @@ def daily_revenue_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def regional_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's month-on-month and year-on-year growth in revenue."""
-    orders = model.enriched_orders(spark, source_dir, customers=True)
-    return trends.regional_growth(marts.revenue_totals(orders, *marts.MONTH_KEYS))
+    revenue = completed(_regional_revenue(spark, source_dir, WHOLE_SHOP, "order_month"), *marts.MONTH_KEYS)
+    total = round_money(money_sum("net_revenue")).alias("total_revenue")
+    return trends.regional_growth(revenue.groupBy(*marts.MONTH_KEYS).agg(total))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.operators.dedup import newest_per_key
+from ordermill.operators.joins import with_keys_of
 from ordermill.operators.pruning import SMALL_PAGES, clustered, fetch_keys
 from ordermill.schemas import INT, schema_of
 from ordermill.session import small_table
@@ -65,11 +66,13 @@ class Snapshot:
         return [load for load in loads if load > self.folded_in.get(name, loads[0])]
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """A table, which is empty before its first load. ``among`` restricts a sorted table to the values it holds."""
+        """A table, which is empty before its first load. ``among`` restricts a sorted or keyed table to its keys."""
         spec, loads = self.specs[name], self.loads.get(name, [])
         rows = self._scan(name, loads)
-        if among is not None and loads:
+        if among is not None and spec.sorted_by and loads:
             rows = fetch_keys(rows, among, spec.sorted_by)
+        elif among is not None and loads:
+            rows = with_keys_of(rows, among.select(*spec.keys).distinct(), *spec.keys)
         if spec.keys and len(loads) > 1:
             rows = newest_per_key(rows, spec.keys, "load")
         return rows.selectExpr(*spec.schema.names)

@@ -33,6 +33,8 @@ def test_query_matches_its_definition(spark, sample_shop, messy_shop, empty_shop
         "customer_rfm",
         "repeat_purchase_flows",
         "kpis_every_slice",
+        "revenue_by_region",
+        "regional_growth",
         "late_dimension_repair",
         "stream_fact_orders",
     ],

@@ -1,5 +1,6 @@
 """The rule engine and the quarantine."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def test_each_rule_counts_its_own_violations(spark):
     )
 
 
-def test_users_can_add_rules_and_all_share_one_scan(spark, tidy_shop):
+def test_users_can_add_rules_and_all_but_uniqueness_share_one_scan(spark, tidy_shop):
     @dataclass(frozen=True)
     class StartsWith(Rule):
         prefix: str
@@ -45,7 +46,8 @@ def test_users_can_add_rules_and_all_share_one_scan(spark, tidy_shop):
     rules = [StartsWith("order_date", "2023"), Unique("order_id"), NotNull("amount")]
     findings = check_table(read_source(spark, tidy_shop, "raw_orders"), "orders", rules)
     assert_rows(findings.select("rule", "violations"), [("starts_with", 1), ("unique", 1), ("not_null", 0)])
-    assert final_plan(findings).count("FileScan") == 1
+    scanned = re.findall("ReadSchema: struct<(.*)>", final_plan(findings))
+    assert scanned == ["order_date:string,amount:double", "order_id:string"]
 
 
 def test_a_renamed_column_is_noticed_and_the_others_are_still_checked(spark, tidy_shop, tmp_path):

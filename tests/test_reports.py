@@ -15,7 +15,7 @@ from tests.compare import assert_rows, assert_same_rows, final_plan, rows_of
 @pytest.fixture(scope="module")
 def tables(spark, messy_shop, tmp_path_factory):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
-    build_models(Sources(spark, messy_shop).raw_tables(), warehouse.staging, warehouse.mart)
+    build_models(Sources(spark, messy_shop).raw_tables(), warehouse)
     return dashboard.load_tables(warehouse.mart)
 
 
