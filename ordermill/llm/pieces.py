@@ -5,7 +5,8 @@ whose state depends on what a process encoded before, so a retried task would gi
 is a hash of the seed, the document, the place and the piece: any partitioning and any retry give the same ids.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,9 +16,11 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ordermill.llm.arrays import code_points, offsets_of, ranges, slices, text_slices
 from ordermill.llm.merges import MERGED_AWAY, NO_PIECE, PIECE_BITS, Merger, merge_entry, pair_key
+from ordermill.schemas import BOOLEAN, INT, schema_of
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PROBE = "  Unsurprisingly, \N{LATIN SMALL LIGATURE FI}ne-grained  tokenizers\tdisagree on 1,234 \U0001f9a9s\n"
@@ -33,6 +36,7 @@ class Vocabulary(NamedTuple):
     joins: np.ndarray
     pairs: np.ndarray
     entries: np.ndarray
+    # The bytes of each piece, and after them those of an id that the model lacks.
     spellings: pa.Array
 
 
@@ -78,7 +82,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         _by_code_point(classes, 0),
         joins,
         *np.array(merges, np.int64).T.copy(),
-        pa.array(spellings, pa.binary()),
+        pa.array([*spellings, _spelling(model, model.unk_id())], pa.binary()),
     )
     encoded = _encode(vocabulary, Merger(vocabulary.pairs, vocabulary.entries, 0), [_PROBE], np.zeros(1, np.int64))
     if len(all_ids) > NO_PIECE or encoded.to_pylist() != [model.encode(_PROBE)]:
@@ -111,55 +115,50 @@ def _encode(vocabulary: Vocabulary, merger: Merger, texts: Sequence[str | None],
     return pa.ListArray.from_arrays(starts[np.searchsorted(places, offsets)], ids, mask=is_null)
 
 
-def encode(text: Column, key: Column, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> Column:
-    """The piece ids of a text, with the share ``dropout`` of the candidate merges skipped.
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    unknown = len(vocabulary.spellings) - 1
+    pieces = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    spelled = pa.ListArray.from_arrays(offsets, vocabulary.spellings.take(pieces), mask=lists.is_null())
+    texts = pc.binary_join(spelled, b"").to_pylist()
+    return pa.array((text and text.decode(errors="replace").removeprefix(" ") for text in texts), pa.string())
 
-    Rows that agree in text, ``key`` and ``seed`` get the same ids; the key may be null. A null text gives null and an
-    empty one no ids. Strings such as ``<s>`` are ordinary text. With no dropout, the ids are those of the SentencePiece
-    library, except that its space mark in a text is kept as bytes. A task's memory grows with its longest text.
+
+def _tokenize(vocabulary: Vocabulary, dropout: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merger = Merger(vocabulary.pairs, vocabulary.entries, dropout)
+    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        texts = docs["text"].to_pylist()
+        ids = _encode(vocabulary, merger, texts, docs["hash_key"].to_numpy())
+        is_same = [text == decoded for text, decoded in zip(texts, _decode(vocabulary, ids).to_pylist())]
+        yield pa.record_batch({"keys": docs["keys"], "token_ids": ids, "round_trip": is_same})
+
+
+def tokenize_documents(
+    docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Encode each ``text``, skipping the share ``dropout`` of the candidate merges.
+
+    One row per row of ``docs``: the ``keys``, ``n_tokens``, ``token_ids``, and ``round_trip``, which says that the ids
+    decode to the text. Rows that agree in text, keys and ``seed`` get the same ids; keys may be null. A null text gives
+    null ids and an empty one none. Strings such as ``<s>`` are ordinary text, and other columns are ignored.
+
+    With no dropout, the ids are those of the SentencePiece library, except that its space mark in a text is kept as
+    bytes. A task's memory grows with its longest text.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
-
-    def encode_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        merger = Merger(vocabulary.pairs, vocabulary.entries, dropout)
-        for texts, keys in batches:
-            parts = text_slices(texts)
-            encoded = [_encode(vocabulary, merger, texts[rows].to_pylist(), keys[rows].to_numpy()) for rows in parts]
-            yield pa.concat_arrays(encoded)
-
-    return F.arrow_udf(encode_batches, "array<int>")(text, F.xxhash64(F.lit(seed), key))
+    keyed = docs.select(F.struct(*keys).alias("keys"), "text").withColumn("hash_key", F.xxhash64(F.lit(seed), "keys"))
+    schema = schema_of(keyed.select("keys").schema, token_ids=ArrayType(INT), round_trip=BOOLEAN)
+    return keyed.mapInArrow(partial(_tokenize, vocabulary, dropout), schema).selectExpr(
+        "keys.*", "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens", "token_ids", "round_trip"
+    )
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of piece ids; null for null. Control pieces are empty. Unknown ids and broken bytes become U+FFFD."""
-    spellings = pa.concat_arrays([vocabulary.spellings, pa.array(["\N{REPLACEMENT CHARACTER}".encode()])])
-    unknown = len(spellings) - 1
-
-    def decode_some(lists: pa.Array, sizes: np.ndarray) -> pa.Array:
-        pieces = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-        spelled = pa.ListArray.from_arrays(offsets_of(sizes), spellings.take(pieces), mask=lists.is_null())
-        texts = pc.binary_join(spelled, b"").to_pylist()
-        return pa.array((text and text.decode(errors="replace").removeprefix(" ") for text in texts), pa.string())
 
     def decode_batch(lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([decode_some(lists[rows], sizes[rows]) for rows in slices(sizes)])
+        return pa.concat_arrays([_decode(vocabulary, lists[rows]) for rows in slices(sizes)])
 
     return F.arrow_udf(decode_batch, "string")(ids.cast("array<int>"))
-
-
-def tokenize_documents(
-    docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, keys: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """One row per row of ``docs``: the ``keys``, ``token_ids`` as :func:`encode` gives them, ``n_tokens``, and
-    ``round_trip``, which says that the ids decode to the text. A null text has 0 tokens. Other columns are ignored.
-    """
-    ids = encode(F.col("text"), F.struct(*keys), vocabulary, dropout, seed)
-    encoded = docs.select(*keys, F.sha2("text", 256).alias("digest"), ids.alias("token_ids"))
-    return encoded.select(
-        *keys,
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        "token_ids",
-        F.sha2(decode(F.col("token_ids"), vocabulary), 256).eqNullSafe(F.col("digest")).alias("round_trip"),
-    )
