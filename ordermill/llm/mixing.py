@@ -93,13 +93,14 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     return funded.where("budget > 0").select(*path, "tokens", "budget")
 
 
-def _tokens_in_last_epoch(funded: DataFrame, seed: int, slice_tokens: int) -> DataFrame:
+def _tokens_in_last_epoch(funded: DataFrame, seed: int) -> DataFrame:
     """Add ``last_tokens``: how many of a document's tokens fall into the part of an epoch that ends its leaf's budget.
 
     The epoch's order is that of a hash. It is cut into slices by the hash's value, so no task sorts a whole leaf.
+    Both the number of slices and their size grow with the square root of the leaf.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole_epochs", "key"), 11)
-    drawn = funded.withColumns({"draw": draw, "slice": F.floor(draw / 2**53 * F.ceil(F.col("tokens") / slice_tokens))})
+    drawn = funded.withColumns({"draw": draw, "slice": F.floor(draw / 2**53 * F.ceil(F.sqrt("tokens") / 8))})
     slices = drawn.groupBy("leaf", "slice").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.partitionBy("leaf").orderBy("slice")) - F.col("size")
     placed = drawn.join(slices.select("leaf", "slice", start.alias("slice_start")), ["leaf", "slice"])
@@ -108,7 +109,7 @@ def _tokens_in_last_epoch(funded: DataFrame, seed: int, slice_tokens: int) -> Da
     return placed.withColumn("last_tokens", F.greatest(F.col("n_tokens") - beyond, F.lit(0)))
 
 
-def _picks(docs: DataFrame, mixture: Mixture, slice_tokens: int) -> DataFrame:
+def _picks(docs: DataFrame, mixture: Mixture) -> DataFrame:
     tokens = F.size(words(F.col("text"))) if mixture.tokens is None else mixture.tokens
     leaf = F.struct(*(level.value.alias(level.name) for level in mixture.levels))
     key = document_key(*_CONTENT)
@@ -119,26 +120,27 @@ def _picks(docs: DataFrame, mixture: Mixture, slice_tokens: int) -> DataFrame:
         budgets = leaf_budgets(leaves, mixture).select(F.struct(*mixture.path).alias("leaf"), "tokens", "budget")
         budgets = store(budgets.withColumn("whole_epochs", F.expr("budget DIV tokens")))
         funded = store(lookup(counted, budgets, "leaf", how="inner", skew=Skew(counted, "key")))
-        read = _tokens_in_last_epoch(funded, mixture.seed, slice_tokens)
+        read = _tokens_in_last_epoch(funded, mixture.seed)
         epochs = read.withColumn("epoch", F.expr("explode(sequence(0, int(whole_epochs)))"))
         taken = epochs.withColumn("tokens_taken", F.expr("if(epoch < whole_epochs, n_tokens, last_tokens)"))
         picks = taken.where("tokens_taken > 0").withColumnRenamed("budget", "leaf_budget")
         return materialize(picks.select("key", "leaf", "epoch", "n_tokens", "tokens_taken", "leaf_budget"))
 
 
-def select_mixture(docs: DataFrame, mixture: Mixture, slice_tokens: int = 50_000) -> DataFrame:
+def select_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per reading: ``doc_id``, its path, ``epoch``, ``n_tokens``, ``tokens_taken`` and ``leaf_budget``.
 
     ``tokens_taken`` adds up to each leaf's budget exactly; it is below ``n_tokens`` only for the leaf's last document.
     A corpus that cannot supply the total gives all it can. A null language or source is a node like any other.
     Documents without tokens are never read. Repeated rows are one document, and other columns are ignored unless the
-    mixture names them. ``slice_tokens`` sizes the pieces that are sorted, and never changes the result.
+    mixture names them. Ties in rounding go to the lower name. A document longer than its leaf's budget is taken in
+    part, and an empty table gives no rows.
     """
-    picks = _picks(docs, mixture, slice_tokens)
+    picks = _picks(docs, mixture)
     return picks.select("key.doc_id", "leaf.*", "epoch", "n_tokens", "tokens_taken", "leaf_budget")
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture, slice_tokens: int = 50_000) -> DataFrame:
+def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The documents of :func:`select_mixture`, each once per reading. The last document of a leaf stays whole."""
-    readings = _picks(docs, mixture, slice_tokens).select("key")
+    readings = _picks(docs, mixture).select("key")
     return distinct_documents(docs, *_CONTENT).join(readings, "key").select(*DOCUMENT_COLUMNS)

@@ -98,7 +98,7 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. ``score`` is the inner product in double
     precision, ties go to the lower id, and a query never finds its own id. Rows take no part if their id is null, or
     their vector is null, empty or zero, or has a null or non-finite component. Of rows that share an id, that with the
-    lowest vector counts. Shorter vectors are padded with zeros.
+    lowest vector counts. Shorter vectors are padded with zeros. If either table is empty, so is the result.
     """
     spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
     (vector_count, longest), (query_count, longest_query) = (

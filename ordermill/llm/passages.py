@@ -240,7 +240,8 @@ def find_repeated_passages(
     characters that a span cuts through.
 
     A null text is empty. A null or repeated id is an id like any other, and repeated rows repeat each other's text.
-    Other columns are ignored. ``home_bytes`` limits the text that one merge takes, and never changes the result.
+    Texts of any length count whole, other columns are ignored, and an empty table stays empty. ``home_bytes`` limits
+    the text that one merge takes, and never changes the result.
     """
     data = F.col("text").cast("binary")
     key = document_key("text").alias("key")

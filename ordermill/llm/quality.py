@@ -151,7 +151,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """One row per row of ``docs``: ``doc_id``, what :func:`measure` gives, the ``outliers`` signals, and ``kept``.
 
     A null or blank text has no words and fails. A null language or source is a group of its own. A value on a
-    fence passes. Repeated rows all count and all get the same verdict. Other columns are ignored.
+    fence passes. Repeated rows all count and all get the same verdict. Texts of any length count whole, other
+    columns are ignored, and an empty table stays empty.
     """
     return _verdicts(docs, rules).select("key.doc_id", "*").drop("key")
 

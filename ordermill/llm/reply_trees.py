@@ -76,7 +76,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     A null or NaN score is 0. A message whose parent is null or missing is a root. Messages on or below a cycle have
     no root and are left out. Of rows that share an id, the first by parent, score, role and text counts. Null is an
-    id like any other, though nothing can reply to it. Other columns are ignored.
+    id like any other, though nothing can reply to it. Other columns are ignored; no messages give no rows.
     """
     nodes = _nodes(messages)
     with workspace(messages.sparkSession) as store:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import bk_trees
-from ordermill.llm.arrays import flat_lists
+from ordermill.llm.arrays import flat_lists, slices
 from ordermill.llm.documents import distinct_documents, document_key
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup, with_keys_of, without_keys_of
@@ -94,7 +94,7 @@ def _unite(leaders: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
 
 def _search_trees(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gives at most one link per fingerprint of a batch, which connects the same groups as all matches would."""
-    for batch in batches:
+    for batch in (whole[rows] for whole in batches for rows in slices(whole["nodes"].value_lengths().to_numpy())):
         (nodes, offsets), (parents, _), (probes, probe_offsets) = map(flat_lists, batch.columns)
         prints, numbers = np.unique(np.concatenate([nodes, probes]), return_inverse=True)
         leaders = np.arange(len(prints))
@@ -139,8 +139,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     lowest id that links lead to. Null and wordless texts have fingerprint 0 and link like any other. A null id
-    names a group only if it has no other. Repeated rows stay; other columns are ignored. ``tree_size`` limits the
-    nodes of a tree, and never changes the result.
+    names a group only if it has no other. Repeated rows stay, texts of any length count whole, other columns are
+    ignored, and an empty table stays empty. ``tree_size`` limits the nodes of a tree, and never changes the result.
     """
     keyed, leaders = _groups(docs, shingle_words, max_distance, tree_size)
     led = lookup(keyed, leaders, "fingerprint", skew=Skew(keyed, "key"))

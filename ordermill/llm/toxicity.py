@@ -131,8 +131,7 @@ def _explaining_tags(tokens: _Tokens, is_toxic: np.ndarray, precision: float) ->
     return tags
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    spans = F.col("spans") if "spans" in labels.columns else F.lit(None)
+def _sample(docs: DataFrame, labels: DataFrame, spans: Column, training: Training) -> pa.Table:
     labelled = labels.select("doc_id", F.expr("int(toxic) <> 0 AS toxic"), spans.cast(SPANS).alias("spans"))
     labelled = labelled.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max((toxic, spans)) AS label"))
     draw = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
@@ -166,14 +165,17 @@ def _fit_sample(sample: pa.Table, training: Training) -> Tagger:
     return Tagger(features, weights, crf.fit_logistic(examples, np.append(is_toxic, False), training.score_penalty))
 
 
-def fit_tagger(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Tagger:
+def fit_tagger(
+    docs: DataFrame, labels: DataFrame, training: Training = Training(), span_column: str | None = None
+) -> Tagger:
     """Fit the field on a bounded sample of the documents that ``labels`` has a ``doc_id`` and ``toxic`` value for.
 
-    ``labels`` may have ``spans`` like those of :func:`toxicity`; where they are not null, they label the tokens.
+    Its ``span_column`` may hold spans like those of :func:`toxicity`; where they are not null, they label the tokens.
     Rows with a null id or label are skipped, and a document with both labels is toxic. Other columns are ignored.
     Without toxic examples, the tagger finds nothing.
     """
-    return _fit_sample(_sample(docs, labels, training), training)
+    spans = F.col(span_column) if span_column else F.lit(None)
+    return _fit_sample(_sample(docs, labels, spans, training), training)
 
 
 def _tag(tagger: Tagger, threshold: float, texts: Sequence[str | None], hasher: SubstringHasher) -> pa.Array:
@@ -205,5 +207,8 @@ def toxicity(text: Column, tagger: Tagger, threshold: float = 0.5) -> Column:
 
 
 def score_documents(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id`` and the fields of :func:`toxicity`, which depend on the text alone."""
+    """One row per row of ``docs``: ``doc_id`` and the fields of :func:`toxicity`, which depend on the text alone.
+
+    So null ids and repeated rows stay, other columns are ignored, and an empty table stays empty.
+    """
     return docs.select("doc_id", toxicity(F.col("text"), tagger, threshold).alias("found")).select("doc_id", "found.*")

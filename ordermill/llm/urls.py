@@ -87,6 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Where no rule fits, kind and rule are null and the verdict is ``default``. A null or schemeless URL has an empty
     host and path. Repeated rows and null ids stay, other columns are ignored, and equal URLs are judged only once.
+    URLs of any length count whole, and an empty table stays empty.
     """
     host, path, query = url_parts(F.col("url"))
     target = F.concat(host, path, query)

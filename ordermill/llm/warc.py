@@ -104,7 +104,8 @@ def write_archives(
 
     Among equal payloads of at least ``min_revisit_bytes``, the lowest page id is the response and the others revisit
     it. A null html is empty; a null url or id leaves its field out, and null ids come last. Repeated rows give
-    repeated records. Other columns are ignored. Returns each file's ``path``, ``records`` and ``bytes``.
+    repeated records. A file ends after ``file_bytes``, but never inside a record. Other columns are ignored, and an
+    empty table gives no files. Returns each file's ``path``, ``records`` and ``bytes``.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.length(payload).alias("size"))

@@ -39,11 +39,11 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, mixture, total, bud
 def test_a_selection_is_a_prefix_of_seeded_epochs(spark, like_a_cluster, mixture):
     docs = documents(spark, [(number, prose(number, 10)) for number in range(100)])
 
-    def picks(total: int, seed: int = 0, **options) -> set[tuple]:
-        selected = select_mixture(docs, replace(mixture, total_tokens=total, seed=seed), **options)
+    def picks(total: int, seed: int = 0) -> set[tuple]:
+        selected = select_mixture(docs, replace(mixture, total_tokens=total, seed=seed))
         return set(rows_of(selected, "doc_id", "epoch", "tokens_taken"))
 
-    few, more, beyond = picks(300), picks(605, slice_tokens=40), picks(1300)
+    few, more, beyond = picks(300), picks(605), picks(1300)
     assert few < more
     assert Counter(taken for _, _, taken in more) == {10: 60, 5: 1}
     assert Counter(epoch for _, epoch, _ in beyond) == {0: 100, 1: 30}

@@ -10,7 +10,7 @@ from ordermill.llm import crf, queries
 from ordermill.llm.toxicity import SPANS, Training, fit_tagger, score_documents
 from ordermill.session import small_table
 from tests.compare import rows_of
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, with_clashing_columns
 
 
 def offending(row, text: str) -> list[str]:
@@ -37,7 +37,7 @@ def test_labelled_spans_teach_that_a_word_offends_only_beside_another(spark):
         spans = [{"start": len(before) + 1, "end": len(before) + 1 + len(phrase)}] * (phrase != "turnip")
         labels.append((number, len(spans), spans))
     annotated = small_table(spark, labels, f"doc_id bigint, toxic int, spans {SPANS}")
-    tagger = fit_tagger(documents(spark, enumerate(texts)), annotated)
+    tagger = fit_tagger(documents(spark, enumerate(texts)), annotated, span_column="spans")
     trials = ["\U0001f600 you Zorbling  TURNIP!", "a fine turnip"]
     scored = sorted(score_documents(documents(spark, enumerate(trials)), tagger).collect())
     assert list(map(offending, scored, trials)) == [["Zorbling  TURNIP"], []]
@@ -51,7 +51,8 @@ def test_document_labels_teach_stems_and_odd_rows_get_defined_scores(spark):
     labels = [(number, int(bool(insult))) for number, insult in enumerate(insults)]
     labels += [(0, 0), (None, 1), (1, None), (999, 1), (200, 1)]
     docs = documents(spark, [*enumerate(texts), (200, None), (4, texts[4])])
-    tagger = fit_tagger(docs, small_table(spark, labels, "doc_id bigint, toxic int"), Training(max_docs=100))
+    labelled = with_clashing_columns(small_table(spark, labels, "doc_id bigint, toxic int"))
+    tagger = fit_tagger(docs, labelled, Training(max_docs=100))
 
     trials = [None, "", "?!", prose(900, 80_000), f"{prose(900, 80_000)} zorbwick, and zorbwit and zorbo"]
     scored = sorted(score_documents(documents(spark, enumerate(trials)), tagger).collect())
