@@ -1,10 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of ``documents``. The operators' docstrings say what becomes of nulls, ties and repeated rows. Extra
-columns are dropped, and an empty table stays empty. The settings are in ``ordermill.llm.recipe``.
+the columns of ``documents``. Texts of any length count whole, extra columns are dropped, and an empty table stays
+empty. The settings are in ``ordermill.llm.recipe``. As a script: ``corpus_pipeline.py SOURCE_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,31 +18,47 @@ from ordermill.llm.pieces import tokenize_documents
 from ordermill.llm.quality import drop_low_quality
 from ordermill.llm.queries import read_table
 from ordermill.llm.simhash import drop_near_duplicates
+from ordermill.session import build_session
 from ordermill.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or are outliers in their language and source."""
+    """Drop documents that are too short, repeat themselves, or are outliers in their language and source.
+
+    Null and empty texts are too short. A null id, language or source is no fault, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group whose SimHash fingerprints are linked."""
+    """Keep the document with the lowest id of each group whose SimHash fingerprints are linked.
+
+    Null ids come last, one of repeated rows stays, and all null or empty texts are one group.
+    """
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that still occurs twice, and drop the documents of which nothing is left."""
+    """Cut out every passage that still occurs twice, and drop the documents of which nothing is left.
+
+    A null text becomes empty and stays. Repeated rows repeat each other's text; null ids are ids like any other.
+    """
     return remove_repeated_passages(docs, recipe.MIN_PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the target weights. One that is read in two epochs comes twice."""
+    """Draw documents to the target weights. One that is read in two epochs comes twice.
+
+    Null and empty texts are never drawn. Repeated rows are one document, and a null source belongs to the web.
+    """
     return mix_documents(docs, recipe.training_mixture())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row. The rows of one document are numbered as its ``reading``, and each drops other merges."""
+    """Encode every row. The rows of one document are numbered as its ``reading``, and each drops other merges.
+
+    A null text gets null ids, and an empty one none.
+    """
     reading = F.row_number().over(Window.partitionBy(document_key("text")).orderBy("doc_id"))
     readings = docs.select("doc_id", "text", reading.alias("reading"))
     vocabulary = recipe.training_vocabulary()
@@ -62,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.source_dir).write.parquet(args.output_dir)
