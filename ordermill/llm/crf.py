@@ -12,6 +12,7 @@ import numpy as np
 
 # Beyond this, odds mean certainty, and their products would leave the range of doubles.
 _MAX_LOG_ODDS = 30
+_TOLERANCE = 1e-5
 
 
 class Weights(NamedTuple):
@@ -50,6 +51,7 @@ class Chain:
 
     def __init__(self, emissions: np.ndarray, coupling: float, opens: np.ndarray):
         self._own, self._link, self._continues = _odds(emissions), _odds(coupling), ~opens
+        self._beyond_certain = np.maximum(emissions - _MAX_LOG_ODDS, 0).sum()
         self._forward = self._messages(self._own, self._continues)
         self._backward = self._messages(self._own[::-1], np.roll(self._continues, -1)[::-1])[::-1]
 
@@ -63,7 +65,7 @@ class Chain:
 
     def log_partition(self) -> float:
         """The logarithm of the summed weights of all taggings."""
-        return np.log1p(self._forward).sum()
+        return np.log1p(self._forward).sum() + self._beyond_certain
 
     def expected_pairs(self) -> float:
         """The expected number of marked tokens that follow a marked one."""
@@ -73,7 +75,7 @@ class Chain:
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex objective that gives its value and gradient."""
+    """Limited-memory BFGS with backtracking, for a convex objective that gives its value and gradient."""
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
     for _ in range(steps):
@@ -87,11 +89,15 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
             direction /= max(np.linalg.norm(gradient), 1)
         for moved, turned in history:
             direction += (shares.pop() - turned @ direction / (moved @ turned)) * moved
-        if -gradient @ direction < 1e-4 * max(value, 1):
-            break
-        while (trial := objective(point + direction))[0] > value + 1e-4 * gradient @ direction:
+        # A step is halved until it gains, or until it promises too little to tell a gain from rounding.
+        while (promise := -gradient @ direction) > _TOLERANCE * max(value, 1):
+            if (trial := objective(point + direction))[0] <= value - _TOLERANCE * promise:
+                break
             direction /= 2
-        history.append((direction, trial[1] - gradient))
+        else:
+            return point
+        if direction @ (trial[1] - gradient) > 0:
+            history.append((direction, trial[1] - gradient))
         point, (value, gradient) = point + direction, trial
     return point
 
@@ -111,8 +117,10 @@ def fit(
     penalties = penalty / np.maximum(np.append(np.bincount(features, tags[tokens], count), [tags.sum()] * 2), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        if abs(point[-1]) > _MAX_LOG_ODDS / 3:
+            # A token's two neighbours could then outweigh odds that count as certain.
+            return np.inf, point
         emissions = point[-2] + np.bincount(tokens, point[features], len(tags))
-        emissions = np.clip(emissions, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         chain = Chain(emissions, point[-1], opens)
         errors, drift = chain.marginals() - tags, point - prior
         loss = chain.log_partition() - emissions[tags].sum() - point[-1] * marked_pairs

@@ -17,9 +17,9 @@ def offending(row, text: str) -> list[str]:
     return [text[span.start : span.end] for span in row.spans]
 
 
-@pytest.mark.parametrize("length", [1, 2, 7, 10])
-def test_forward_backward_equals_the_sum_over_all_taggings(length):
-    emissions, opens = np.random.default_rng(length).normal(size=length) * 3, np.isin(np.arange(length), [0, 4, 5])
+@pytest.mark.parametrize(("length", "spread"), [(1, 3), (2, 3), (7, 3), (10, 3), (10, 60)])
+def test_forward_backward_equals_the_sum_over_all_taggings(length, spread):
+    emissions, opens = np.random.default_rng(length).normal(0, spread, length), np.isin(np.arange(length), [0, 4, 5])
     taggings = np.array(list(product([0, 1], repeat=length)))
     pairs = (taggings[:, 1:] * taggings[:, :-1]) @ ~opens[1:]
     weights = np.exp(taggings @ emissions + 1.5 * pairs)
@@ -29,6 +29,15 @@ def test_forward_backward_equals_the_sum_over_all_taggings(length):
     assert chain.expected_pairs() == pytest.approx(weights @ pairs / weights.sum())
 
 
+@pytest.mark.parametrize("penalty", [1.0, 1e-6])
+def test_fitting_stays_finite_when_the_tags_can_be_told_apart_perfectly(penalty):
+    words = np.random.default_rng(1).zipf(1.3, 20_000) % 300
+    tags, opens = words % 7 == 0, np.arange(len(words)) % 50 == 0
+    weights = crf.fit(np.arange(len(words)), words, tags, opens, penalty)
+    marginals = crf.Chain(weights.bias + weights.features[words], weights.coupling, opens).marginals()
+    assert list(marginals > 0.5) == list(tags)
+
+
 def test_labelled_spans_teach_that_a_word_offends_only_beside_another(spark):
     texts, labels = [], []
     for number in range(120):
