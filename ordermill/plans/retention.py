@@ -25,8 +25,13 @@ def expired_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:
         needed = {folder for table, version in live for folder in table.needed_folders(version)}
         expired += [folder for table in (published, stored) for folder in table.all_folders() if folder not in needed]
 
-    streams, models = map(warehouse.folder.subfolder, ("streams", "deliveries"))
-    for parent in (streams, *map(models.subfolder, models.names())):
+    job_parents, models = [warehouse.folder.subfolder("streams")], warehouse.folder.subfolder("deliveries")
+    for state in map(models.subfolder, models.names()):
+        if state.path == warehouse.delivery_state().path:
+            job_parents.append(state)
+        else:
+            expired.append(state.full_path())
+    for parent in job_parents:
         for job in parent.names():
             expired += LoadLog(warehouse.spark, parent.path_of(job), {}).replaced_folders()
     return expired

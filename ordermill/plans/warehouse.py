@@ -35,6 +35,10 @@ class Warehouse:
         self.mart = VersionedLayer(spark, self.folder.path_of("mart"))
         self.published = PublishedArea(spark, self.folder.path_of("published"), published_format)
 
+    def delivery_state(self) -> Folder:
+        """Where deliveries since the last full model are kept. Only a full model writes a version of the calendar."""
+        return self.folder.subfolder(f"deliveries/model={self.mart.table('dim_date').resolve(None)}")
+
     def lease(self, holder: str) -> Lease:
         """What a job must hold while it writes to the layers, so that only one does at a time."""
         return Lease(self.folder.subfolder("_lease"), holder)

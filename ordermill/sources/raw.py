@@ -62,7 +62,7 @@ class Sources:
         # Reading one footer here spares every query the Spark job that would infer the schema.
         jvm = self.spark._jvm
         reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        path = getattr(jvm, "org.apache.hadoop.fs.Path")(files[0])
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
         footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), path)
         return footer.getFileMetaData().getSchema().containsField(ARRIVAL)
 

@@ -1,9 +1,10 @@
 """Counting the rows that a piece of work reads, shuffles and writes, eager jobs included."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +32,10 @@ def effort_of(spark: SparkSession) -> Iterator[Effort]:
     effort, before = Effort(), _newest_stage(spark)
     yield effort
     stages = spark.sparkContext._jsc.sc().statusStore()
-    for stage in map(stages.lastStageAttempt, range(before + 1, _newest_stage(spark))):
-        effort.read.append(stage.inputRecords())
-        effort.shuffled.append(stage.shuffleWriteRecords())
-        effort.written.append(stage.outputRecords())
+    for number in range(before + 1, _newest_stage(spark)):
+        # In a long session, Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = stages.lastStageAttempt(number)
+            effort.read.append(stage.inputRecords())
+            effort.shuffled.append(stage.shuffleWriteRecords())
+            effort.written.append(stage.outputRecords())

@@ -85,7 +85,7 @@ def test_sources_may_lie_elsewhere_have_other_types_and_lack_an_arrival_order(sp
 
 
 def test_every_row_of_a_source_without_arrival_order_is_accounted_for(spark, tidy_shop, tmp_path):
-    shop, tidy = Sources(spark, tmp_path / "plain"), Sources(spark, tidy_shop)
+    shop, tidy = Sources(spark, tmp_path / "plain sources"), Sources(spark, tidy_shop)
     files = {
         "b": [order(0, "O1"), order(0, "O3", amount=-1.0)],
         "a": [order(0, "O2"), order(0, "O1", status="pending")],

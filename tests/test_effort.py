@@ -54,7 +54,7 @@ def test_a_restated_order_is_all_that_an_upsert_writes(spark, tmp_path):
         orders.apply(source(spark, "order_feed", [order(1, "K030000", status="refunded")]))
     assert sum(effort.written) == 1
     assert sum(effort.shuffled) < 10
-    assert sum(effort.read) < FEW_ROWS
+    assert 0 < sum(effort.read) < FEW_ROWS
     changed = orders.read().where("action <> 'kept'").select("order_id", "status", "previous_status")
     assert_rows(changed, [("K030000", "refunded", "completed")])
     assert orders.read().count() == STATE_ROWS
@@ -65,7 +65,7 @@ def test_a_small_batch_reads_few_order_states(spark, tmp_path):
     statuses.apply(many(spark, "order_feed", order(0), "order_id"))
     with effort_of(spark) as effort:
         statuses.apply(source(spark, "order_feed", [order(STATE_ROWS + 1, "K030000", status="refunded")]))
-    assert sum(effort.read) < FEW_ROWS
+    assert 0 < sum(effort.read) < FEW_ROWS
     counts = statuses.read().where("order_count > 0").select("status", "order_count")
     assert_rows(counts, [("completed", STATE_ROWS - 1), ("refunded", 1)])
 
@@ -75,7 +75,7 @@ def test_a_small_batch_reads_few_history_entries(spark, tmp_path):
     history.start(customer_dimension(stage_customers(many(spark, "raw_customers", customer(0), "customer_id"))))
     with effort_of(spark) as effort:
         history.apply(source(spark, "customer_updates", [customer(1, "K030000", city="Fellgate")]))
-    assert sum(effort.read) < FEW_ROWS
+    assert 0 < sum(effort.read) < FEW_ROWS
     assert sum(effort.written) == 3
     assert history.read().count() == STATE_ROWS + 1
 
@@ -85,7 +85,7 @@ def test_one_old_order_does_not_stretch_what_is_read_of_the_ledger(spark, tidy_s
     fact.apply(many(spark, "order_feed", order(0), "order_id"))
     with effort_of(spark) as effort:
         fact.apply(source(spark, "order_feed", [order(1, "K000001"), order(2, "K999999")]))
-    assert sum(effort.read) < FEW_ROWS
+    assert 0 < sum(effort.read) < FEW_ROWS
     assert fact.read().count() == STATE_ROWS + 1
 
 
