@@ -29,6 +29,8 @@ def document_key(*content: str) -> Column:
 def distinct_documents(docs: DataFrame, *content: str) -> DataFrame:
     """One row for each :func:`document_key`, with that as ``key``. A plain join on it needs no further shuffle."""
     keyed = docs.select(*DOCUMENT_COLUMNS, document_key(*content).alias("key"))
+    # The fields of a stored key are nullable. If these were not, the join would cast the key and shuffle again.
+    keyed = keyed.withColumn("key", F.col("key").cast(keyed.schema["key"].dataType.toNullable()))
     return keep_one(keyed, ["key"], ["lang", "source", "n_chars"])
 
 

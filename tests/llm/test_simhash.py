@@ -13,7 +13,7 @@ from ordermill.llm import bk_trees, queries
 from ordermill.llm.arrays import offsets_of
 from ordermill.llm.documents import DOCUMENT_COLUMNS
 from ordermill.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.compare import assert_rows
+from tests.compare import assert_rows, final_plan
 from tests.llm.corpora import documents, prose
 
 
@@ -62,12 +62,13 @@ def test_odd_documents_and_chains_of_edits_match_brute_force(spark, like_a_clust
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) / 2
 
 
-def test_exactly_one_document_of_each_group_stays(spark):
+def test_exactly_one_document_of_each_group_stays_after_one_shuffle_of_the_texts(spark, like_a_cluster):
     text = prose(1, 50)
     rows = [(7, text), (3, text.replace("a", "A")), (3, text.replace("a", "A")), (None, text), (3, "x"), (None, "y")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert tuple(kept.columns) == DOCUMENT_COLUMNS
     assert_rows(kept.select("doc_id", "text"), [rows[1], (3, "x"), (None, "y")])
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
 
 
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_shop):
