@@ -183,7 +183,7 @@ def _repeats(texts: DataFrame, width: int, routings: Sequence[_Routing], home_by
     homes = runs.groupBy("home").agg(F.sum("size").alias("size"))
     crowded = store(homes.where(f"size > {home_bytes:d}" if routings[1:] else "false"))
     all_bytes, crowded_bytes = (rows.agg(F.sum("size")).first()[0] or 0 for rows in (runs, crowded))
-    groups = 8 * (all_bytes - crowded_bytes) // home_bytes + 1
+    groups = 2 * (all_bytes - crowded_bytes) // home_bytes + 1
     found = _repeats_by_merging(without_keys_of(runs, crowded, "home"), width, groups)
     if crowded_bytes:
         again = with_keys_of(runs, crowded, "home").select("key", "data", "copies")
@@ -230,7 +230,7 @@ def _kept_text(data: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def find_repeated_passages(
-    docs: DataFrame, min_length: int = 200, carry: Sequence[str] = (), home_bytes: int = 1 << 19
+    docs: DataFrame, min_length: int = 200, carry: Sequence[str] = (), home_bytes: int = 1 << 17
 ) -> DataFrame:
     """Find every byte under a string of ``min_length`` UTF-8 bytes that also starts elsewhere, in any document.
 
