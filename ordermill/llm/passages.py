@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.llm import bwt
-from ordermill.llm.arrays import SubstringHasher, changes, offsets_of, row_of, slices, text_slices
+from ordermill.llm.arrays import SubstringHasher, changes, offsets_of, ranges, row_of, slices, text_slices
 from ordermill.llm.documents import DOCUMENT_COLUMNS, document_key, let
 from ordermill.operators.joins import lookup, with_keys_of, without_keys_of
 from ordermill.operators.skew import Skew
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import Store, materialize, workspace
 
-_RUN_WINDOWS = 1 << 14
+_PART_WINDOWS = 1 << 14
 _SHARDS_PER_GROUP = 4
 
 
@@ -80,9 +80,9 @@ def _segments(width: int, anchor_length: int, batches: Iterable[pa.RecordBatch])
     hasher = SubstringHasher()
     for texts in (batch[rows] for batch in batches for rows in text_slices(batch["data"])):
         parts = [
-            (row, start, data[start : start + _RUN_WINDOWS + width - 1])
+            (row, start, data[start : start + _PART_WINDOWS + width - 1])
             for row, data in enumerate(texts["data"].to_pylist())
-            for start in range(0, len(data) - width + 1, _RUN_WINDOWS)
+            for start in range(0, len(data) - width + 1, _PART_WINDOWS)
         ]
         for some in slices(np.array([len(data) for _, _, data in parts])):
             rows, starts, data = zip(*parts[some])
@@ -99,12 +99,17 @@ def _segments(width: int, anchor_length: int, batches: Iterable[pa.RecordBatch])
             )
 
 
-def _cut_runs(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_runs(width: int, max_windows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in (batch[rows] for batch in batches for rows in text_slices(batch["data"], 1 << 22)):
         row = np.repeat(np.arange(len(texts)), texts["segments"].value_lengths())
         first, last, home = (field.to_numpy() for field in texts["segments"].flatten().flatten())
-        opens = changes(row) | changes(home) | changes(first // _RUN_WINDOWS) | (first != np.roll(last, 1) + 1)
+        opens = changes(row) | changes(home) | (first != np.roll(last, 1) + 1)
         row, first, last, home = row[opens], first[opens], last[np.roll(opens, -1)], home[opens]
+        # Periodic text stays in one home however long it is. Its pieces are alike, and collapse as copies.
+        pieces = (last - first) // max_windows + 1
+        row, first, last, home = (np.repeat(values, pieces) for values in (row, first, last, home))
+        first += ranges(np.zeros_like(pieces), pieces) * max_windows
+        last = np.minimum(last, first + max_windows - 1)
         data = texts["data"].to_pylist()
         yield pa.record_batch(
             {
@@ -170,7 +175,8 @@ def _candidate_runs(texts: DataFrame, width: int, routing: _Routing, store: Stor
         routed = lookup(segments, homes, "anchor", how="inner", skew=Skew(segments, "key"))
         per_text = store(routed.groupBy("key").agg(F.expr("sort_array(collect_set((first, last, home))) AS segments")))
     columns = _after_key(texts, "start INT, home BIGINT, data BINARY, copies BIGINT")
-    return lookup(texts, per_text, "key", how="inner").mapInArrow(partial(_cut_runs, width), columns)
+    cut = partial(_cut_runs, width, 2 * routing.home_windows)
+    return lookup(texts, per_text, "key", how="inner").mapInArrow(cut, columns)
 
 
 def _repeats(texts: DataFrame, width: int, routings: Sequence[_Routing], home_bytes: int, store: Store) -> DataFrame:

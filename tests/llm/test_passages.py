@@ -80,6 +80,7 @@ def test_odd_documents_match_brute_force(spark, like_a_cluster, width, home_byte
     rows += [(5, prose(5, 60)), (5, prose(5, 60)), (6, prose(6, 60)), (6, prose(7, 60)), (None, prose(6, 55))]
     rows += [(7, "a" * width), (8, "b" * (width + 1)), (60, edge[: width - 1]), (61, edge[width - 1 : width + 30])]
     rows += [(62, edge[: width + 30]), (63, f"ä{edge[400 : 399 + width]}é"), (64, f"ü{edge[400 : 399 + width]}è")]
+    rows += [(100 + size, "the " * size) for size in range(0, 300, 7)]
     found = find_repeated_passages(documents(spark, rows), width, home_bytes=home_bytes)
     assert_rows(found.drop("kept_text"), brute_force(rows, width))
 
