@@ -37,13 +37,14 @@ def test_the_best_branches_of_random_trees_match_brute_force(spark, like_a_clust
     assert not re.search("Python|Arrow|Pandas", final_plan(formatted))
 
 
-def test_orphans_cycles_and_repeated_ids(spark):
+@pytest.mark.parametrize("large_tree", [10_000, 3])
+def test_orphans_cycles_and_repeated_ids(spark, large_tree):
     rows = [(1, 5, 99, "user", "orphan", None), (1, None, 5, None, None, float("nan"))]
     rows += [(2, 1, 2, "user", "in", 9.0), (2, 2, 1, "user", "a cycle", 9.0), (2, 3, 2, "user", "below", 9.0)]
     rows += [(2, 4, 4, "user", "own parent", 9.0), (2, 7, None, "user", "second", 1.0)]
     rows += [(2, 7, None, "user", "first", 1.0)] * 2
     assert_rows(
-        best_branches(messages(spark, rows), branches=5),
+        best_branches(messages(spark, rows), branches=5, large_tree=large_tree),
         [(1, 1, 0.0, 1, 5, "user", "orphan"), (1, 1, 0.0, 2, None, None, None), (2, 1, 1.0, 1, 7, "user", "first")],
     )
 
