@@ -13,6 +13,8 @@ import numpy as np
 # Beyond this, odds mean certainty, and their products would leave the range of doubles.
 _MAX_LOG_ODDS = 30
 _TOLERANCE = 1e-5
+# The L2 penalty of the bias and the coupling.
+_CHAIN_PENALTY = 0.03
 
 
 class Weights(NamedTuple):
@@ -114,7 +116,7 @@ def fit(
     marked_pairs = (tags[1:] & tags[:-1] & ~opens[1:]).sum()
     # The bias is drawn towards the share of marked tokens, and all other weights towards zero.
     prior = np.append(np.zeros(count), [np.log((tags.sum() + 1) / ((~tags).sum() + 1000)), 0])
-    penalties = penalty / np.maximum(np.append(np.bincount(features, tags[tokens], count), [tags.sum()] * 2), 1)
+    penalties = np.append(penalty / np.maximum(np.bincount(features, tags[tokens], count), 1), [_CHAIN_PENALTY] * 2)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         if abs(point[-1]) > _MAX_LOG_ODDS / 3:
