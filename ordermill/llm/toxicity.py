@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import crf
-from ordermill.llm.arrays import SubstringHasher, changes, code_points, scramble, text_slices, true_runs
+from ordermill.llm.arrays import SubstringHasher, changes, code_points, offsets_of, scramble, text_slices, true_runs
 from ordermill.operators.ordering import top_rows
+from ordermill.sources.scratch import materialize
 
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
@@ -59,20 +60,26 @@ class Tagger(NamedTuple):
     score_weights: np.ndarray
 
 
+def _words(texts: Sequence[str | None], hasher: SubstringHasher) -> tuple[np.ndarray, ...]:
+    characters, offsets = code_points([text or "" for text in texts])
+    folded = _FOLDED.take(characters, mode="clip")
+    starts, ends = true_runs(folded > 0, offsets)
+    hasher.load(folded)
+    stops = [ends, *(np.minimum(starts + length, ends) for length in _STEM_LENGTHS)]
+    kinds = scramble(np.arange(len(stops)))
+    features = np.stack([hasher.between(starts, stop) ^ kind for stop, kind in zip(stops, kinds)])
+    counts = np.diff(np.searchsorted(starts, offsets))
+    text_starts = np.repeat(offsets[:-1], counts)
+    return counts, (starts - text_starts).astype(np.int32), (ends - text_starts).astype(np.int32), features
+
+
 class _Tokens:
     """The tokens of some texts: each one's ``row``, its ``start`` and ``end`` there, and a column of ``features``."""
 
-    def __init__(self, texts: Sequence[str | None], hasher: SubstringHasher):
-        characters, offsets = code_points([text or "" for text in texts])
-        folded = _FOLDED.take(characters, mode="clip")
-        starts, ends = true_runs(folded > 0, offsets)
-        hasher.load(folded)
-        stops = [ends, *(np.minimum(starts + length, ends) for length in _STEM_LENGTHS)]
-        kinds = scramble(np.arange(len(stops)))
-        self.features = np.stack([hasher.between(starts, stop) ^ kind for stop, kind in zip(stops, kinds)])
-        self.offsets = np.searchsorted(starts, offsets)
-        self.row = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
-        self.start, self.end = starts - offsets[self.row], ends - offsets[self.row]
+    def __init__(self, texts: pa.Array, hasher: SubstringHasher):
+        parts = [_words(texts[rows].to_pylist(), hasher) for rows in text_slices(texts)] or [_words([], hasher)]
+        counts, self.start, self.end, self.features = map(np.hstack, zip(*parts))
+        self.offsets, self.row = offsets_of(counts), np.repeat(np.arange(len(texts)), counts)
 
     def having(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token that has one of the ascending ``known`` features, and that feature's place among them."""
@@ -100,30 +107,34 @@ class _Tokens:
         return np.column_stack([np.ones(len(highest)), highest, np.log1p(self.totals(marginals**2))])
 
 
-def _precise_cues(tokens: _Tokens, is_toxic: np.ndarray, precision: float) -> np.ndarray:
-    """The features, ascending, of whose occurrences at least the share ``precision`` are in toxic documents."""
+def _precise_cues(tokens: _Tokens, is_toxic: np.ndarray, precision: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features, ascending, whose share of uses in toxic documents is at least ``precision``, and those shares."""
     found, in_toxic = [], is_toxic[tokens.row]
     for features in tokens.features:
         cues, hits = np.unique(features[in_toxic], return_counts=True)
         elsewhere = np.sort(features[~in_toxic])
         misses = np.searchsorted(elsewhere, cues, "right") - np.searchsorted(elsewhere, cues)
-        found.append(cues[hits >= precision * (hits + misses)])
-    return np.sort(np.concatenate(found))
+        shares = hits / (hits + misses)
+        found.append((cues[shares >= precision], shares[shares >= precision]))
+    cues, shares = map(np.concatenate, zip(*found))
+    return np.sort(cues), shares[np.argsort(cues)]
 
 
 def _explaining_tags(tokens: _Tokens, is_toxic: np.ndarray, precision: float) -> np.ndarray:
     """Tag the cues that best explain the toxic documents, one cue after the other.
 
     A document counts a quarter as much for each cue that it already has. Rare innocent words, which turn up in toxic
-    documents by chance, thus never exceed the weight of two unexplained documents, as a cue must.
+    documents by chance, thus never exceed the weight of two unexplained documents, as a cue must. Uses in clean
+    documents lower a cue steeply, so a word wins over a shorter stem that also takes in innocent words.
     """
-    token, cue = tokens.having(_precise_cues(tokens, is_toxic, precision))
-    open_cases = np.lexsort((token, cue))
+    cues, shares = _precise_cues(tokens, is_toxic, precision)
+    token, cue = tokens.having(cues)
+    open_cases, purity = np.lexsort((token, cue)), shares**4
     tags, weights = np.zeros(len(tokens.row), bool), is_toxic.astype(float)
     while len(open_cases):
         cue, token = cue[open_cases], token[open_cases]
         row = tokens.row[token]
-        gains = np.bincount(cue, weights[row] * (changes(cue) | changes(row)))
+        gains = np.bincount(cue, weights[row] * (changes(cue) | changes(row)), len(cues)) * purity
         tagged = token[(cue == gains.argmax()) & (gains.max() > 2)]
         tags[tagged] = True
         weights[tokens.row[tagged]] /= 4
@@ -131,12 +142,20 @@ def _explaining_tags(tokens: _Tokens, is_toxic: np.ndarray, precision: float) ->
     return tags
 
 
+def _drawn_labels(labelled: DataFrame, training: Training) -> DataFrame:
+    """Per label, the ``max_docs`` rows with the lowest hashes. A threshold leaves about twice that many to rank."""
+    counts = {False: 1, True: 1} | dict(labelled.groupBy("toxic").count().collect())
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id"), 11) / 2**53
+    expected_rank = draw * F.when(F.col("toxic"), counts[True]).otherwise(counts[False])
+    likely = labelled.where(expected_rank < 2 * (training.max_docs + 20))
+    return top_rows(likely, [draw, "doc_id"], training.max_docs, per=["toxic"])
+
+
 def _sample(docs: DataFrame, labels: DataFrame, spans: Column, training: Training) -> pa.Table:
     labelled = labels.select("doc_id", F.expr("int(toxic) <> 0 AS toxic"), spans.cast(SPANS).alias("spans"))
     labelled = labelled.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max((toxic, spans)) AS label"))
-    draw = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
     present = labelled.select("doc_id", "label.*").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(top_rows(present, draw, training.max_docs, per=["toxic"]))
+    chosen = F.broadcast(_drawn_labels(materialize(present), training))
 
     budget = F.when(F.col("toxic"), training.max_toxic_chars).otherwise(training.max_clean_chars)
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").where(F.length("text").between(1, budget))
@@ -147,7 +166,7 @@ def _sample(docs: DataFrame, labels: DataFrame, spans: Column, training: Trainin
 
 
 def _fit_sample(sample: pa.Table, training: Training) -> Tagger:
-    tokens, is_toxic = _Tokens(sample["text"].to_pylist(), SubstringHasher()), sample["toxic"].to_numpy()
+    tokens, is_toxic = _Tokens(sample["text"].combine_chunks(), SubstringHasher()), sample["toxic"].to_numpy()
     tags = _explaining_tags(tokens, is_toxic, training.cue_precision)
     for row, spans in enumerate(sample["spans"].to_pylist()):
         if spans is not None:
@@ -178,14 +197,13 @@ def fit_tagger(
     return _fit_sample(_sample(docs, labels, spans, training), training)
 
 
-def _tag(tagger: Tagger, threshold: float, texts: Sequence[str | None], hasher: SubstringHasher) -> pa.Array:
+def _tag(tagger: Tagger, threshold: float, texts: pa.Array, hasher: SubstringHasher) -> pa.Array:
     tokens = _Tokens(texts, hasher)
     marginals = tokens.marginals(tagger.features, tagger.weights)
     log_odds = (tokens.evidence(marginals) * tagger.score_weights).sum(axis=1)
     scores = np.where(np.diff(tokens.offsets) > 0, crf.logistic(log_odds), 0)
     first, past_last = true_runs(marginals >= threshold, tokens.offsets)
-    edges = [tokens.start[first].astype(np.int32), tokens.end[past_last - 1].astype(np.int32)]
-    all_spans = pa.StructArray.from_arrays(edges, ["start", "end"])
+    all_spans = pa.StructArray.from_arrays([tokens.start[first], tokens.end[past_last - 1]], ["start", "end"])
     spans = pa.ListArray.from_arrays(np.searchsorted(first, tokens.offsets), all_spans)
     return pa.StructArray.from_arrays([scores, tokens.totals(marginals), spans], ["score", "toxic_tokens", "spans"])
 
@@ -200,8 +218,7 @@ def toxicity(text: Column, tagger: Tagger, threshold: float = 0.5) -> Column:
     def tag_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = SubstringHasher()
         for texts in batches:
-            parts = (texts[rows].to_pylist() for rows in text_slices(texts))
-            yield pa.concat_arrays([_tag(tagger, threshold, part, hasher) for part in parts])
+            yield pa.concat_arrays([_tag(tagger, threshold, texts[rows], hasher) for rows in text_slices(texts)])
 
     return F.arrow_udf(tag_batches, f"score DOUBLE, toxic_tokens DOUBLE, spans {SPANS}")(text)
 
