@@ -197,3 +197,11 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster({"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}))
     assert [shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared"}))] == chosen == ["hdfs:///shared"]
+
+
+def test_a_session_without_a_shared_folder_gets_one_in_its_warehouse(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    conf = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert [folder] == chosen == [f"file:{made}" for made in tmp_path.iterdir()]
