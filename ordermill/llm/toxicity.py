@@ -26,6 +26,9 @@ SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 _STEM_LENGTHS = (8, 7, 6, 5, 4)
 _FILTER_BITS = 18
+_CONTEXT_WORDS = 5
+# A sample has some 100,000 distinct words, so about one innocent word is this lucky.
+_CHANCE = 1e-5
 
 # Each character of the basic plane in lower case, or 0 if it separates tokens, as all higher ones do.
 _FOLDED = np.array(
@@ -120,25 +123,51 @@ def _precise_cues(tokens: _Tokens, is_toxic: np.ndarray, precision: float) -> tu
     return np.sort(cues), shares[np.argsort(cues)]
 
 
+def _independent_uses(tokens: _Tokens, token: np.ndarray, cue: np.ndarray, cue_count: int) -> np.ndarray:
+    """Each cue's effective number of contexts, on its less varied side. Copies, exact or near, hardly add to it."""
+    variety = []
+    for side in (-1, 1):
+        context = np.zeros(len(token), np.uint64)
+        for distance in range(1, _CONTEXT_WORDS + 1):
+            context = scramble(context) ^ tokens.features[0].take(token + side * distance, mode="wrap")
+        order = np.lexsort((context, cue))
+        starts = np.flatnonzero(changes(cue[order]) | changes(context[order]))
+        owner, uses = cue[order[starts]], np.diff(starts, append=len(cue))
+        variety.append(np.bincount(owner, uses, cue_count) ** 2 / np.maximum(np.bincount(owner, uses**2, cue_count), 1))
+    return np.minimum(*variety)
+
+
+def _document_sums(cue: np.ndarray, row: np.ndarray, values: np.ndarray, cue_count: int) -> np.ndarray:
+    """For uses sorted by cue and row: each cue's sum of the ``values`` of the documents that have it."""
+    return np.bincount(cue, values[row] * (changes(cue) | changes(row)), cue_count)
+
+
 def _explaining_tags(tokens: _Tokens, is_toxic: np.ndarray, precision: float) -> np.ndarray:
     """Tag the cues that best explain the toxic documents, one cue after the other.
 
     A document counts a quarter as much for each cue that it already has. Rare innocent words, which turn up in toxic
-    documents by chance, thus never exceed the weight of two unexplained documents, as a cue must. Uses in clean
-    documents lower a cue steeply, so a word wins over a shorter stem that also takes in innocent words.
+    documents by chance, thus never exceed the weight of two unexplained documents, as a cue must. One that is in too
+    many toxic documents for chance need not, so an insult that always comes with others is tagged as well. Uses in
+    clean documents lower a cue steeply, so a word wins over a shorter stem that also takes in innocent words.
     """
     cues, shares = _precise_cues(tokens, is_toxic, precision)
     token, cue = tokens.having(cues)
-    open_cases, purity = np.lexsort((token, cue)), shares**4
+    by_cue = np.lexsort((token, cue))
+    token, cue = token[by_cue], cue[by_cue]
+    documents = _document_sums(cue, tokens.row[token], is_toxic, len(cues))
+    witnesses = np.minimum(documents, _independent_uses(tokens, token, cue, len(cues))) * shares**4
+    toxic_share = (is_toxic[tokens.row].sum() + 1) / (len(tokens.row) + 1)
+    beyond_chance, trust = toxic_share**witnesses < _CHANCE, witnesses / np.maximum(documents, 1)
+
     tags, weights = np.zeros(len(tokens.row), bool), is_toxic.astype(float)
-    while len(open_cases):
-        cue, token = cue[open_cases], token[open_cases]
-        row = tokens.row[token]
-        gains = np.bincount(cue, weights[row] * (changes(cue) | changes(row)), len(cues)) * purity
-        tagged = token[(cue == gains.argmax()) & (gains.max() > 2)]
+    while len(cue):
+        gains = _document_sums(cue, tokens.row[token], weights, len(cues)) * trust
+        gains *= beyond_chance | (gains > 2)
+        tagged = token[(cue == gains.argmax()) & (gains.max() > 0)]
         tags[tagged] = True
         weights[tokens.row[tagged]] /= 4
-        open_cases = np.flatnonzero((gains[cue] > 2) & ~tags[token])
+        is_open = (gains[cue] > 0) & ~tags[token]
+        token, cue = token[is_open], cue[is_open]
     return tags
 
 

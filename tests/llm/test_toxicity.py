@@ -71,6 +71,34 @@ def test_document_labels_teach_stems_and_odd_rows_get_defined_scores(spark):
     assert len(set(map(str, rows_of(score_documents(documents(spark, [(None, "zorbo")] * 2), tagger))))) == 1
 
 
+def tagger_of(spark, toxic: list[str], clean: list[str]):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    docs = documents(spark, enumerate(toxic + clean))
+    return fit_tagger(docs, small_table(spark, labels, "doc_id bigint, toxic int"))
+
+
+def scattered(seed: int, insults: list[str]) -> str:
+    return " ".join(f"{prose(1000 * seed + place, 8)} {insult}" for place, insult in enumerate(insults))
+
+
+def test_an_insult_that_only_ever_comes_with_others_is_tagged_too(spark):
+    insults = ["zorbling", "twerpish", "snorkwit", "quaggle"]
+    toxic = [scattered(seed, insults if seed % 2 else insults[:-1]) for seed in range(1, 31)]
+    tagger = tagger_of(spark, toxic, [prose(seed, 40) for seed in range(150)])
+    trial = scattered(99, insults)
+    assert offending(score_documents(documents(spark, [(1, trial)]), tagger).first(), trial) == insults
+
+
+def test_copies_of_a_toxic_document_do_not_taint_its_innocent_words(spark):
+    toxic = [scattered(seed, ["zorbling", "zorbling"]) for seed in range(1, 21)]
+    copies = [f"{toxic[0]} a quiet turnip sat there {prose(seed, 1)}" for seed in range(60)]
+    tagger = tagger_of(spark, toxic + copies, [prose(seed, 40) for seed in range(150)])
+    trials = ["a quiet turnip sat there", copies[0]]
+    scored = sorted(score_documents(documents(spark, enumerate(trials)), tagger).collect())
+    assert list(map(offending, scored, trials)) == [[], ["zorbling", "zorbling"]]
+    assert scored[0].score < 0.5 < scored[1].score
+
+
 def test_without_labels_nothing_is_toxic(spark):
     tagger = fit_tagger(documents(spark, []), small_table(spark, [], "doc_id bigint, toxic int"))
     assert rows_of(score_documents(documents(spark, []), tagger)) == []
