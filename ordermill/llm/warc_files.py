@@ -4,6 +4,7 @@ import gzip
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
@@ -16,6 +17,8 @@ INDEX_SUFFIX = ".idx"
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 
 _BLANK_LINE = b"\r\n\r\n"
+# Some servers end their header lines without a carriage return, and crawlers store what was sent.
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 _CHUNK_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 1 << 24
 
@@ -36,8 +39,13 @@ def new_file(path: str) -> Iterator[BinaryIO]:
     """Write under a hidden name and rename at the end, so that a lost or repeated task leaves no half file in sight."""
     system, target = locate(path)
     draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
-    with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, target)
 
 
@@ -120,5 +128,7 @@ def read_member(member: bytes) -> tuple[dict[str, str], bytes]:
     stream = io.BytesIO(zlib.decompress(member, GZIP_FORMAT))
     _, fields = _read_head(stream)
     block = stream.read(int(fields["content-length"]))
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return fields, block.partition(_BLANK_LINE)[2] if is_http else block
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return fields, block
+    head_end = _HTTP_HEAD_END.search(block)
+    return fields, block[head_end.end() :] if head_end else b""

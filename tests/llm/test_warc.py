@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from ordermill.llm import queries, warc
-from ordermill.llm.warc_files import read_member, record_bytes, split_into_members
+from ordermill.llm.warc_files import new_file, read_member, record_bytes, split_into_members
 from ordermill.session import small_table
 from tests.compare import assert_matches_definition, assert_rows, rows_of
 from tests.llm.corpora import prose, with_clashing_columns
@@ -57,6 +57,22 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(tmp_path, content
     assert damage
 
 
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_the_body_of_a_response_starts_after_its_first_blank_line(line_end):
+    body = b"\n<p>one</p>\r\n\r\n<p>two</p>\n\n"
+    block = line_end.join([b"HTTP/1.0 200 OK", b"Server: old", b"", body])
+    record = record_bytes({"Content-Type": "Application/HTTP; msgtype=response"}, block)
+    assert read_member(gzip.compress(record))[1] == body
+
+
+def test_a_failed_write_keeps_the_earlier_file_and_leaves_no_draft(tmp_path):
+    (tmp_path / "out").write_bytes(b"whole")
+    with pytest.raises(ConnectionError), new_file(f"file:{tmp_path}/out") as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"out": b"whole"}
+
+
 def test_odd_pages_come_back_from_their_archives(spark, like_a_cluster, tmp_path):
     large, small, long_html = "é" * 50, "x" * 99, prose(1, 200_000)
     rows = [(5, "h://a", large), (3, "h://b\r\nWARC-Type: x", large), (None, None, large), (5, "h://a", large)]
