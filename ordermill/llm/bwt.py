@@ -3,11 +3,13 @@
 A transform has one row per suffix, in the suffixes' order, and holds the symbol before each. Symbol 0 ends a
 string and symbol ``b + 1`` is the byte ``b``. The first rows are the empty suffixes, in the order of the strings.
 
-The merge is that of Holt and McMillan, "Merging of multi-string BWTs with applications" (2014). Common prefixes
-come out of it as in Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm" (2017).
+The merge is that of Holt and McMillan, "Merging of multi-string BWTs with applications" (2014), with blocks of
+equal prefixes as in Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm" (2017). The blocks of
+one pass serve as the buckets of the next, so the number of passes grows with the logarithm of the depth.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,22 +18,46 @@ from ordermill.llm.arrays import changes, offsets_of, row_of, true_runs
 SYMBOL = np.uint16
 
 _ALPHABET = 257
+_PACKED_SYMBOLS = 5
+
+
+def _deal(buckets: np.ndarray, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the stable order of their ``buckets``, and whether each is the first of its bucket."""
+    place_bits = len(buckets).bit_length()
+    if bucket_count << place_bits >= 1 << 63:
+        places = np.argsort(buckets, kind="stable")
+        return places, changes(buckets.take(places))
+    # Sorting numbers that carry their place is several times faster than a stable argsort.
+    dealt = np.left_shift(buckets, place_bits, dtype=np.int64)
+    dealt |= np.arange(len(buckets))
+    dealt.sort()
+    opens_bucket = changes(dealt >> place_bits)
+    dealt &= (1 << place_bits) - 1
+    return dealt, opens_bucket
 
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array, by prefix doubling among the suffixes that are still tied."""
-    size = len(symbols)
-    order, tied, rank = np.arange(size), np.arange(size), np.empty(size, np.int64)
-    keys, depth = np.where(symbols == 0, order - size, symbols), 1
-    while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = suffixes = order[tied[by_key]]
-        opens_group = changes(keys[by_key])
-        rank[suffixes] = np.maximum.accumulate(tied * opens_group)
-        tied = tied[~(opens_group & np.append(opens_group[1:], True))]
-        suffixes = order[tied]
-        keys, depth = rank[suffixes] * size + rank[suffixes + depth], 2 * depth
-    return order
+    """The suffix array: by the first few symbols, then by prefix doubling among the suffixes that are still tied."""
+    size, depth = len(symbols), _PACKED_SYMBOLS
+    padded, keys, goes_on = np.append(symbols, np.zeros(depth, SYMBOL)), np.zeros(size, np.int64), np.ones(size, bool)
+    for place in range(depth):
+        goes_on &= padded[place : place + size] != 0
+        keys *= _ALPHABET
+        keys += padded[place : place + size] * goes_on
+    order, opens_group = _deal(keys, _ALPHABET**depth)
+    # Equal suffixes that have ended are in the order of their strings, and stay so.
+    opens_group |= ~goes_on.take(order)
+    suffixes, tied, rank = order, np.arange(size), np.empty(size, np.int64)
+    while True:
+        ranks = np.maximum.accumulate(tied * opens_group)
+        rank[suffixes] = ranks
+        still = np.flatnonzero(~(opens_group & np.append(opens_group[1:], True)))
+        if not len(still):
+            return order
+        tied, suffixes = tied.take(still), suffixes.take(still)
+        by_key, opens_group = _deal(ranks.take(still) * size + rank[depth:].take(suffixes), size * size)
+        order[tied] = suffixes = suffixes.take(by_key)
+        depth *= 2
 
 
 def transform(strings: Sequence[bytes]) -> np.ndarray:
@@ -41,6 +67,41 @@ def transform(strings: Sequence[bytes]) -> np.ndarray:
     return symbols[_suffix_order(symbols) - 1]
 
 
+class _Prefixes(NamedTuple):
+    """The first ``length`` symbols of each row's suffix, as ``names`` below ``name_count`` that sort as they do.
+
+    ``longer`` is the row of the suffix that is so many symbols longer.
+    """
+
+    length: int
+    names: np.ndarray
+    name_count: int
+    longer: np.ndarray
+
+
+def _refine(rows: np.ndarray, blocks: np.ndarray, by: _Prefixes) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over an interleave: its rows and their block numbers, ordered by ``by.length`` more symbols."""
+    longer = by.longer.take(rows)
+    places, opens_block = _deal(by.names.take(longer), by.name_count)
+    opens_block |= changes(blocks.take(places))
+    return longer.take(places), np.cumsum(opens_block, dtype=np.int32)
+
+
+def _common_prefixes(rows: np.ndarray, blocks: np.ndarray, depth: int, known: Sequence[_Prefixes]) -> np.ndarray:
+    """What each row shares with the one before: ``depth`` within a block, else the ``known`` prefixes that fit."""
+    opening = np.flatnonzero(changes(blocks))[1:]
+    one, other, shared = rows.take(opening - 1), rows.take(opening), np.zeros(len(opening), np.int32)
+    places, shorter = np.arange(len(rows)), np.empty_like(rows)
+    for prefixes in reversed(known):
+        equal = np.flatnonzero(prefixes.names.take(one) == prefixes.names.take(other))
+        shorter[prefixes.longer] = places
+        one[equal], other[equal] = shorter.take(one.take(equal)), shorter.take(other.take(equal))
+        shared[equal] += prefixes.length
+    common = np.full(len(rows), depth, np.int32)
+    common[0], common[opening] = 0, shared
+    return common
+
+
 class Shards:
     """Several transforms, with their rows and their strings numbered one shard after the other."""
 
@@ -52,46 +113,45 @@ class Shards:
         self._longer = np.empty_like(self._shorter)
         self._longer[self._shorter] = np.arange(len(self.symbols))
 
-    def _step_back(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` symbols before each row's suffix as one number, and the row of the suffix they start."""
-        rows, before = np.arange(len(self.symbols)), np.zeros(len(self.symbols), np.int64)
-        for place in range(count):
-            before += self.symbols[rows].astype(np.int64) * _ALPHABET**place
-            rows = self._longer[rows]
-        return before, rows
+    def _prefixes(self, length: int) -> _Prefixes:
+        """Prefixes that are short enough to be named by their own symbols."""
+        first = self.symbols.take(self._shorter).astype(np.int64)
+        names, longer = first, self._longer
+        for place in range(1, length):
+            names, longer = first * _ALPHABET**place + names.take(self._shorter), self._longer.take(longer)
+        return _Prefixes(length, names, _ALPHABET**length, longer)
 
-    def interleave(self, depth: int, stride: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    def interleave(self, depth: int, stride: int = _PACKED_SYMBOLS) -> tuple[np.ndarray, np.ndarray]:
         """All rows in the order of their first ``depth`` symbols, and each one's common prefix with the row before.
 
         The interleave starts as one shard after the other. Each pass deals its rows, in order, into buckets by the
-        ``stride`` symbols before them, which orders the longer suffixes by that many more symbols. Rows of one
-        shard never change places. Two neighbours share as many symbols as the passes that left them in one block
-        have covered. So a common prefix is rounded down to whole passes, and it is ``depth`` exactly if the true
-        one is at least that. It may run past the end of a string.
+        symbols before them, which orders the longer suffixes by that many more symbols: either ``stride`` of them,
+        or as many again as are ordered already, whose blocks then name the buckets. Rows of one shard never change
+        places. A common prefix is rounded down to whole strides, and it is ``depth`` exactly if the true one is at
+        least that. It may run past the end of a string.
         """
         size = len(self.symbols)
-        place_bits = size.bit_length()
-        while _ALPHABET**stride << place_bits >= 1 << 63:
+        while _ALPHABET**stride >= 1 << 63:
             stride -= 1
-        places = np.arange(size)
-        rows, blocks, common = places, np.zeros(size, np.int32), np.zeros(size, np.int32)
-        for count, passes in ((stride, depth // stride), (1, depth % stride)):
-            if not passes:
-                continue
-            before, longer = self._step_back(count)
-            buckets, opens_bucket = before << place_bits, changes(np.sort(before))
-            passes_apart = np.zeros(size, np.min_scalar_type(passes))
-            for _ in range(passes):
-                dealt = buckets.take(rows)
-                dealt |= places
-                dealt.sort()
-                dealt &= (1 << place_bits) - 1
-                rows = longer.take(rows).take(dealt)
-                opens_block = opens_bucket | changes(blocks.take(dealt))
-                np.cumsum(opens_block, dtype=np.int32, out=blocks)
-                passes_apart += opens_block
-            common += count * (passes - passes_apart.astype(np.int32))
-        return rows, common
+        strides, rest = divmod(depth, stride)
+        rows, blocks, known = np.arange(size), np.zeros(size, np.int32), []
+        if strides:
+            reached = step = self._prefixes(stride)
+            rows, blocks = _refine(rows, blocks, step)
+            for digit in f"{strides:b}"[1:]:
+                known.append(reached)
+                for by in (reached, step) if digit == "1" else (reached,):
+                    rows, blocks = _refine(rows, blocks, by)
+                    names = np.empty_like(blocks)
+                    names[rows] = blocks
+                    reached = _Prefixes(reached.length + by.length, names, size + 1, by.longer.take(reached.longer))
+                if digit == "1":
+                    known.insert(0, step)
+            if rest:
+                known.insert(0, step)
+        if rest:
+            rows, blocks = _refine(rows, blocks, self._prefixes(rest))
+        return rows, _common_prefixes(rows, blocks, depth, known)
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
         """The string of each row's suffix and the suffix's length, by pointer jumping to the end of the string."""

@@ -72,6 +72,30 @@ def test_merging_finds_exactly_the_repeated_windows(shards, width):
     ]
 
 
+@pytest.mark.parametrize("depth", [35, 75, 79, 155, 200, 203])
+def test_a_deep_interleave_takes_few_passes_and_measures_common_prefixes(monkeypatch, depth):
+    text = prose(1, 70).encode()
+    texts = [text, *(text[:cut] + b"#" + text[cut:] for cut in (3, 150, 260))]
+    merged, passes, refine = bwt.Shards([bwt.transform([text]) for text in texts]), [], bwt._refine
+    monkeypatch.setattr(bwt, "_refine", lambda *state: passes.append(state) or refine(*state))
+    rows, common = merged.interleave(depth)
+    assert len(passes) <= 9
+    suffixes = [texts[string][len(texts[string]) - length :][:depth] for string, length in zip(*merged.locate())]
+    ordered = [suffixes[row] for row in rows]
+    assert ordered == sorted(suffixes)
+    for before, suffix, measured in zip(ordered, ordered[1:], common[1:]):
+        shared = len(commonprefix([before, suffix]))
+        assert shared - 5 < min(measured, len(suffix)) <= shared
+        assert (measured == depth == len(suffix)) == (shared == depth)
+
+
+@given(st.lists(strings, min_size=1, max_size=6))
+@settings(deadline=None)
+def test_a_transform_follows_the_suffixes_and_then_their_strings(texts):
+    suffixes = sorted((text[at:], number, at) for number, text in enumerate(texts) for at in range(len(text) + 1))
+    assert list(bwt.transform(texts)) == [texts[number][at - 1] + 1 if at else 0 for _, number, at in suffixes]
+
+
 @pytest.mark.parametrize(("width", "home_bytes"), [(200, 1 << 19), (40, 2000)], ids=["roomy", "crowded"])
 def test_odd_documents_match_brute_force(spark, like_a_cluster, width, home_bytes):
     passage, long_text, edge = prose(1, 70), prose(2, 9000), "".join(f"{number:04d}" for number in range(200))
