@@ -2,6 +2,8 @@
 
 import pytest
 
+from ordermill.models import queries as model
+from ordermill.models.fact import order_fact, order_skew
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
@@ -61,3 +63,11 @@ def test_readers_do_not_shuffle_a_table_after_large_changes(spark, tmp_path):
     assert large_shuffles(table.read()) == 0
     assert_rows(table.read().groupBy("state").count(), [("old", ORDERS // 2), ("new", ORDERS // 2 + 1)])
     assert_rows(table.read(0).groupBy("state").count(), [("old", ORDERS)])
+
+
+def test_the_fact_shuffles_staged_orders_once(spark, busy_shop):
+    orders = model.stg_orders(spark, busy_shop)
+    staged = orders, model.stg_customers(spark, busy_shop), model.stg_products(spark, busy_shop)
+    fact = order_fact(*staged, order_skew(orders))
+    assert large_shuffles(fact) == 1
+    assert_same_rows(fact, order_fact(*staged))
