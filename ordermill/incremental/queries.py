@@ -18,7 +18,8 @@ from ordermill.incremental.upserts import OrderUpserts, upsert_products
 from ordermill.models import queries as model
 from ordermill.models.dimensions import TRACKED_COLUMNS
 from ordermill.models.fact import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
-from ordermill.models.staging import stage_orders
+from ordermill.models.staging import clean_orders
+from ordermill.operators.dedup import first_copies
 from ordermill.session import run_together
 from ordermill.sources.raw import Sources, read_source
 from ordermill.sources.scratch import materialize, scratch_folder
@@ -80,7 +81,7 @@ def order_status_upsert(spark: SparkSession, source_dir: str, work_dir: str | No
         with staging.rewriting():
             # Ranges of the id serve the deduplication too, and leave the files sorted for later deliveries.
             raw = read_source(spark, source_dir, "raw_orders").repartitionByRange("order_id")
-            staging.write("stg_orders", stage_orders(raw))
+            staging.write("stg_orders", clean_orders(first_copies(raw, "order_id")))
     orders = OrderUpserts(spark, staging.path_of("deliveries"), staging.read("stg_orders"))
     orders.apply(read_source(spark, source_dir, "order_feed"))
     return orders.read().select(

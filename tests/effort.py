@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """Rows per stage."""
+    """Rows per stage, and the bytes of those that are shuffled."""
 
     read: list[int] = field(default_factory=list)
     shuffled: list[int] = field(default_factory=list)
     written: list[int] = field(default_factory=list)
+    shuffled_bytes: list[int] = field(default_factory=list)
 
 
 def _newest_stage(spark: SparkSession) -> int:
@@ -39,3 +40,4 @@ def effort_of(spark: SparkSession) -> Iterator[Effort]:
             effort.read.append(stage.inputRecords())
             effort.shuffled.append(stage.shuffleWriteRecords())
             effort.written.append(stage.outputRecords())
+            effort.shuffled_bytes.append(stage.shuffleWriteBytes())

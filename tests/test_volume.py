@@ -1,14 +1,19 @@
 """What jobs shuffle, write and hold in memory once their tables are too large to broadcast."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.models import queries as model
 from ordermill.models.fact import order_fact, order_skew
+from ordermill.models.staging import clean_orders, stage_orders
+from ordermill.operators import sieve
+from ordermill.operators.dedup import first_copies, first_of_few_copies, followed_by
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import Layer
 from ordermill.sources.versions import VersionedTable
 from tests.compare import assert_rows, assert_same_rows
 from tests.effort import effort_of
@@ -71,3 +76,20 @@ def test_the_fact_shuffles_staged_orders_once(spark, busy_shop):
     fact = order_fact(*staged, order_skew(orders))
     assert large_shuffles(fact) == 1
     assert_same_rows(fact, order_fact(*staged))
+
+
+def test_staging_shuffles_only_repeated_orders_whole(spark, busy_shop, tmp_path):
+    raw = Sources(spark, busy_shop).read("raw_orders")
+    staged, all_sorted = stage_orders(raw), clean_orders(first_copies(raw, "order_id"))
+    assert sum(effort_to_compute(staged).shuffled_bytes) < 0.7 * sum(effort_to_compute(all_sorted).shuffled_bytes)
+    assert_same_rows(Layer(spark, tmp_path).store("stg_orders", staged), all_sorted)
+    for file in tmp_path.rglob("*.parquet"):
+        ids = pq.read_table(file)["order_id"].drop_null().to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_an_overfull_sieve_loses_no_order(spark, busy_shop, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_BITS", 3)
+    raw = Sources(spark, busy_shop).read("raw_orders")
+    both = followed_by(raw.where("ingest_seq >= 100"), raw.where("ingest_seq < 150"))
+    assert_same_rows(first_of_few_copies(both, "order_id"), first_copies(both, "order_id"))
