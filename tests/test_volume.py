@@ -1,5 +1,7 @@
 """What jobs shuffle, write and hold in memory once their tables are too large to broadcast."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -93,3 +95,13 @@ def test_an_overfull_sieve_loses_no_order(spark, busy_shop, monkeypatch):
     raw = Sources(spark, busy_shop).read("raw_orders")
     both = followed_by(raw.where("ingest_seq >= 100"), raw.where("ingest_seq < 150"))
     assert_same_rows(first_of_few_copies(both, "order_id"), first_copies(both, "order_id"))
+
+
+def test_kept_tables_take_less_room_than_with_snappy(spark, busy_shop, tmp_path):
+    def room(folder: Path) -> int:
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    raw = Sources(spark, busy_shop).read("raw_orders")
+    raw.write.parquet(str(tmp_path / "plain"), compression="snappy")
+    assert_same_rows(Layer(spark, tmp_path).store("kept", raw), raw)
+    assert room(tmp_path / "kept") < 0.8 * room(tmp_path / "plain")
