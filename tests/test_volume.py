@@ -105,3 +105,9 @@ def test_kept_tables_take_less_room_than_with_snappy(spark, busy_shop, tmp_path)
     raw.write.parquet(str(tmp_path / "plain"), compression="snappy")
     assert_same_rows(Layer(spark, tmp_path).store("kept", raw), raw)
     assert room(tmp_path / "kept") < 0.8 * room(tmp_path / "plain")
+
+
+def test_the_fact_from_raw_tables_shuffles_the_ids_and_then_the_orders(spark, busy_shop):
+    fact = model.fact_orders(spark, busy_shop)
+    assert large_shuffles(fact) == 2
+    assert_same_rows(fact, model.enriched_orders(spark, busy_shop, customers=True, products=True).select(fact.columns))
