@@ -39,7 +39,8 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
             round_money(money_sum("net_revenue")).alias("total_revenue"),
             round_money(money_sum("gross_profit")).alias("total_profit"),
             round_money(money_mean("net_revenue")).alias("avg_order_value"),
-            F.count_distinct("customer_id").alias("total_customers"),
+            # With a filter, Spark adds up the money apart from the customers, and not once for each of them.
+            F.expr("count(DISTINCT customer_id) FILTER (WHERE customer_id IS NOT NULL) AS total_customers"),
         )
     )
 

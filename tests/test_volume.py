@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.models import queries as model
 from ordermill.models.fact import order_fact, order_skew
+from ordermill.models.marts import monthly_revenue
 from ordermill.models.staging import clean_orders, stage_orders
 from ordermill.operators import sieve
 from ordermill.operators.dedup import first_copies, first_of_few_copies, followed_by
@@ -111,3 +113,10 @@ def test_the_fact_from_raw_tables_shuffles_the_ids_and_then_the_orders(spark, bu
     fact = model.fact_orders(spark, busy_shop)
     assert large_shuffles(fact) == 2
     assert_same_rows(fact, model.enriched_orders(spark, busy_shop, customers=True, products=True).select(fact.columns))
+
+
+def test_the_monthly_mart_shuffles_no_money_per_customer(spark, busy_shop):
+    fact = materialize(model.fact_orders(spark, busy_shop).withColumn("customer_id", F.col("order_id")))
+    without_money = materialize(fact.withColumns({"net_revenue": F.lit(0.0), "gross_profit": F.lit(0.0)}))
+    moved, least = (sum(effort_to_compute(monthly_revenue(rows)).shuffled_bytes) for rows in (fact, without_money))
+    assert moved < 1.1 * least
