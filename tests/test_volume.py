@@ -15,6 +15,7 @@ from ordermill.operators.dedup import first_copies, first_of_few_copies, followe
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
+from ordermill.quality.audits import rejected_orders
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Layer
@@ -120,3 +121,11 @@ def test_the_monthly_mart_shuffles_no_money_per_customer(spark, busy_shop):
     without_money = materialize(fact.withColumns({"net_revenue": F.lit(0.0), "gross_profit": F.lit(0.0)}))
     moved, least = (sum(effort_to_compute(monthly_revenue(rows)).shuffled_bytes) for rows in (fact, without_money))
     assert moved < 1.1 * least
+
+
+def test_finding_rejects_shuffles_only_the_ids_of_single_orders(spark, busy_shop):
+    raw = Sources(spark, busy_shop).read("raw_orders")
+    rejects = rejected_orders(raw)
+    assert large_shuffles(rejects) == 1
+    accounted = rejects.select("ingest_seq").union(stage_orders(raw).select("ingest_seq"))
+    assert_same_rows(accounted, raw.select("ingest_seq"))
