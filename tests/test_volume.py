@@ -16,6 +16,7 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
 from ordermill.quality.audits import rejected_orders
+from ordermill.reports.dashboard import kpis_every_slice
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Layer
@@ -129,3 +130,25 @@ def test_finding_rejects_shuffles_only_the_ids_of_single_orders(spark, busy_shop
     assert large_shuffles(rejects) == 1
     accounted = rejects.select("ingest_seq").union(stage_orders(raw).select("ingest_seq"))
     assert_same_rows(accounted, raw.select("ingest_seq"))
+
+
+def test_kpis_keep_no_table_of_customers_by_slice(spark):
+    cells = "order_year int, region string, category string, customer_id string"
+    rows = [(2023, "N", "a", "C1"), (2023, "N", None, "C1"), (2023, None, "a", "C1"), (None, "N", "a", "C2")]
+    fact = spark.createDataFrame([*rows, (2023, "N", "a", None)], cells)
+    kpis = kpis_every_slice(fact.selectExpr("*", "'completed' AS status", "1D AS net_revenue"))
+    after_copying = kpis._jdf.queryExecution().optimizedPlan().toString().partition("Generate")[0]
+    assert "customer_id" not in after_copying
+    assert_rows(
+        kpis.drop("total_revenue", "avg_order_value"),
+        [
+            (None, None, None, 5, 2),
+            (2023, None, None, 4, 1),
+            (None, "N", None, 4, 2),
+            (None, None, "a", 4, 2),
+            (2023, "N", None, 3, 1),
+            (2023, None, "a", 3, 1),
+            (None, "N", "a", 3, 2),
+            (2023, "N", "a", 2, 1),
+        ],
+    )
