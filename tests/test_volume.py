@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.models import queries as model
 from ordermill.models.fact import order_fact, order_skew
 from ordermill.models.marts import monthly_revenue
-from ordermill.models.staging import clean_orders, stage_orders
+from ordermill.models.staging import clean_orders, stage_and_count_orders, stage_orders
 from ordermill.operators import sieve
 from ordermill.operators.dedup import first_copies, first_of_few_copies, followed_by
 from ordermill.operators.joins import lookup
@@ -152,3 +152,11 @@ def test_kpis_keep_no_table_of_customers_by_slice(spark):
             (2023, "N", "a", 2, 1),
         ],
     )
+
+
+@pytest.mark.parametrize("delivered", ["true", "ingest_seq < 19000 AND order_id IS NOT NULL"], ids=["copies", "none"])
+def test_duplicates_are_counted_without_sorting_all_orders(spark, busy_shop, delivered):
+    raw = Sources(spark, busy_shop).read("raw_orders").where(delivered)
+    (staged, duplicates), all_sorted = stage_and_count_orders(raw), first_copies(raw, "order_id")
+    assert sum(effort_to_compute(staged).shuffled_bytes) < 0.7 * sum(effort_to_compute(all_sorted).shuffled_bytes)
+    assert duplicates() == raw.count() - all_sorted.count()
