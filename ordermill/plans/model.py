@@ -83,8 +83,8 @@ def build_staging(raw: ShopTables, staging: Layer, on_stored: Progress = no_prog
     orders, count_duplicates = stage_and_count_orders(raw.orders)
     builders = {
         "stg_orders": lambda: orders,
-        "stg_customers": lambda: stage_customers(raw.customers),
-        "stg_products": lambda: stage_products(raw.products),
+        "stg_customers": lambda: stage_customers(raw.customers, few_copies=True),
+        "stg_products": lambda: stage_products(raw.products, few_copies=True),
     }
     with staging.rewriting():
         counts = _store_together(staging, builders, on_stored)

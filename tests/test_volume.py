@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from ordermill.models import queries as model
 from ordermill.models.fact import order_fact, order_skew
 from ordermill.models.marts import monthly_revenue
-from ordermill.models.staging import clean_orders, stage_and_count_orders, stage_orders
+from ordermill.models.staging import clean_orders, stage_and_count_orders, stage_customers, stage_orders, stage_products
 from ordermill.operators import sieve
 from ordermill.operators.dedup import first_copies, first_of_few_copies, followed_by
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
+from ordermill.plans.model import build_staging
 from ordermill.quality.audits import rejected_orders
 from ordermill.reports.dashboard import kpis_every_slice
 from ordermill.sources.raw import Sources
@@ -49,6 +50,16 @@ def busy_shop(tmp_path_factory) -> str:
     return write_shop(folder, raw_orders=orders, raw_customers=customers, raw_products=products)
 
 
+@pytest.fixture(scope="module")
+def wide_shop(tmp_path_factory) -> str:
+    """Made-up customers and products with a few later copies and missing ids, and one order."""
+    ids = {seq: f"K{seq * 7919 % (ORDERS - 200)}" if seq % 999 else None for seq in range(ORDERS)}
+    customers = [customer(seq, key, customer_name=f"{seq**9:x}") for seq, key in ids.items()]
+    products = [product(seq, key, product_name=f"{seq**9:x}") for seq, key in ids.items()]
+    folder = tmp_path_factory.mktemp("wide")
+    return write_shop(folder, raw_orders=[order(1)], raw_customers=customers, raw_products=products)
+
+
 def effort_to_compute(result):
     with effort_of(result.sparkSession) as effort:
         result.write.format("noop").mode("append").save()
@@ -160,3 +171,14 @@ def test_duplicates_are_counted_without_sorting_all_orders(spark, busy_shop, del
     (staged, duplicates), all_sorted = stage_and_count_orders(raw), first_copies(raw, "order_id")
     assert sum(effort_to_compute(staged).shuffled_bytes) < 0.7 * sum(effort_to_compute(all_sorted).shuffled_bytes)
     assert duplicates() == raw.count() - all_sorted.count()
+
+
+def test_staging_shuffles_only_repeated_customers_and_products_whole(spark, wide_shop, tmp_path):
+    raw, staging = Sources(spark, wide_shop).raw_tables(), Layer(spark, tmp_path)
+    with effort_of(spark) as effort:
+        build_staging(raw, staging)
+    all_sorted = {"stg_customers": stage_customers(raw.customers), "stg_products": stage_products(raw.products)}
+    whole_rows = sum(sum(effort_to_compute(rows).shuffled_bytes) for rows in all_sorted.values())
+    assert sum(effort.shuffled_bytes) < 0.5 * whole_rows
+    for name, rows in all_sorted.items():
+        assert_same_rows(staging.read(name), rows)
