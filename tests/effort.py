@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """Rows per stage, and the bytes of those that are shuffled."""
+    """Rows per stage, and the bytes of those that are shuffled or held in memory."""
 
     read: list[int] = field(default_factory=list)
     shuffled: list[int] = field(default_factory=list)
     written: list[int] = field(default_factory=list)
     shuffled_bytes: list[int] = field(default_factory=list)
+    held_bytes: list[int] = field(default_factory=list)
 
 
 def _newest_stage(spark: SparkSession) -> int:
@@ -41,3 +42,4 @@ def effort_of(spark: SparkSession) -> Iterator[Effort]:
             effort.shuffled.append(stage.shuffleWriteRecords())
             effort.written.append(stage.outputRecords())
             effort.shuffled_bytes.append(stage.shuffleWriteBytes())
+            effort.held_bytes.append(stage.peakExecutionMemory())

@@ -66,6 +66,11 @@ def effort_to_compute(result):
     return effort
 
 
+def orders_of_years(spark, years: int):
+    """Made-up orders whose years alternate; some have none."""
+    return spark.range(ORDERS).selectExpr("id", f"int(2020 + nullif(id % {years + 1}, 0)) AS order_year")
+
+
 def large_shuffles(result) -> int:
     return sum(rows > ORDERS / 2 for rows in effort_to_compute(result).shuffled)
 
@@ -182,3 +187,17 @@ def test_staging_shuffles_only_repeated_customers_and_products_whole(spark, wide
     assert sum(effort.shuffled_bytes) < 0.5 * whole_rows
     for name, rows in all_sorted.items():
         assert_same_rows(staging.read(name), rows)
+
+
+def test_the_fact_is_stored_by_year_without_sorting_it(spark, tmp_path):
+    mart, fact = Layer(spark, tmp_path), orders_of_years(spark, 5)
+    with effort_of(spark) as effort:
+        mart.write("fact_orders", fact)
+    assert not any(effort.held_bytes)
+    assert_same_rows(mart.read("fact_orders"), fact)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_fact_with_more_years_than_open_files_loses_no_order(spark, tmp_path):
+    fact = orders_of_years(spark, 20).coalesce(1)
+    assert_same_rows(Layer(spark, tmp_path).store("fact_orders", fact), fact)
