@@ -10,7 +10,7 @@ from ordermill.models import queries as model
 from ordermill.models.fact import order_fact, order_skew
 from ordermill.models.marts import monthly_revenue
 from ordermill.models.staging import clean_orders, stage_and_count_orders, stage_customers, stage_orders, stage_products
-from ordermill.operators import sieve
+from ordermill.operators import sieve, star
 from ordermill.operators.dedup import first_copies, first_of_few_copies, followed_by
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import Skew
@@ -18,6 +18,7 @@ from ordermill.operators.star import lookup_both
 from ordermill.plans.model import build_staging
 from ordermill.quality.audits import rejected_orders
 from ordermill.reports.dashboard import kpis_every_slice
+from ordermill.session import settings
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Layer
@@ -201,3 +202,11 @@ def test_the_fact_is_stored_by_year_without_sorting_it(spark, tmp_path):
 def test_a_fact_with_more_years_than_open_files_loses_no_order(spark, tmp_path):
     fact = orders_of_years(spark, 20).coalesce(1)
     assert_same_rows(Layer(spark, tmp_path).store("fact_orders", fact), fact)
+
+
+def test_large_lookups_are_copied_no_more_often_than_memory_requires(spark, monkeypatch):
+    megabytes = {"orders": 6400, "customers": 200, "products": 50}
+    monkeypatch.setattr(star, "estimated_bytes", lambda table: megabytes[table.columns[0]] << 20)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert star._grid(*(spark.range(1).toDF(name) for name in megabytes)) == (13, 4)
