@@ -17,7 +17,7 @@ from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
 from ordermill.plans.model import build_staging
 from ordermill.quality.audits import rejected_orders
-from ordermill.reports.dashboard import kpis_every_slice
+from ordermill.reports.dashboard import kpis, kpis_every_slice
 from ordermill.session import settings
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
@@ -210,3 +210,14 @@ def test_large_lookups_are_copied_no_more_often_than_memory_requires(spark, monk
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
         assert star._grid(*(spark.range(1).toDF(name) for name in megabytes)) == (13, 4)
+
+
+def bytes_with_and_without_money(spark, report) -> list[int]:
+    buyers = spark.range(ORDERS).selectExpr("string(id) AS customer_id", "'completed' AS status")
+    facts = (materialize(buyers.withColumn("net_revenue", amount)) for amount in (F.rand(1) * 1e4, F.lit(0.0)))
+    return [sum(effort_to_compute(report(fact)).shuffled_bytes) for fact in facts]
+
+
+def test_kpis_shuffle_no_money_per_customer(spark):
+    moved, least = bytes_with_and_without_money(spark, kpis)
+    assert moved < 1.1 * least
