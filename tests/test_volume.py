@@ -17,7 +17,7 @@ from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
 from ordermill.plans.model import build_staging
 from ordermill.quality.audits import rejected_orders
-from ordermill.reports.dashboard import kpis, kpis_every_slice
+from ordermill.reports.dashboard import kpi_cards, kpis, kpis_every_slice
 from ordermill.session import settings
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
@@ -221,3 +221,8 @@ def bytes_with_and_without_money(spark, report) -> list[int]:
 def test_kpis_shuffle_no_money_per_customer(spark):
     moved, least = bytes_with_and_without_money(spark, kpis)
     assert moved < 1.1 * least
+
+
+def test_kpi_cards_shuffle_no_money_per_customer(spark):
+    moved, least = bytes_with_and_without_money(spark, kpi_cards)
+    assert moved < 1.1 * least
