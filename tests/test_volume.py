@@ -23,7 +23,7 @@ from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Layer
 from ordermill.sources.versions import VersionedTable
-from tests.compare import assert_rows, assert_same_rows
+from tests.compare import assert_rows, assert_same_rows, final_plan
 from tests.effort import effort_of
 from tests.shops import customer, order, product, write_shop
 
@@ -226,3 +226,12 @@ def test_kpis_shuffle_no_money_per_customer(spark):
 def test_kpi_cards_shuffle_no_money_per_customer(spark):
     moved, least = bytes_with_and_without_money(spark, kpi_cards)
     assert moved < 1.1 * least
+
+
+def test_one_large_lookup_does_not_sort_the_orders_in_a_plain_session(spark, busy_shop):
+    orders, customers, _ = Sources(spark, busy_shop).raw_tables()
+    cities = customers.select("customer_id", "city")
+    with settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}):
+        joined = lookup(orders, cities, "customer_id", skew=order_skew(orders))
+        assert "Sort" not in final_plan(joined)
+        assert_same_rows(joined, orders.join(cities, "customer_id", "left").select(joined.columns))
