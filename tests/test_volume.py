@@ -1,5 +1,6 @@
 """What jobs shuffle, write and hold in memory once their tables are too large to broadcast."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from ordermill.operators.star import lookup_both
 from ordermill.plans.model import build_staging
 from ordermill.quality.audits import rejected_orders
 from ordermill.reports.dashboard import kpi_cards, kpis, kpis_every_slice
-from ordermill.session import settings
+from ordermill.session import settings, unsorted_writes
 from ordermill.sources.raw import Sources
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Layer
@@ -199,6 +200,16 @@ def test_the_fact_is_stored_by_year_without_sorting_it(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_a_write_that_ends_first_leaves_the_setting_to_an_overlapping_one(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(unsorted_writes(spark, ["order_year"]))
+        with unsorted_writes(spark, ["order_year"]):
+            first.close()
+            assert spark.conf.get(key) == "16"
+    assert spark.conf.get(key) == "0"
+
+
 def test_a_fact_with_more_years_than_open_files_loses_no_order(spark, tmp_path):
     fact = orders_of_years(spark, 20).coalesce(1)
     assert_same_rows(Layer(spark, tmp_path).store("fact_orders", fact), fact)
