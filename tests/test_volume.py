@@ -246,3 +246,12 @@ def test_one_large_lookup_does_not_sort_the_orders_in_a_plain_session(spark, bus
         joined = lookup(orders, cities, "customer_id", skew=order_skew(orders))
         assert "Sort" not in final_plan(joined)
         assert_same_rows(joined, orders.join(cities, "customer_id", "left").select(joined.columns))
+
+
+def test_a_year_is_replaced_without_sorting_it(spark, tmp_path):
+    mart, fact = Layer(spark, tmp_path), orders_of_years(spark, 5)
+    mart.write("fact_orders", fact)
+    with effort_of(spark) as effort:
+        mart.replace_partition("fact_orders", 2023, fact.withColumn("id", -F.col("id")))
+    assert not any(effort.held_bytes)
+    assert_same_rows(mart.read("fact_orders"), fact.withColumn("id", F.expr("if(order_year = 2023, -id, id)")))
