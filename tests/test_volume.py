@@ -14,6 +14,7 @@ from ordermill.models.staging import clean_orders, stage_and_count_orders, stage
 from ordermill.operators import sieve, star
 from ordermill.operators.dedup import first_copies, first_of_few_copies, followed_by
 from ordermill.operators.joins import lookup
+from ordermill.operators.pruning import fetch_keys
 from ordermill.operators.skew import Skew
 from ordermill.operators.star import lookup_both
 from ordermill.plans.model import build_staging
@@ -255,3 +256,11 @@ def test_a_year_is_replaced_without_sorting_it(spark, tmp_path):
         mart.replace_partition("fact_orders", 2023, fact.withColumn("id", -F.col("id")))
     assert not any(effort.held_bytes)
     assert_same_rows(mart.read("fact_orders"), fact.withColumn("id", F.expr("if(order_year = 2023, -id, id)")))
+
+
+def test_fetching_scattered_keys_does_not_shuffle_the_table(spark):
+    stored = materialize(spark.range(ORDERS).selectExpr("id", "string(nullif(id, 0)) AS order_id"))
+    wanted = materialize(stored.where("id % 20 = 0"))
+    fetched = fetch_keys(stored, wanted, "order_id")
+    assert large_shuffles(fetched) == 0
+    assert_same_rows(fetched, wanted)
