@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill import session
 from ordermill.models import queries as model
 from ordermill.models.fact import order_fact, order_skew
 from ordermill.models.marts import monthly_revenue
@@ -264,3 +265,15 @@ def test_fetching_scattered_keys_does_not_shuffle_the_table(spark):
     fetched = fetch_keys(stored, wanted, "order_id")
     assert large_shuffles(fetched) == 0
     assert_same_rows(fetched, wanted)
+
+
+def test_orders_are_staged_in_small_pieces(spark, busy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_SORTABLE_BYTES", 64 << 10)
+    raw = Sources(spark, busy_shop).read("raw_orders")
+    raw.repartition(16).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        before = spark.conf.getAll
+        staged = model.stg_orders(spark, str(tmp_path))
+        assert spark.conf.getAll == before
+    assert staged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < ORDERS / 4
+    assert_same_rows(staged, stage_orders(raw))
